@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysentry.config import DEFAULT_RULES, Rules
 from paysentry.operators import evaluation, metrics, store
 from paysentry.plans import inputs
+from paysentry.plans.sql_checks import LABEL_COLUMNS_SQL, labels_cte, metrics_cte
 
 
 def _stream_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -97,3 +98,63 @@ def evaluation_report(
 
 def evaluation_report_window(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return evaluation_report(spark, data_dir, rules, matching="window")
+
+
+# DuckDB statements restating the results of the jobs above.
+LABELED_TRANSACTIONS_SQL = f"""WITH {labels_cte("reference")}
+SELECT {LABEL_COLUMNS_SQL} FROM labels"""
+
+LABELED_TRANSACTIONS_WINDOW_SQL = f"""WITH {labels_cte("window")}
+SELECT {LABEL_COLUMNS_SQL} FROM labels"""
+
+AMOUNT_LABELS_SQL = f"""WITH {labels_cte("reference")}
+SELECT transaction_id, is_fraud_amount FROM labels"""
+
+VELOCITY_LABELS_SQL = f"""WITH {labels_cte("reference")}
+SELECT transaction_id, user_id, time_window, is_fraud_hf FROM labels"""
+
+AMOUNT_FLAGS_SQL = f"""WITH {labels_cte("reference")}
+SELECT transaction_id, stream_pred_amount, batch_pred_amount FROM labels"""
+
+STREAM_VELOCITY_FLAGS_SQL = f"""WITH {labels_cte("reference")}
+SELECT transaction_id, time_window, stream_pred_hf FROM labels"""
+
+BATCH_VELOCITY_FLAGS_SQL = f"""WITH {labels_cte("reference")}
+SELECT transaction_id, batch_pred_hf FROM labels"""
+
+DETECTOR_ALERT_KEYS_SQL = f"""WITH {labels_cte("reference")}
+SELECT DISTINCT 'stream_amount' AS detector, transaction_id, CAST(NULL AS BIGINT) AS user_id,
+  CAST(NULL AS TIMESTAMP) AS time_window FROM stored_amount_alerts
+UNION ALL SELECT DISTINCT 'batch_amount', transaction_id, NULL, NULL FROM ledger WHERE amount > 90000
+UNION ALL SELECT DISTINCT 'stream_hf', NULL, user_id, make_timestamp((epoch_us(timestamp) // 300000000) * 300000000)
+  FROM stored_velocity_alerts WHERE user_id IS NOT NULL AND timestamp IS NOT NULL
+UNION ALL SELECT DISTINCT 'batch_hf', NULL, user_id, NULL FROM ledger_counts WHERE txn_count > 3 AND user_id IS NOT NULL"""
+
+CONFUSION_MATRIX_SQL = f"""WITH {metrics_cte("reference")}
+SELECT detector, actual, predicted, txns FROM cm"""
+
+CLASSIFICATION_REPORT_SQL = f"""WITH {metrics_cte("reference")}
+SELECT detector, class, precision, recall, f1, support FROM report"""
+
+REPORT_SUMMARY_SQL = f"""WITH {metrics_cte("reference")}
+SELECT detector, accuracy, macro_precision, macro_recall, macro_f1, weighted_precision, weighted_recall,
+  weighted_f1, total FROM summary"""
+
+F1_COMPARISON_SQL = f"""WITH {metrics_cte("reference")}
+SELECT 'amount' AS rule,
+  coalesce((SELECT f1 FROM report WHERE detector = 'stream_amount' AND class = 1), 0.0) AS stream_f1,
+  coalesce((SELECT f1 FROM report WHERE detector = 'batch_amount' AND class = 1), 0.0) AS batch_f1
+UNION ALL SELECT 'hf',
+  coalesce((SELECT f1 FROM report WHERE detector = 'stream_hf' AND class = 1), 0.0),
+  coalesce((SELECT f1 FROM report WHERE detector = 'batch_hf' AND class = 1), 0.0)"""
+
+
+def _evaluation_report_sql(matching: str) -> str:
+    return f"""WITH {metrics_cte(matching)}
+SELECT r.detector, r.class, r.precision, r.recall, r.f1, r.support, r.tp, r.fp, r.fn, r.tn,
+  s.accuracy, s.macro_f1, s.weighted_f1
+FROM report r JOIN summary s ON s.detector = r.detector"""
+
+
+EVALUATION_REPORT_SQL = _evaluation_report_sql("reference")
+EVALUATION_REPORT_WINDOW_SQL = _evaluation_report_sql("window")

@@ -17,6 +17,7 @@ from paysentry.functions.timefmt import format_timestamp
 from paysentry.operators import records, store
 from paysentry.operators.keyed import ARRIVAL_ORDER
 from paysentry.plans import inputs
+from paysentry.plans.sql_checks import CONFORMED_CTE, LEDGER_CTE, STORED_AMOUNT_ALERTS_CTE, STORED_VELOCITY_ALERTS_CTE
 from paysentry.schemas import LEDGER_COLUMNS
 from paysentry.session import run_folder
 from paysentry.sinks.keyed_store import KeyedTable, start_keyed_store
@@ -149,4 +150,41 @@ def republish_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-__all__ = ["ARRIVAL_ORDER"]
+
+# DuckDB statements restating the results of the jobs above.
+_LAST_UPDATES = f"""{CONFORMED_CTE}, {LEDGER_CTE}, last_updates AS (
+  SELECT transaction_id, user_id, amount, timestamp, location FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id
+                                 ORDER BY broker_time DESC, "partition" DESC, "offset" DESC) AS rn
+    FROM conformed) WHERE rn = 1
+)"""
+
+LEDGER_UPSERT_SQL = f"""WITH {_LAST_UPDATES}
+SELECT * FROM last_updates
+UNION ALL SELECT l.* FROM ledger l WHERE l.transaction_id NOT IN (SELECT transaction_id FROM last_updates)"""
+
+LEDGER_REBUILD_SQL = f"""WITH {_LAST_UPDATES}
+SELECT * FROM last_updates"""
+
+LEDGER_MERGE_STATS_SQL = f"""WITH {_LAST_UPDATES}, compared AS (
+  SELECT u.transaction_id, l.transaction_id IS NOT NULL AS stored,
+    (u.user_id IS NOT DISTINCT FROM l.user_id AND u.amount IS NOT DISTINCT FROM l.amount
+     AND u.timestamp IS NOT DISTINCT FROM l.timestamp AND u.location IS NOT DISTINCT FROM l.location) AS same
+  FROM last_updates u LEFT JOIN ledger l ON l.transaction_id = u.transaction_id
+)
+SELECT CAST(count(*) FILTER (WHERE NOT stored) AS BIGINT) AS inserted,
+  CAST(count(*) FILTER (WHERE stored AND NOT same) AS BIGINT) AS updated,
+  CAST(count(*) FILTER (WHERE stored AND same) AS BIGINT) AS unchanged,
+  (SELECT CAST(count(*) AS BIGINT) FROM marked WHERE reject_reason IS NOT NULL) AS rejected
+FROM compared"""
+
+STORE_VALID_TRANSACTIONS_SQL = f"""WITH {CONFORMED_CTE}
+SELECT transaction_id, user_id, amount, timestamp, location FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY broker_time, "partition", "offset") AS rn
+  FROM conformed WHERE wire_amount <= 90000) WHERE rn = 1"""
+
+STORE_AMOUNT_ALERTS_SQL = f"""WITH {STORED_AMOUNT_ALERTS_CTE}
+SELECT transaction_id, user_id, amount, timestamp, location, reason FROM stored_amount_alerts"""
+
+STORE_VELOCITY_ALERTS_SQL = f"""WITH {STORED_VELOCITY_ALERTS_CTE}
+SELECT user_id, txn_count, timestamp, reason FROM stored_velocity_alerts"""

@@ -13,6 +13,17 @@ from paysentry.config import DEFAULT_RULES, Rules
 from paysentry.functions.timefmt import bucket_end, format_timestamp, time_bucket
 from paysentry.operators import audit, records, rules as rule_ops
 from paysentry.plans import inputs
+from paysentry.plans.sql_checks import (
+    AMOUNT_ALERTS_CTE,
+    CONFORMED_CTE,
+    EVENT_TIMES_CTE,
+    LEDGER_CTE,
+    TRANSACTIONS_CTE,
+    VELOCITY_ALERTS_CTE,
+    bucket_sql,
+    cents_sql,
+    parse_time_sql,
+)
 from paysentry.session import run_folder
 from paysentry.streaming.detector import encode_amount_alerts, encode_transactions
 
@@ -146,3 +157,117 @@ def velocity_feed_reconciliation(spark: SparkSession, data_dir: str, rules: Rule
 def velocity_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay between window end and arrival of velocity alerts."""
     return audit.velocity_alert_latency(inputs.velocity_alert_messages(spark, data_dir))
+
+
+# DuckDB statements restating the results of the jobs above.
+
+DECODED_TRANSACTION_FIELDS_SQL = f"""WITH {TRANSACTIONS_CTE}
+SELECT "partition", "offset", transaction_id, user_id, amount, timestamp, location FROM tx_decoded"""
+
+PARSED_EVENT_TIMES_SQL = f"""WITH {EVENT_TIMES_CTE}
+SELECT "partition", "offset", timestamp, event_time FROM tx_events"""
+
+NORMALIZED_TIMESTAMP_TEXTS_SQL = f"""WITH {TRANSACTIONS_CTE}
+SELECT "partition", "offset", timestamp, split_part(replace(timestamp, 'T', ' '), '.', 1) AS normalized
+FROM tx_decoded WHERE timestamp IS NOT NULL"""
+
+CONFORMED_TRANSACTIONS_SQL = f"""WITH {CONFORMED_CTE}
+SELECT "partition", "offset", transaction_id, user_id, amount, timestamp, location FROM conformed"""
+
+QUARANTINED_TRANSACTIONS_SQL = f"""WITH {CONFORMED_CTE}
+SELECT "partition", "offset", reject_reason, try(decode(value)) AS raw FROM marked WHERE reject_reason IS NOT NULL"""
+
+STREAM_AMOUNT_ALERTS_SQL = f"""WITH {TRANSACTIONS_CTE}
+SELECT "partition", "offset", user_id, transaction_id, amount, location, timestamp, 'Unusual Amount Detected' AS reason
+FROM tx_decoded WHERE amount > 90000"""
+
+STREAM_VALID_ROWS_SQL = f"""WITH {EVENT_TIMES_CTE}
+SELECT "partition", "offset", transaction_id, user_id, amount, timestamp, location, event_time
+FROM tx_events WHERE amount <= 90000"""
+
+NORMALIZED_AMOUNT_ALERTS_SQL = f"""WITH {AMOUNT_ALERTS_CTE}
+SELECT "partition", "offset", user_id, coalesce(transaction_id, 0) AS transaction_id, coalesce(amount, 0.0) AS amount,
+  location, timestamp, coalesce(reason, 'Unusual Amount Detected') AS reason
+FROM aa_decoded"""
+
+NORMALIZED_VELOCITY_ALERTS_SQL = f"""WITH {VELOCITY_ALERTS_CTE}
+SELECT "partition", "offset", user_id, coalesce(txn_count, 0) AS txn_count, timestamp,
+  coalesce(reason, 'High Frequency Transactions Detected') AS reason
+FROM va_decoded"""
+
+FORMATTED_LEDGER_TIMES_SQL = f"""WITH {LEDGER_CTE}
+SELECT transaction_id, strftime(timestamp, '%Y-%m-%d %H:%M:%S') AS timestamp_text FROM ledger"""
+
+LEDGER_TIME_BUCKETS_SQL = f"""WITH {LEDGER_CTE}
+SELECT transaction_id, time_window AS bucket_start FROM ledger_w"""
+
+REDELIVERIES_SQL = f"""WITH {TRANSACTIONS_CTE}
+SELECT transaction_id, CAST(count(*) AS BIGINT) AS deliveries,
+  CAST(count(DISTINCT {{'u': user_id, 'a': amount, 't': timestamp, 'l': location}}) AS BIGINT) AS versions,
+  min(broker_time) AS first_broker_time, max(broker_time) AS last_broker_time
+FROM tx_decoded WHERE transaction_id IS NOT NULL
+GROUP BY transaction_id HAVING count(*) >= 2"""
+
+PRECISION_DISAGREEMENTS_SQL = f"""WITH {TRANSACTIONS_CTE}
+SELECT "partition", "offset", transaction_id, amount, {cents_sql('amount')} AS stored_amount
+FROM tx_decoded
+WHERE isfinite(amount) AND amount > 90000 AND {cents_sql('amount')} <= 90000"""
+
+AMOUNT_CLASSES_SQL = f"""WITH {TRANSACTIONS_CTE}
+SELECT CAST(count(*) FILTER (WHERE amount > 90000) AS BIGINT) AS alerts,
+  CAST(count(*) FILTER (WHERE amount <= 90000) AS BIGINT) AS valid,
+  CAST(count(*) FILTER (WHERE amount IS NULL) AS BIGINT) AS null_amount,
+  CAST(count(*) AS BIGINT) AS total
+FROM tx_decoded"""
+
+AMOUNTLESS_MESSAGES_SQL = f"""WITH {TRANSACTIONS_CTE}
+SELECT "partition", "offset", transaction_id,
+  CASE amount_state WHEN 'not_object' THEN 'not_object' WHEN 'missing' THEN 'missing'
+    WHEN 'json_null' THEN 'json_null' ELSE 'wrong_type' END AS cause
+FROM tx_decoded WHERE amount IS NULL"""
+
+AMOUNT_FEED_RECONCILIATION_SQL = f"""WITH {LEDGER_CTE}, {AMOUNT_ALERTS_CTE}, feed AS (
+  SELECT transaction_id, count(*) AS feed_messages FROM aa_decoded
+  WHERE is_object AND transaction_id IS NOT NULL GROUP BY transaction_id
+), rule AS (
+  SELECT transaction_id FROM ledger WHERE amount > 90000
+)
+SELECT r.transaction_id, 'missed' AS status, CAST(0 AS BIGINT) AS feed_messages, l.amount AS ledger_amount
+FROM rule r LEFT JOIN ledger l USING (transaction_id)
+WHERE r.transaction_id NOT IN (SELECT transaction_id FROM feed)
+UNION ALL
+SELECT f.transaction_id, 'extra', CAST(f.feed_messages AS BIGINT), l.amount
+FROM feed f LEFT JOIN ledger l USING (transaction_id)
+WHERE f.transaction_id NOT IN (SELECT transaction_id FROM rule)"""
+
+VELOCITY_FEED_RECONCILIATION_SQL = f"""WITH {LEDGER_CTE}, {VELOCITY_ALERTS_CTE}, counts AS (
+  SELECT user_id, {bucket_sql('timestamp', 900)} + INTERVAL 15 MINUTE AS window_end, count(*) AS ledger_count
+  FROM ledger WHERE user_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL
+), feed_rows AS (
+  SELECT user_id, {parse_time_sql('timestamp')} AS window_end, txn_count FROM va_decoded
+  WHERE is_object AND user_id IS NOT NULL AND ({parse_time_sql('timestamp')}) IS NOT NULL
+), feed AS (
+  SELECT f.user_id, f.window_end, max(f.txn_count) AS feed_count,
+    bool_or(coalesce(f.txn_count = coalesce(c.ledger_count, 0), false)) AS matches
+  FROM feed_rows f LEFT JOIN counts c ON c.user_id = f.user_id AND c.window_end = f.window_end
+  GROUP BY f.user_id, f.window_end
+), expected AS (
+  SELECT user_id, window_end FROM counts WHERE ledger_count > 3
+), pairs AS (
+  SELECT coalesce(e.user_id, f.user_id) AS user_id, coalesce(e.window_end, f.window_end) AS window_end,
+    e.user_id IS NOT NULL AS is_expected, f.user_id IS NOT NULL AS in_feed, f.feed_count, f.matches
+  FROM expected e FULL OUTER JOIN feed f ON e.user_id = f.user_id AND e.window_end = f.window_end
+)
+SELECT p.user_id, p.window_end,
+  CASE WHEN p.is_expected AND NOT p.in_feed THEN 'missed' WHEN NOT p.is_expected THEN 'extra' ELSE 'count_mismatch' END AS status,
+  CAST(coalesce(c.ledger_count, 0) AS BIGINT) AS ledger_count, p.feed_count
+FROM pairs p LEFT JOIN counts c ON c.user_id = p.user_id AND c.window_end = p.window_end
+WHERE NOT (p.is_expected AND p.in_feed AND p.matches)"""
+
+VELOCITY_FEED_LATENCY_SQL = f"""WITH {VELOCITY_ALERTS_CTE}, lags AS (
+  SELECT (epoch_us(broker_time) - epoch_us(try_cast(timestamp || 'Z' AS TIMESTAMPTZ) AT TIME ZONE 'UTC')) / 1e6 AS lag
+  FROM va_decoded
+  WHERE is_object AND regexp_full_match(timestamp, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    AND (try_cast(timestamp || 'Z' AS TIMESTAMPTZ)) IS NOT NULL
+)
+SELECT CAST(count(*) AS BIGINT) AS alerts, min(lag) AS min_lag, avg(lag) AS avg_lag, max(lag) AS max_lag FROM lags"""
