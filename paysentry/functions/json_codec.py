@@ -48,12 +48,14 @@ def decode_payload(df: DataFrame, fields: Sequence[tuple[str, str]], value_col:
     text = payload_text(F.col(value_col))
     typed_ddl = ", ".join(f"`{name}` {SPARK_TYPE[kind]}" for name, kind in fields)
     probe_ddl = ", ".join(f"`{name}` VARIANT" for name, _ in fields) + f", `{_CORRUPT}` STRING"
-    staged = df.withColumns(
-        {
-            _TYPED: F.from_json(text, typed_ddl),
-            _PROBE: F.from_json(text, probe_ddl, {"columnNameOfCorruptRecord": _CORRUPT}),
-        }
+    # The two parses are produced by a generator (one row out per row in), so
+    # filters on decoded fields stay above it: the optimizer cannot inline a
+    # parse into every predicate that reads one of its fields.
+    parsed = F.struct(
+        F.from_json(text, typed_ddl).alias(_TYPED),
+        F.from_json(text, probe_ddl, {"columnNameOfCorruptRecord": _CORRUPT}).alias(_PROBE),
     )
+    staged = df.select("*", F.inline(F.array(parsed)))
     is_object = F.col(_PROBE).isNotNull() & F.col(f"{_PROBE}.{_CORRUPT}").isNull()
     staged = staged.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
     columns = {}

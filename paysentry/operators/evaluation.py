@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from paysentry.config import DEFAULT_RULES, Rules, interval_seconds
 from paysentry.functions.amounts import stored_threshold
 from paysentry.functions.timefmt import bucket_end, time_bucket
-from paysentry.operators.joins import DEFAULT_BROADCAST_ROWS, flag_join
+from paysentry.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, flag_join
 from paysentry.operators.rules import over_limit, window_counts
 from paysentry.schemas import LEDGER_COLUMNS
 
@@ -130,7 +130,6 @@ def label_transactions(
     """
     if matching not in MATCHING_MODES:
         raise ValueError(f"matching must be one of {MATCHING_MODES}")
-    width = interval_seconds(rules.batch_window)
     stream_width = interval_seconds(rules.stream_window)
 
     labeled = label_amount(with_time_window(ledger, rules), rules)
@@ -154,36 +153,29 @@ def label_transactions(
             max_rows,
         )
 
+    # Over-limit user windows, computed once and size-checked once; truth and
+    # the batch detector's user flags both come from it.
+    over = bounded_broadcast(over_limit_windows(ledger, rules), max_rows)
+
     # Truth and window-keyed predictions, keyed by (user, batch window): one join.
-    truth = over_limit_windows(ledger, rules).select(
-        "user_id", "time_window", F.lit(1).alias("is_fraud_hf"), F.lit(0).alias("stream_pred_hf"),
-        F.lit(0).alias("batch_pred_hf"),
-    )
-    window_keys = truth
+    window_keys = over.select("user_id", "time_window", F.lit(1).alias("is_fraud_hf"))
     window_flags = ["is_fraud_hf"]
     if matching == "reference":
         stream_keys = stream_velocity_buckets(stream_velocity, rules).select(
-            "user_id", "time_window", F.lit(0).alias("is_fraud_hf"), F.lit(1).alias("stream_pred_hf"),
-            F.lit(0).alias("batch_pred_hf"),
+            "user_id", "time_window", F.lit(1).alias("stream_pred_hf")
         )
-        window_keys = window_keys.unionByName(stream_keys)
+        window_keys = window_keys.join(stream_keys, ["user_id", "time_window"], "full_outer")
         window_flags.append("stream_pred_hf")
     elif batch_velocity is not None:
         batch_keys = batch_velocity_windows(batch_velocity).select(
-            "user_id", "time_window", F.lit(0).alias("is_fraud_hf"), F.lit(0).alias("stream_pred_hf"),
-            F.lit(1).alias("batch_pred_hf"),
+            "user_id", "time_window", F.lit(1).alias("batch_pred_hf")
         )
-        window_keys = window_keys.unionByName(batch_keys)
+        window_keys = window_keys.join(batch_keys, ["user_id", "time_window"], "full_outer")
         window_flags.append("batch_pred_hf")
-    window_keys = window_keys.groupBy("user_id", "time_window").agg(*[F.max(f).alias(f) for f in window_flags])
     labeled = flag_join(labeled, window_keys, ["user_id", "time_window"], window_flags, max_rows)
 
     if matching == "reference":
-        users = (
-            batch_velocity_users(batch_velocity)
-            if batch_velocity is not None
-            else over_limit_windows(ledger, rules).select("user_id").distinct()
-        )
+        users = batch_velocity_users(batch_velocity if batch_velocity is not None else over)
         labeled = flag_join(labeled, users.withColumn("batch_pred_hf", F.lit(1)), ["user_id"], ["batch_pred_hf"], max_rows)
     else:
         ends = stream_velocity_window_ends(stream_velocity).withColumn("stream_pred_hf", F.lit(1))
@@ -191,7 +183,6 @@ def label_transactions(
         labeled = flag_join(labeled, ends, ["user_id", "stream_window_end"], ["stream_pred_hf"], max_rows)
         if batch_velocity is None:
             labeled = labeled.withColumn("batch_pred_hf", F.col("is_fraud_hf"))
-    del width
     return labeled.select(*LABEL_COLUMNS)
 
 
