@@ -158,20 +158,19 @@ def label_transactions(
     over = bounded_broadcast(over_limit_windows(ledger, rules), max_rows)
 
     # Truth and window-keyed predictions, keyed by (user, batch window): one join.
-    window_keys = over.select("user_id", "time_window", F.lit(1).alias("is_fraud_hf"))
+    def keyed(frame: DataFrame, flag: str) -> DataFrame:
+        flags = [F.lit(1 if f == flag else 0).alias(f) for f in ("is_fraud_hf", "stream_pred_hf", "batch_pred_hf")]
+        return frame.select("user_id", "time_window", *flags)
+
+    window_keys = keyed(over, "is_fraud_hf")
     window_flags = ["is_fraud_hf"]
     if matching == "reference":
-        stream_keys = stream_velocity_buckets(stream_velocity, rules).select(
-            "user_id", "time_window", F.lit(1).alias("stream_pred_hf")
-        )
-        window_keys = window_keys.join(stream_keys, ["user_id", "time_window"], "full_outer")
+        window_keys = window_keys.unionByName(keyed(stream_velocity_buckets(stream_velocity, rules), "stream_pred_hf"))
         window_flags.append("stream_pred_hf")
     elif batch_velocity is not None:
-        batch_keys = batch_velocity_windows(batch_velocity).select(
-            "user_id", "time_window", F.lit(1).alias("batch_pred_hf")
-        )
-        window_keys = window_keys.join(batch_keys, ["user_id", "time_window"], "full_outer")
+        window_keys = window_keys.unionByName(keyed(batch_velocity_windows(batch_velocity), "batch_pred_hf"))
         window_flags.append("batch_pred_hf")
+    window_keys = window_keys.groupBy("user_id", "time_window").agg(*[F.max(f).alias(f) for f in window_flags])
     labeled = flag_join(labeled, window_keys, ["user_id", "time_window"], window_flags, max_rows)
 
     if matching == "reference":
