@@ -37,6 +37,8 @@ ORACLE_SQL: dict[str, str] = {
     "conform_transactions": records.CONFORMED_TRANSACTIONS_SQL,
     "split_rejects": records.QUARANTINED_TRANSACTIONS_SQL,
     "amount_alerts": records.STREAM_AMOUNT_ALERTS_SQL,
+    "reject_reason_counts": records.REJECT_REASON_COUNTS_SQL,
+    "stream_late_row_count": streaming.LATE_DROP_COUNTS_SQL,
     "stream_valid_transactions": records.STREAM_VALID_ROWS_SQL,
     "normalize_amount_alerts": records.NORMALIZED_AMOUNT_ALERTS_SQL,
     "normalize_velocity_alerts": records.NORMALIZED_VELOCITY_ALERTS_SQL,

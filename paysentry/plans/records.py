@@ -63,6 +63,14 @@ def quarantined_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined transaction messages per reject reason and UTC broker day."""
+    _, rejects = records.split_storable(inputs.decoded_transactions(spark, data_dir))
+    return rejects.groupBy("reject_reason", F.to_date("broker_time").alias("broker_day")).agg(
+        F.count(F.lit(1)).alias("messages")
+    )
+
+
 def stream_amount_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Amount rule on every message: amount above the threshold as a double, NaN included."""
     return rule_ops.amount_alerts(inputs.decoded_transactions(spark, data_dir), rules)
@@ -177,6 +185,10 @@ SELECT "partition", "offset", transaction_id, user_id, amount, timestamp, locati
 QUARANTINED_TRANSACTIONS_SQL = f"""WITH {CONFORMED_CTE}
 SELECT "partition", "offset", reject_reason, try(decode(value)) AS raw FROM marked WHERE reject_reason IS NOT NULL"""
 
+REJECT_REASON_COUNTS_SQL = f"""WITH {CONFORMED_CTE}
+SELECT reject_reason, CAST(broker_time AS DATE) AS broker_day, CAST(count(*) AS BIGINT) AS messages
+FROM marked WHERE reject_reason IS NOT NULL GROUP BY ALL"""
+
 STREAM_AMOUNT_ALERTS_SQL = f"""WITH {TRANSACTIONS_CTE}
 SELECT "partition", "offset", user_id, transaction_id, amount, location, timestamp, 'Unusual Amount Detected' AS reason
 FROM tx_decoded WHERE amount > 90000"""

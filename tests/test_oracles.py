@@ -64,6 +64,8 @@ JOBS = {
     "stream_restart_recovery": streaming.stream_restart_recovery,
     "velocity_alerts_distinct_ids": streaming.velocity_alerts_distinct_ids,
     "topic_round_trip": streaming.topic_round_trip,
+    "reject_reason_counts": records.reject_reason_counts,
+    "stream_late_row_count": streaming.late_drop_counts,
 }
 
 # Queries also checked on the small tables full of nulls, repeats and broken payloads.
