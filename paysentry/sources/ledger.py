@@ -22,7 +22,7 @@ def id_range_bounds(lower: int, upper: int, num_ranges: int) -> list[int]:
     points = []
     for i in range(1, num_ranges):
         point = lower + (width * i) // num_ranges
-        if not points or point > points[-1]:
+        if point > lower and (not points or point > points[-1]):
             points.append(point)
     return points
 
