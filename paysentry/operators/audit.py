@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysentry.config import DEFAULT_RULES, Rules
+from paysentry.config import DEFAULT_RULES, Rules, interval_seconds
 from paysentry.functions.amounts import is_finite, stored_threshold, to_cents
 from paysentry.functions.json_codec import MISSING, JSON_NULL, NOT_OBJECT, WRONG_TYPE
-from paysentry.functions.timefmt import parse_event_time, parse_plain_time, seconds_between
+from paysentry.functions.timefmt import bucket_end, parse_event_time, parse_plain_time, seconds_between
+from paysentry.operators.joins import bounded_broadcast
 from paysentry.operators.records import decode_velocity_alerts
-from paysentry.operators.rules import window_counts
 from paysentry.schemas import AMOUNT_ALERT_FIELDS
 
 
@@ -91,20 +91,28 @@ def amount_feed_ids(decoded_alerts: DataFrame) -> DataFrame:
 
 
 def amount_alert_reconciliation(ledger: DataFrame, decoded_alerts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Ids the amount rule flags on the ledger but the feed lacks ('missed'), and feed ids the rule does not flag ('extra')."""
+    """Ids the amount rule flags on the ledger but the feed lacks ('missed'), and feed ids the rule does not flag ('extra').
+
+    The rule side is a pushed-down filter of the ledger. Amounts of 'extra'
+    ids are looked up by scanning the ledger against the (size-checked,
+    usually broadcast) set of extra ids, so the ledger is never shuffled
+    when the feed is small.
+    """
     feed = amount_feed_ids(decoded_alerts)
-    ledger_amounts = ledger.select("transaction_id", F.col("amount").alias("ledger_amount"))
     rule = ledger.where(F.col("amount") > stored_threshold(rules.amount_threshold)).select(
-        "transaction_id", F.lit(True).alias("_rule")
+        "transaction_id", F.col("amount").alias("ledger_amount")
+    )
+    missed = rule.join(feed, "transaction_id", "left_anti").select(
+        "transaction_id", F.lit("missed").alias("status"), F.lit(0).cast("bigint").alias("feed_messages"), "ledger_amount"
+    )
+    extra_ids = feed.join(rule, "transaction_id", "left_anti")
+    found = ledger.join(bounded_broadcast(extra_ids.select("transaction_id")), "transaction_id", "inner").select(
+        "transaction_id", F.col("amount").alias("ledger_amount")
     )
-    both = feed.join(rule, "transaction_id", "full_outer")
-    disagree = both.where(F.col("_rule").isNull() | F.col("feed_messages").isNull())
-    return disagree.join(ledger_amounts, "transaction_id", "left").select(
-        "transaction_id",
-        F.when(F.col("_rule").isNotNull(), F.lit("missed")).otherwise(F.lit("extra")).alias("status"),
-        F.coalesce(F.col("feed_messages"), F.lit(0)).cast("bigint").alias("feed_messages"),
-        "ledger_amount",
+    extra = extra_ids.join(found, "transaction_id", "left").select(
+        "transaction_id", F.lit("extra").alias("status"), F.col("feed_messages").cast("bigint"), "ledger_amount"
     )
+    return missed.unionByName(extra)
 
 
 def velocity_feed_counts(alert_messages: DataFrame) -> DataFrame:
@@ -122,36 +130,36 @@ def velocity_alert_reconciliation(
 
     'missed': an over-limit window without a feed alert; 'extra': a feed alert
     for a window that is not over the limit; 'count_mismatch': both, but no
-    feed count equals the ledger count. Everything is grouped, never
-    collected, so replays of one window cannot pile up in one place.
+    feed count equals the ledger count. Ledger counts are grouped by (user,
+    window end) and joined once with the feed's distinct reported counts on
+    the same keys, so the final grouping reuses the join's partitioning.
+    Nothing is collected, so replays of one window cannot pile up anywhere.
     """
-    counts = window_counts(ledger.where(F.col("user_id").isNotNull()), rules.stream_window).select(
-        "user_id", "window_end", F.col("txn_count").alias("ledger_count")
+    width = interval_seconds(rules.stream_window)
+    counts = (
+        ledger.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy("user_id", bucket_end(F.col("timestamp"), width).alias("window_end"))
+        .agg(F.count(F.lit(1)).alias("ledger_count"))
     )
-    feed = velocity_feed_counts(alert_messages).join(counts, ["user_id", "window_end"], "left")
-    feed = feed.groupBy("user_id", "window_end").agg(
+    feed = velocity_feed_counts(alert_messages).withColumn("_in_feed", F.lit(True))
+    joined = counts.join(feed, ["user_id", "window_end"], "full_outer")
+    per_window = joined.groupBy("user_id", "window_end").agg(
+        F.coalesce(F.max("ledger_count"), F.lit(0)).cast("bigint").alias("ledger_count"),
         F.max("txn_count").alias("feed_count"),
-        F.max(F.coalesce(F.col("txn_count") == F.coalesce(F.col("ledger_count"), F.lit(0)), F.lit(False))).alias(
-            "_count_matches"
-        ),
-        F.lit(True).alias("_in_feed"),
+        F.coalesce(F.max("_in_feed"), F.lit(False)).alias("_in_feed"),
+        F.coalesce(
+            F.max(F.col("_in_feed") & (F.col("txn_count") == F.coalesce(F.col("ledger_count"), F.lit(0)))), F.lit(False)
+        ).alias("_count_matches"),
     )
-    expected = counts.where(F.col("ledger_count") > F.lit(rules.max_count)).select(
-        "user_id", "window_end", F.lit(True).alias("_expected")
-    )
-    pairs = expected.join(feed, ["user_id", "window_end"], "full_outer").join(
-        counts, ["user_id", "window_end"], "left"
-    )
-    in_feed = F.col("_in_feed").isNotNull()
+    expected = F.col("ledger_count") > F.lit(rules.max_count)
+    in_feed = F.col("_in_feed")
     status = (
-        F.when(F.col("_expected").isNotNull() & ~in_feed, F.lit("missed"))
-        .when(F.col("_expected").isNull() & in_feed, F.lit("extra"))
-        .when(~F.col("_count_matches"), F.lit("count_mismatch"))
+        F.when(expected & ~in_feed, F.lit("missed"))
+        .when(~expected & in_feed, F.lit("extra"))
+        .when(expected & in_feed & ~F.col("_count_matches"), F.lit("count_mismatch"))
     )
-    ledger_count = F.coalesce(F.col("ledger_count"), F.lit(0)).cast("bigint")
-    return (
-        pairs.select("user_id", "window_end", status.alias("status"), ledger_count.alias("ledger_count"), "feed_count")
-        .where(F.col("status").isNotNull())
+    return per_window.select("user_id", "window_end", status.alias("status"), "ledger_count", "feed_count").where(
+        F.col("status").isNotNull()
     )
 
 

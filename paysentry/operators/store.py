@@ -19,6 +19,7 @@ from paysentry.config import AMOUNT_REASON, DEFAULT_RULES, VELOCITY_STORE_DEFAUL
 from paysentry.functions.amounts import is_finite, to_cents
 from paysentry.functions.json_codec import payload_text
 from paysentry.functions.timefmt import parse_event_time
+from paysentry.operators.joins import bounded_broadcast
 from paysentry.operators.keyed import ARRIVAL_ORDER, first_per_key, last_per_key
 from paysentry.operators.records import decode_amount_alerts, decode_velocity_alerts, split_storable
 from paysentry.schemas import LEDGER_COLUMNS, MAX_LOCATION_CHARS
@@ -35,20 +36,14 @@ def storable_updates(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
 def merge_last_wins(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge updates into a keyed table: per id the last update replaces the row; others stay.
 
-    Existing rows rank before every update, so an id's stored row survives
-    only when no update for it exists.
+    Only the updates are grouped; stored rows of updated ids are removed with
+    an anti join against the updated ids (broadcast when their count is under
+    the bound), so the target is never shuffled.
     """
-    base = target.select(
-        F.lit(0).alias("_rank"),
-        F.lit(None).cast("timestamp").alias("broker_time"),
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("bigint").alias("offset"),
-        *LEDGER_COLUMNS,
-    )
-    incoming = updates.select(F.lit(1).alias("_rank"), *ARRIVAL_ORDER, *LEDGER_COLUMNS)
-    return last_per_key(
-        base.unionByName(incoming), ["transaction_id"], LEDGER_VALUES, order=("_rank", *ARRIVAL_ORDER)
-    ).select(*LEDGER_COLUMNS)
+    winners = rebuild_last_wins(updates)
+    changed = bounded_broadcast(winners.select("transaction_id"))
+    kept = target.select(*LEDGER_COLUMNS).join(changed, "transaction_id", "left_anti")
+    return kept.unionByName(winners)
 
 
 def rebuild_last_wins(updates: DataFrame) -> DataFrame:
@@ -61,8 +56,9 @@ def insert_first_wins(target: DataFrame | None, candidates: DataFrame) -> DataFr
     firsts = first_per_key(candidates, ["transaction_id"], LEDGER_VALUES).select(*LEDGER_COLUMNS)
     if target is None:
         return firsts
-    fresh = firsts.join(target.select("transaction_id"), "transaction_id", "left_anti")
-    return target.select(*LEDGER_COLUMNS).unionByName(fresh)
+    wanted = bounded_broadcast(firsts.select("transaction_id"))
+    taken = target.select("transaction_id").join(wanted, "transaction_id", "left_semi")
+    return target.select(*LEDGER_COLUMNS).unionByName(firsts.join(taken, "transaction_id", "left_anti"))
 
 
 def valid_candidates(decoded: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:

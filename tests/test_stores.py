@@ -59,3 +59,15 @@ def test_quarantine_keeps_rejects(spark, scratch_dir):
     table.write_batch(_batch(spark, [(1, 10)], 0), rejects, 0)
     table.write_batch(_batch(spark, [(1, 10)], 0), rejects, 0)
     assert table.quarantine(spark).count() == 3
+
+
+def test_batch_merge_helpers(spark):
+    from paysentry.operators.store import insert_first_wins, merge_last_wins
+
+    schema = "transaction_id bigint, user_id bigint, amount decimal(10,2), timestamp timestamp, location string"
+    target = spark.createDataFrame([(1, 1, None, None, "a"), (2, 2, None, None, "b")], schema)
+    updates = _batch(spark, [(2, 20), (3, 30), (2, 21), (3, 31)], 0).withColumn("amount", F.col("amount").cast("decimal(10,2)"))
+    merged = sorted((r.transaction_id, r.location, r.amount) for r in merge_last_wins(target, updates).collect())
+    assert [(t, a) for t, _, a in merged] == [(1, None), (2, 21), (3, 31)]
+    inserted = sorted((r.transaction_id, r.amount) for r in insert_first_wins(target, updates).collect())
+    assert inserted == [(1, None), (2, None), (3, 30)]
