@@ -130,37 +130,50 @@ def velocity_alert_reconciliation(
 
     'missed': an over-limit window without a feed alert; 'extra': a feed alert
     for a window that is not over the limit; 'count_mismatch': both, but no
-    feed count equals the ledger count. Ledger counts are grouped by (user,
-    window end) and joined once with the feed's distinct reported counts on
-    the same keys, so the final grouping reuses the join's partitioning.
-    Nothing is collected, so replays of one window cannot pile up anywhere.
+    feed count equals the ledger count.
+
+    Ledger counts are a partial aggregate per (user, window end). The feed's
+    windows are a small, size-checked key set: the ledger counts are joined
+    against it (kept windows for the feed side, anti join for missed windows)
+    without shuffling the counts again. Nothing is collected, so replays of
+    one window cannot pile up anywhere.
     """
+    keys = ["user_id", "window_end"]
     width = interval_seconds(rules.stream_window)
     counts = (
         ledger.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy("user_id", bucket_end(F.col("timestamp"), width).alias("window_end"))
         .agg(F.count(F.lit(1)).alias("ledger_count"))
     )
-    feed = velocity_feed_counts(alert_messages).withColumn("_in_feed", F.lit(True))
-    joined = counts.join(feed, ["user_id", "window_end"], "full_outer")
-    per_window = joined.groupBy("user_id", "window_end").agg(
-        F.coalesce(F.max("ledger_count"), F.lit(0)).cast("bigint").alias("ledger_count"),
-        F.max("txn_count").alias("feed_count"),
-        F.coalesce(F.max("_in_feed"), F.lit(False)).alias("_in_feed"),
-        F.coalesce(
-            F.max(F.col("_in_feed") & (F.col("txn_count") == F.coalesce(F.col("ledger_count"), F.lit(0)))), F.lit(False)
-        ).alias("_count_matches"),
+    feed = velocity_feed_counts(alert_messages)
+    feed_windows = bounded_broadcast(feed.select(*keys).distinct())
+    named = counts.join(feed_windows, keys, "inner")
+    ledger_count = F.coalesce(F.col("ledger_count"), F.lit(0)).cast("bigint")
+    feed_side = (
+        feed.join(named, keys, "left")
+        .groupBy(*keys)
+        .agg(
+            F.max(ledger_count).alias("ledger_count"),
+            F.max("txn_count").alias("feed_count"),
+            F.max(F.coalesce(F.col("txn_count") == ledger_count, F.lit(False))).alias("_count_matches"),
+        )
     )
     expected = F.col("ledger_count") > F.lit(rules.max_count)
-    in_feed = F.col("_in_feed")
-    status = (
-        F.when(expected & ~in_feed, F.lit("missed"))
-        .when(~expected & in_feed, F.lit("extra"))
-        .when(expected & in_feed & ~F.col("_count_matches"), F.lit("count_mismatch"))
-    )
-    return per_window.select("user_id", "window_end", status.alias("status"), "ledger_count", "feed_count").where(
+    status = F.when(~expected, F.lit("extra")).when(~F.col("_count_matches"), F.lit("count_mismatch"))
+    reported = feed_side.select(*keys, status.alias("status"), "ledger_count", "feed_count").where(
         F.col("status").isNotNull()
     )
+    missed = (
+        counts.where(F.col("ledger_count") > F.lit(rules.max_count))
+        .join(feed_windows, keys, "left_anti")
+        .select(
+            *keys,
+            F.lit("missed").alias("status"),
+            F.col("ledger_count").cast("bigint"),
+            F.lit(None).cast("bigint").alias("feed_count"),
+        )
+    )
+    return reported.unionByName(missed)
 
 
 def velocity_alert_latency(alert_messages: DataFrame) -> DataFrame:
