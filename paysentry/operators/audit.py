@@ -18,7 +18,6 @@ from paysentry.functions.json_codec import MISSING, JSON_NULL, NOT_OBJECT, WRONG
 from paysentry.functions.timefmt import bucket_end, parse_event_time, parse_plain_time, seconds_between
 from paysentry.operators.joins import bounded_broadcast
 from paysentry.operators.records import decode_velocity_alerts
-from paysentry.schemas import AMOUNT_ALERT_FIELDS
 
 
 def redelivery_audit(decoded: DataFrame) -> DataFrame:
@@ -191,7 +190,6 @@ def velocity_alert_latency(alert_messages: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "AMOUNT_ALERT_FIELDS",
     "redelivery_audit",
     "amount_precision_disagreements",
     "amount_class_counts",

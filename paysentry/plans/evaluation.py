@@ -96,6 +96,22 @@ def evaluation_report(
     return metrics.evaluation_report(confusion_cells(spark, data_dir, rules, matching))
 
 
+def evaluate(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, matching: str = "reference"
+) -> dict[str, DataFrame]:
+    """Score stream against batch detection and return every metric table, built on one set of confusion cells."""
+    cells = confusion_cells(spark, data_dir, rules, matching)
+    report = metrics.classification_report(cells)
+    return {
+        "confusion_matrix": cells,
+        "classification_report": report,
+        "report_summary": metrics.report_summary(cells),
+        "evaluation_report": metrics.evaluation_report(cells),
+        "f1_comparison": metrics.f1_comparison(report),
+        "event_span": evaluation.event_span(inputs.ledger(spark, data_dir)),
+    }
+
+
 def evaluation_report_window(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return evaluation_report(spark, data_dir, rules, matching="window")
 

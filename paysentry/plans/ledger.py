@@ -15,7 +15,6 @@ from paysentry.config import DEFAULT_RULES, Rules
 from paysentry.functions.json_codec import encode_json
 from paysentry.functions.timefmt import format_timestamp
 from paysentry.operators import records, store
-from paysentry.operators.keyed import ARRIVAL_ORDER
 from paysentry.plans import inputs
 from paysentry.plans.sql_checks import CONFORMED_CTE, LEDGER_CTE, STORED_AMOUNT_ALERTS_CTE, STORED_VELOCITY_ALERTS_CTE
 from paysentry.schemas import LEDGER_COLUMNS

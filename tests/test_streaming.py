@@ -100,3 +100,19 @@ def test_single_batch_equals_stream(spark, scratch_dir):
     decoded = with_event_time(decode_transactions(_messages(spark, batches)))
     batch = sorted((r.user_id, r.txn_count, r.timestamp) for r in single_batch_velocity_alerts(decoded).collect())
     assert streamed == batch == [(1, 4, "2025-04-20 10:15:00"), (3, 4, "2025-04-20 10:30:00")]
+
+
+def test_detector_restart_writes_only_new_records(spark, scratch_dir):
+    from paysentry.plans.streaming import run_detector
+
+    batches = [[(1, t) for t in BURST], [(2, "10:40:00"), (3, "10:41:00")]]
+    messages = _messages(spark, batches)
+    write_topic(messages.where("batch = 0"), f"{scratch_dir}/topic")
+    running = run_detector(spark, f"{scratch_dir}/topic", f"{scratch_dir}/out", f"{scratch_dir}/chk")
+    valid_path = running.outputs["valid-transactions"]
+    assert spark.read.text(valid_path).count() == 4
+    write_topic(messages.where("batch = 1"), f"{scratch_dir}/topic")
+    running = run_detector(spark, f"{scratch_dir}/topic", f"{scratch_dir}/out", f"{scratch_dir}/chk")
+    assert spark.read.text(valid_path).count() == 6
+    alerts = [r.value for r in spark.read.text(running.outputs["fraud-alert-hf"]).collect()]
+    assert len(alerts) == 1 and '"txn_count":4' in alerts[0]
