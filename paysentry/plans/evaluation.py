@@ -18,8 +18,8 @@ from paysentry.plans.sql_checks import LABEL_COLUMNS_SQL, labels_cte, metrics_ct
 
 
 def _stream_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    amount = store.store_amount_alerts(inputs.amount_alert_messages(spark, data_dir))
-    velocity = store.store_velocity_alerts(inputs.velocity_alert_messages(spark, data_dir))
+    amount = store.store_amount_alerts(inputs.amount_alert_messages(spark, data_dir, fold_copies=False))
+    velocity = store.store_velocity_alerts(inputs.velocity_alert_messages(spark, data_dir, fold_copies=False))
     return amount, velocity
 
 

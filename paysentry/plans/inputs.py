@@ -3,6 +3,12 @@
 A data folder holds one parquet table per name: the transaction topic dump
 ``txn_messages``, the ledger snapshot ``txn_ledger`` and the two alert feeds
 ``amount_alert_messages`` and ``velocity_alert_messages``.
+
+Topic readers fold export copies into one row per message by default. Jobs
+whose result cannot change when a message appears twice — a first or last
+pick per key, a set of distinct keys — pass ``fold_copies=False`` and skip
+that shuffle: an exact copy has the same arrival position and values, so it
+can neither win nor change a pick.
 """
 
 from __future__ import annotations
@@ -12,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysentry.operators.records import decode_transactions, with_event_time
 from paysentry.session import prepare_session
 from paysentry.sources.ledger import read_ledger
-from paysentry.sources.topics import read_messages
+from paysentry.sources.topics import read_messages, read_topic_table
 
 TRANSACTION_TOPIC = "txn_messages"
 LEDGER = "txn_ledger"
@@ -29,10 +35,11 @@ def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ledger(spark, table_path(data_dir, LEDGER))
 
 
-def transaction_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_messages(spark: SparkSession, data_dir: str, fold_copies: bool = True) -> DataFrame:
     """One row per transaction message (export copies folded)."""
     prepare_session(spark)
-    return read_messages(spark, table_path(data_dir, TRANSACTION_TOPIC))
+    path = table_path(data_dir, TRANSACTION_TOPIC)
+    return read_messages(spark, path) if fold_copies else read_topic_table(spark, path)
 
 
 def decoded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +51,13 @@ def decoded_with_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_event_time(decoded_transactions(spark, data_dir))
 
 
-def amount_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_alert_messages(spark: SparkSession, data_dir: str, fold_copies: bool = True) -> DataFrame:
     prepare_session(spark)
-    return read_messages(spark, table_path(data_dir, AMOUNT_ALERT_FEED))
+    path = table_path(data_dir, AMOUNT_ALERT_FEED)
+    return read_messages(spark, path) if fold_copies else read_topic_table(spark, path)
 
 
-def velocity_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def velocity_alert_messages(spark: SparkSession, data_dir: str, fold_copies: bool = True) -> DataFrame:
     prepare_session(spark)
-    return read_messages(spark, table_path(data_dir, VELOCITY_ALERT_FEED))
+    path = table_path(data_dir, VELOCITY_ALERT_FEED)
+    return read_messages(spark, path) if fold_copies else read_topic_table(spark, path)

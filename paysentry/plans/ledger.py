@@ -71,7 +71,8 @@ def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the ledger from the transaction topic alone and write it as a table."""
-    updates, _ = store.storable_updates(inputs.decoded_transactions(spark, data_dir))
+    messages = inputs.transaction_messages(spark, data_dir, fold_copies=False)
+    updates, _ = store.storable_updates(records.decode_transactions(messages))
     rebuilt = store.rebuild_last_wins(updates)
     path = f"{run_folder(spark, 'ledger_rebuild')}/txn_ledger"
     rebuilt.write.mode("overwrite").parquet(path)
@@ -80,9 +81,10 @@ def ledger_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_merge_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of what merging the topic into the ledger does: inserts, updates, unchanged ids, rejects."""
-    decoded = inputs.decoded_transactions(spark, data_dir)
+    decoded = records.decode_transactions(inputs.transaction_messages(spark, data_dir, fold_copies=False))
     updates, rejects = store.storable_updates(decoded)
     finals = store.rebuild_last_wins(updates)
+    rejects = rejects.select("partition", "offset").distinct()
     current = inputs.ledger(spark, data_dir)
     renamed = current.select("transaction_id", *[F.col(c).alias(f"_old_{c}") for c in LEDGER_VALUES], F.lit(True).alias("_stored"))
     joined = finals.join(renamed, "transaction_id", "left")

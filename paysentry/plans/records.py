@@ -158,7 +158,7 @@ def amount_feed_reconciliation(spark: SparkSession, data_dir: str, rules: Rules
 def velocity_feed_reconciliation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Missed, extra and miscounted windows of the velocity alert feed against the ledger."""
     return audit.velocity_alert_reconciliation(
-        inputs.ledger(spark, data_dir), inputs.velocity_alert_messages(spark, data_dir), rules
+        inputs.ledger(spark, data_dir), inputs.velocity_alert_messages(spark, data_dir, fold_copies=False), rules
     )
 
 

@@ -19,9 +19,23 @@ from paysentry.schemas import TOPIC_SCHEMA
 MESSAGE_COLUMNS = ["partition", "offset", "broker_time", "value"]
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer splits than the session's task slots over all of them.
+
+    A large table is read split by split, one task per split, with no
+    shuffle. A table whose files give fewer splits than there are task slots
+    (a small export in one file) would otherwise leave most cores idle for
+    the heavy per-row work (JSON parsing), so it is redistributed round-robin.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored topic dump (parquet) as a batch DataFrame."""
-    return spark.read.parquet(path).select(*MESSAGE_COLUMNS)
+    return spread_small_input(spark.read.parquet(path).select(*MESSAGE_COLUMNS))
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
