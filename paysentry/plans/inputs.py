@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysentry.operators.records import decode_transactions, with_event_time
 from paysentry.session import prepare_session
 from paysentry.sources.ledger import read_ledger
-from paysentry.sources.topics import read_messages, read_topic_table
+from paysentry.sources.topics import read_messages, read_topic_table, spread_small_input
 
 TRANSACTION_TOPIC = "txn_messages"
 LEDGER = "txn_ledger"
@@ -39,7 +39,7 @@ def transaction_messages(spark: SparkSession, data_dir: str, fold_copies: bool =
     """One row per transaction message (export copies folded)."""
     prepare_session(spark)
     path = table_path(data_dir, TRANSACTION_TOPIC)
-    return read_messages(spark, path) if fold_copies else read_topic_table(spark, path)
+    return read_messages(spark, path) if fold_copies else spread_small_input(read_topic_table(spark, path))
 
 
 def decoded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +54,10 @@ def decoded_with_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_alert_messages(spark: SparkSession, data_dir: str, fold_copies: bool = True) -> DataFrame:
     prepare_session(spark)
     path = table_path(data_dir, AMOUNT_ALERT_FEED)
-    return read_messages(spark, path) if fold_copies else read_topic_table(spark, path)
+    return read_messages(spark, path) if fold_copies else spread_small_input(read_topic_table(spark, path))
 
 
 def velocity_alert_messages(spark: SparkSession, data_dir: str, fold_copies: bool = True) -> DataFrame:
     prepare_session(spark)
     path = table_path(data_dir, VELOCITY_ALERT_FEED)
-    return read_messages(spark, path) if fold_copies else read_topic_table(spark, path)
+    return read_messages(spark, path) if fold_copies else spread_small_input(read_topic_table(spark, path))

@@ -60,10 +60,14 @@ def keep_table_from_topic(
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every storable transaction message into the ledger, the last arrival per id winning."""
+    """Merge every storable transaction message into the ledger, the last arrival per id winning.
+
+    The stored ledger is the table's base snapshot; the stream records its
+    updates and rejects per micro-batch, and the result is the merged view.
+    """
     folder = run_folder(spark, "ledger")
-    table = KeyedTable(f"{folder}/table", LEDGER_KEYS, LEDGER_VALUES, last_wins=True)
-    table.write_base(inputs.ledger(spark, data_dir))
+    base = inputs.table_path(data_dir, inputs.LEDGER)
+    table = KeyedTable(f"{folder}/table", LEDGER_KEYS, LEDGER_VALUES, last_wins=True, base=base)
     return keep_table_from_topic(
         spark, inputs.transaction_messages(spark, data_dir), table, _ledger_updates, "ledger_stream"
     ).select(*LEDGER_COLUMNS)

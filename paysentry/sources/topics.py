@@ -34,8 +34,8 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored topic dump (parquet) as a batch DataFrame."""
-    return spread_small_input(spark.read.parquet(path).select(*MESSAGE_COLUMNS))
+    """A stored topic dump (parquet) as a batch DataFrame, copies included."""
+    return spark.read.parquet(path).select(*MESSAGE_COLUMNS)
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
