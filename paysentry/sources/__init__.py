@@ -1,0 +1 @@
+"""Reading topics (batch and streaming) and the keyed ledger."""
