@@ -2,8 +2,9 @@
 
 Alert key sets (alerted ids, over-limit user windows, alerted users) are
 usually small, but they grow with the data, so they are never broadcast on
-trust. :func:`flag_join` first materialises the key table, counts it, and
-broadcasts it only under a row bound; above the bound the join stays a
+trust. :func:`flag_join` first checkpoints the key table (written once to the
+shared checkpoint folder, so a lost executor cannot take it away), counts it,
+and broadcasts it only under a row bound; above the bound the join stays a
 shuffled sort-merge join, which adaptive execution can still split for skew.
 """
 
@@ -11,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 def bounded_broadcast(keys: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The key table, marked for broadcast only when it has at most ``max_rows`` rows."""
-    kept = keys.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = keys.checkpoint(eager=True)
     rows = kept.count()
     return F.broadcast(kept) if rows <= max_rows else kept
 

@@ -30,7 +30,9 @@ ENGINE_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "paysentry", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the engine's settings applied."""
-    builder = SparkSession.builder.appName(app_name)
+    builder = SparkSession.builder.appName(app_name).config(
+        "spark.cleaner.referenceTracking.cleanCheckpoints", "true"
+    )
     if master:
         builder = builder.master(master)
     for key, value in {**ENGINE_CONF, **(conf or {})}.items():
