@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.config import DEFAULT_RULES, Rules
-from paysentry.functions.timefmt import bucket_end, format_timestamp, time_bucket
+from paysentry.functions.timefmt import format_timestamp, time_bucket
 from paysentry.operators import audit, records, rules as rule_ops
 from paysentry.plans import inputs
 from paysentry.plans.sql_checks import (
@@ -123,12 +123,6 @@ def ledger_time_buckets(spark: SparkSession, data_dir: str, seconds: int = 300)
     return ledger.select("transaction_id", time_bucket(F.col("timestamp"), seconds).alias("bucket_start"))
 
 
-def ledger_window_ends(spark: SparkSession, data_dir: str, seconds: int = 900) -> DataFrame:
-    """Ledger times mapped to the end of their epoch-aligned stream window."""
-    ledger = inputs.ledger(spark, data_dir)
-    return ledger.select("transaction_id", bucket_end(F.col("timestamp"), seconds).alias("window_end"))
-
-
 def redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction ids delivered more than once, with how many distinct contents they carried."""
     return audit.redelivery_audit(inputs.decoded_transactions(spark, data_dir))

@@ -11,9 +11,12 @@ Kafka cluster, :func:`read_kafka_stream` gives the same columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysentry.functions.json_codec import decode_payload
 from paysentry.schemas import TOPIC_SCHEMA
 
 MESSAGE_COLUMNS = ["partition", "offset", "broker_time", "value"]
@@ -65,6 +68,17 @@ def read_topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     return reader.parquet(folder).select(*MESSAGE_COLUMNS)
 
 
+def read_records(
+    spark: SparkSession, folder: str, fields: Sequence[tuple[str, str]], max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Subscribe to a topic folder and decode its payloads into typed fields (see ``decode_payload``).
+
+    Each consumer of a topic is its own streaming query with its own
+    checkpoint, which keeps its own position in the topic.
+    """
+    return decode_payload(read_topic_stream(spark, folder, max_files_per_trigger), fields)
+
+
 def read_kafka_stream(
     spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "latest"
 ) -> DataFrame:

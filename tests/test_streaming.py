@@ -116,3 +116,21 @@ def test_detector_restart_writes_only_new_records(spark, scratch_dir):
     assert spark.read.text(valid_path).count() == 6
     alerts = [r.value for r in spark.read.text(running.outputs["fraud-alert-hf"]).collect()]
     assert len(alerts) == 1 and '"txn_count":4' in alerts[0]
+
+
+def test_read_records_decodes_a_stream(spark, scratch_dir):
+    from paysentry.schemas import VELOCITY_ALERT_FIELDS
+    from paysentry.sources.topics import read_records
+    from paysentry.streaming.runs import run_to_folder
+
+    # Alert payloads made up for the test.
+    rows = [
+        (0, 0, DAY, b'{"user_id": 5, "txn_count": 4, "timestamp": "2025-04-20 10:15:00", "reason": "x"}'),
+        (0, 1, DAY, b'{"user_id": "5", "txn_count": 4.5}'),
+        (0, 2, DAY, b"[1]"),
+    ]
+    write_topic(spark.createDataFrame(rows, "partition int, offset bigint, broker_time timestamp, value binary"), f"{scratch_dir}/topic")
+    stream = read_records(spark, f"{scratch_dir}/topic", VELOCITY_ALERT_FIELDS).select("offset", "is_object", "user_id", "txn_count", "user_id_state")
+    run_to_folder(stream, f"{scratch_dir}/out", f"{scratch_dir}/chk")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
+    assert got == [(0, True, 5, 4, "ok"), (1, True, None, None, "wrong_type"), (2, False, None, None, "not_object")]
