@@ -198,8 +198,12 @@ def metrics_cte(matching: str) -> str:
   UNION ALL SELECT 'stream_hf', is_fraud_hf, stream_pred_hf FROM labels
   UNION ALL SELECT 'batch_hf', is_fraud_hf, batch_pred_hf FROM labels
 ), cells AS (
-  SELECT * FROM (VALUES ('stream_amount'), ('batch_amount'), ('stream_hf'), ('batch_hf')) d(detector),
-    (VALUES (0), (1)) a(actual), (VALUES (0), (1)) p(predicted)
+  SELECT * FROM (VALUES
+    ('stream_amount', 0, 0), ('stream_amount', 0, 1), ('stream_amount', 1, 0), ('stream_amount', 1, 1),
+    ('batch_amount', 0, 0), ('batch_amount', 0, 1), ('batch_amount', 1, 0), ('batch_amount', 1, 1),
+    ('stream_hf', 0, 0), ('stream_hf', 0, 1), ('stream_hf', 1, 0), ('stream_hf', 1, 1),
+    ('batch_hf', 0, 0), ('batch_hf', 0, 1), ('batch_hf', 1, 0), ('batch_hf', 1, 1)
+  ) c(detector, actual, predicted)
 ), cm AS (
   SELECT c.detector, c.actual, c.predicted, CAST(count(x.actual) AS BIGINT) AS txns
   FROM cells c LEFT JOIN pairs x ON x.detector = c.detector AND x.actual = c.actual AND x.predicted = c.predicted
