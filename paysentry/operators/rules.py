@@ -84,3 +84,19 @@ def velocity_alert_rows(closed_counts: DataFrame) -> DataFrame:
         format_timestamp(F.col("window_end")).alias("timestamp"),
         F.lit(VELOCITY_REASON).alias("reason"),
     )
+
+
+def user_velocity_profile(ledger: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per user: timed transactions, active batch windows, windows over the limit and the busiest window's count.
+
+    Built on the window counts (a partial aggregate), then grouped per user,
+    so even a house account with a large share of all rows is reduced before
+    its final group.
+    """
+    counts = window_counts(ledger, rules.batch_window)
+    return counts.groupBy("user_id").agg(
+        F.sum("txn_count").cast("bigint").alias("transactions"),
+        F.count(F.lit(1)).alias("windows"),
+        F.count_if(F.col("txn_count") > F.lit(rules.max_count)).alias("over_limit_windows"),
+        F.max("txn_count").alias("peak_count"),
+    )

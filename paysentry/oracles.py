@@ -17,6 +17,7 @@ ORACLE_SQL: dict[str, str] = {
     "ledger_scan": detection.LEDGER_SCAN_SQL,
     "chronological_transactions": detection.CHRONOLOGICAL_TRANSACTIONS_SQL,
     "event_span": detection.EVENT_SPAN_SQL,
+    "user_velocity_profile": detection.USER_VELOCITY_PROFILE_SQL,
     "labeled_transactions": evaluation.LABELED_TRANSACTIONS_SQL,
     "labeled_transactions_window": evaluation.LABELED_TRANSACTIONS_WINDOW_SQL,
     "label_amount": evaluation.AMOUNT_LABELS_SQL,

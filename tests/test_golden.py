@@ -127,3 +127,11 @@ def test_fraud_class_f1(spark, ledger, stream_velocity):
     assert f1["hf"][0] == 0.0
     assert f1["hf"][1] == pytest.approx(8 / 9)
     assert f1["amount"] == (1.0, 1.0)
+
+
+def test_user_velocity_profile(ledger):
+    got = {r.user_id: (r.transactions, r.windows, r.over_limit_windows, r.peak_count) for r in rules.user_velocity_profile(ledger).collect()}
+    assert got[1] == (5, 2, 1, 4)
+    assert got[2] == (4, 2, 0, 2)
+    assert got[3] == (3, 1, 0, 3)
+    assert got[4] == (1, 1, 0, 1)

@@ -66,6 +66,7 @@ JOBS = {
     "topic_round_trip": streaming.topic_round_trip,
     "reject_reason_counts": records.reject_reason_counts,
     "stream_late_row_count": streaming.late_drop_counts,
+    "user_velocity_profile": detection.user_velocity_profile,
 }
 
 # Queries also checked on the small tables full of nulls, repeats and broken payloads.
