@@ -48,6 +48,14 @@ def apply_engine_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -55,16 +63,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     without it gets a fresh private folder, which is safe there because driver
     and executors share one file system.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or (context.getCheckpointDir() if context else None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage before running jobs that write state"
             )
         root = tempfile.mkdtemp(prefix="paysentry-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

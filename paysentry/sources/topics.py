@@ -30,10 +30,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     (a small export in one file) would otherwise leave most cores idle for
     the heavy per-row work (JSON parsing), so it is redistributed round-robin.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
