@@ -37,30 +37,36 @@ def labeled_transactions_window(spark: SparkSession, data_dir: str, rules: Rules
 
 
 def amount_labels(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Amount truth label of every ledger transaction."""
     return evaluation.label_amount(inputs.ledger(spark, data_dir), rules).select("transaction_id", "is_fraud_amount")
 
 
 def velocity_labels(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Velocity truth label of every ledger transaction, with its batch window."""
     labeled = evaluation.label_velocity(inputs.ledger(spark, data_dir), rules)
     return labeled.select("transaction_id", "user_id", "time_window", "is_fraud_hf")
 
 
 def amount_flags(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Stream and batch amount predictions of every ledger transaction."""
     labeled = labeled_transactions(spark, data_dir, rules)
     return labeled.select("transaction_id", "stream_pred_amount", "batch_pred_amount")
 
 
 def stream_velocity_flags(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Stream velocity prediction of every ledger transaction, matched on the floored alert time."""
     labeled = labeled_transactions(spark, data_dir, rules)
     return labeled.select("transaction_id", "time_window", "stream_pred_hf")
 
 
 def batch_velocity_flags(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Batch velocity prediction of every ledger transaction, matched on the user."""
     labeled = labeled_transactions(spark, data_dir, rules)
     return labeled.select("transaction_id", "batch_pred_hf")
 
 
 def detector_alert_keys(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Distinct alerted keys of each detector: ids, users, or user and window pairs."""
     amount, velocity = _stream_tables(spark, data_dir)
     return evaluation.alert_keys(inputs.ledger(spark, data_dir), amount, velocity, rules)
 
@@ -74,18 +80,22 @@ def confusion_cells(
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Actual-by-predicted counts of the four detectors (16 cells)."""
     return confusion_cells(spark, data_dir, rules)
 
 
 def classification_report(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Precision, recall, F1 and support per detector and class."""
     return metrics.classification_report(confusion_cells(spark, data_dir, rules))
 
 
 def report_summary(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Accuracy, macro and support-weighted averages per detector."""
     return metrics.report_summary(confusion_cells(spark, data_dir, rules))
 
 
 def f1_comparison(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Fraud-class F1 of each rule, stream beside batch."""
     return metrics.f1_comparison(metrics.classification_report(confusion_cells(spark, data_dir, rules)))
 
 
@@ -113,6 +123,7 @@ def evaluate(
 
 
 def evaluation_report_window(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The evaluation report with velocity predictions matched on each transaction's own windows."""
     return evaluation_report(spark, data_dir, rules, matching="window")
 
 

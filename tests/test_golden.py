@@ -135,3 +135,11 @@ def test_user_velocity_profile(ledger):
     assert got[2] == (4, 2, 0, 2)
     assert got[3] == (3, 1, 0, 3)
     assert got[4] == (1, 1, 0, 1)
+
+
+def test_shuffled_joins_give_the_same_labels(spark, ledger, stream_velocity):
+    amount = rules.batch_amount_alerts(ledger).select("transaction_id")
+    for matching in ("reference", "window"):
+        broadcast = evaluation.label_transactions(ledger, amount, _stored(stream_velocity), matching=matching)
+        shuffled = evaluation.label_transactions(ledger, amount, _stored(stream_velocity), matching=matching, max_rows=0)
+        assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
