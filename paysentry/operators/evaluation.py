@@ -9,7 +9,7 @@ Truth labels restate the batch rules on the ledger:
 Predictions come from the four detectors' alert tables. Two ways of matching
 velocity alerts to transactions are offered:
 
-* ``"reference"``: a stream alert flags the rows of the user whose batch
+* ``"alert_time"``: a stream alert flags the rows of the user whose batch
   window equals the alert's window end floored to the batch window; a batch
   alert flags every row of its user, at any time.
 * ``"window"``: a stream alert flags the rows whose own stream window ends at
@@ -42,7 +42,7 @@ LABEL_COLUMNS = [
     "batch_pred_hf",
 ]
 
-MATCHING_MODES = ("reference", "window")
+MATCHING_MODES = ("alert_time", "window")
 
 
 def with_time_window(ledger: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -118,7 +118,7 @@ def label_transactions(
     batch_amount: DataFrame | None = None,
     batch_velocity: DataFrame | None = None,
     rules: Rules = DEFAULT_RULES,
-    matching: str = "reference",
+    matching: str = "alert_time",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """One row per ledger transaction with ``time_window``, two truth labels and four predictions.
@@ -164,7 +164,7 @@ def label_transactions(
 
     window_keys = keyed(over, "is_fraud_hf")
     window_flags = ["is_fraud_hf"]
-    if matching == "reference":
+    if matching == "alert_time":
         window_keys = window_keys.unionByName(keyed(stream_velocity_buckets(stream_velocity, rules), "stream_pred_hf"))
         window_flags.append("stream_pred_hf")
     elif batch_velocity is not None:
@@ -173,7 +173,7 @@ def label_transactions(
     window_keys = window_keys.groupBy("user_id", "time_window").agg(*[F.max(f).alias(f) for f in window_flags])
     labeled = flag_join(labeled, window_keys, ["user_id", "time_window"], window_flags, max_rows)
 
-    if matching == "reference":
+    if matching == "alert_time":
         users = batch_velocity_users(batch_velocity if batch_velocity is not None else over)
         labeled = flag_join(labeled, users.withColumn("batch_pred_hf", F.lit(1)), ["user_id"], ["batch_pred_hf"], max_rows)
     else:

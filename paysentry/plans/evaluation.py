@@ -24,7 +24,7 @@ def _stream_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def labeled_transactions(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, matching: str = "reference"
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, matching: str = "alert_time"
 ) -> DataFrame:
     """Every ledger transaction with its truth labels and the four detectors' predictions."""
     amount, velocity = _stream_tables(spark, data_dir)
@@ -72,7 +72,7 @@ def detector_alert_keys(spark: SparkSession, data_dir: str, rules: Rules = DEFAU
 
 
 def confusion_cells(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, matching: str = "reference"
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, matching: str = "alert_time"
 ) -> DataFrame:
     """The sixteen confusion cells, computed once and checkpointed."""
     labeled = labeled_transactions(spark, data_dir, rules, matching)
@@ -100,14 +100,14 @@ def f1_comparison(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
 
 
 def evaluation_report(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, matching: str = "reference"
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, matching: str = "alert_time"
 ) -> DataFrame:
     """Per detector and class: metrics, confusion counts and summary figures."""
     return metrics.evaluation_report(confusion_cells(spark, data_dir, rules, matching))
 
 
 def evaluate(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, matching: str = "reference"
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, matching: str = "alert_time"
 ) -> dict[str, DataFrame]:
     """Score stream against batch detection and return every metric table, built on one set of confusion cells."""
     cells = confusion_cells(spark, data_dir, rules, matching)
@@ -128,28 +128,28 @@ def evaluation_report_window(spark: SparkSession, data_dir: str, rules: Rules =
 
 
 # DuckDB statements restating the results of the jobs above.
-LABELED_TRANSACTIONS_SQL = f"""WITH {labels_cte("reference")}
+LABELED_TRANSACTIONS_SQL = f"""WITH {labels_cte("alert_time")}
 SELECT {LABEL_COLUMNS_SQL} FROM labels"""
 
 LABELED_TRANSACTIONS_WINDOW_SQL = f"""WITH {labels_cte("window")}
 SELECT {LABEL_COLUMNS_SQL} FROM labels"""
 
-AMOUNT_LABELS_SQL = f"""WITH {labels_cte("reference")}
+AMOUNT_LABELS_SQL = f"""WITH {labels_cte("alert_time")}
 SELECT transaction_id, is_fraud_amount FROM labels"""
 
-VELOCITY_LABELS_SQL = f"""WITH {labels_cte("reference")}
+VELOCITY_LABELS_SQL = f"""WITH {labels_cte("alert_time")}
 SELECT transaction_id, user_id, time_window, is_fraud_hf FROM labels"""
 
-AMOUNT_FLAGS_SQL = f"""WITH {labels_cte("reference")}
+AMOUNT_FLAGS_SQL = f"""WITH {labels_cte("alert_time")}
 SELECT transaction_id, stream_pred_amount, batch_pred_amount FROM labels"""
 
-STREAM_VELOCITY_FLAGS_SQL = f"""WITH {labels_cte("reference")}
+STREAM_VELOCITY_FLAGS_SQL = f"""WITH {labels_cte("alert_time")}
 SELECT transaction_id, time_window, stream_pred_hf FROM labels"""
 
-BATCH_VELOCITY_FLAGS_SQL = f"""WITH {labels_cte("reference")}
+BATCH_VELOCITY_FLAGS_SQL = f"""WITH {labels_cte("alert_time")}
 SELECT transaction_id, batch_pred_hf FROM labels"""
 
-DETECTOR_ALERT_KEYS_SQL = f"""WITH {labels_cte("reference")}
+DETECTOR_ALERT_KEYS_SQL = f"""WITH {labels_cte("alert_time")}
 SELECT DISTINCT 'stream_amount' AS detector, transaction_id, CAST(NULL AS BIGINT) AS user_id,
   CAST(NULL AS TIMESTAMP) AS time_window FROM stored_amount_alerts
 UNION ALL SELECT DISTINCT 'batch_amount', transaction_id, NULL, NULL FROM ledger WHERE amount > 90000
@@ -157,17 +157,17 @@ UNION ALL SELECT DISTINCT 'stream_hf', NULL, user_id, make_timestamp((epoch_us(t
   FROM stored_velocity_alerts WHERE user_id IS NOT NULL AND timestamp IS NOT NULL
 UNION ALL SELECT DISTINCT 'batch_hf', NULL, user_id, NULL FROM ledger_counts WHERE txn_count > 3 AND user_id IS NOT NULL"""
 
-CONFUSION_MATRIX_SQL = f"""WITH {metrics_cte("reference")}
+CONFUSION_MATRIX_SQL = f"""WITH {metrics_cte("alert_time")}
 SELECT detector, actual, predicted, txns FROM cm"""
 
-CLASSIFICATION_REPORT_SQL = f"""WITH {metrics_cte("reference")}
+CLASSIFICATION_REPORT_SQL = f"""WITH {metrics_cte("alert_time")}
 SELECT detector, class, precision, recall, f1, support FROM report"""
 
-REPORT_SUMMARY_SQL = f"""WITH {metrics_cte("reference")}
+REPORT_SUMMARY_SQL = f"""WITH {metrics_cte("alert_time")}
 SELECT detector, accuracy, macro_precision, macro_recall, macro_f1, weighted_precision, weighted_recall,
   weighted_f1, total FROM summary"""
 
-F1_COMPARISON_SQL = f"""WITH {metrics_cte("reference")}
+F1_COMPARISON_SQL = f"""WITH {metrics_cte("alert_time")}
 SELECT 'amount' AS rule,
   coalesce((SELECT f1 FROM report WHERE detector = 'stream_amount' AND class = 1), 0.0) AS stream_f1,
   coalesce((SELECT f1 FROM report WHERE detector = 'batch_amount' AND class = 1), 0.0) AS batch_f1
@@ -183,5 +183,5 @@ SELECT r.detector, r.class, r.precision, r.recall, r.f1, r.support, r.tp, r.fp,
 FROM report r JOIN summary s ON s.detector = r.detector"""
 
 
-EVALUATION_REPORT_SQL = _evaluation_report_sql("reference")
+EVALUATION_REPORT_SQL = _evaluation_report_sql("alert_time")
 EVALUATION_REPORT_WINDOW_SQL = _evaluation_report_sql("window")

@@ -160,14 +160,14 @@ LABELS_CTE = f"""{LEDGER_CTE}, {STORED_AMOUNT_ALERTS_CTE}, {STORED_VELOCITY_ALER
       THEN 1 ELSE 0 END AS stream_pred_amount,
     CASE WHEN EXISTS (SELECT 1 FROM stored_velocity_alerts v
                       WHERE v.user_id = l.user_id AND {bucket_sql('v.timestamp', 300)} = l.time_window)
-      THEN 1 ELSE 0 END AS stream_pred_hf_reference,
+      THEN 1 ELSE 0 END AS stream_pred_hf_alert_time,
     CASE WHEN EXISTS (SELECT 1 FROM stored_velocity_alerts v
                       WHERE v.user_id = l.user_id
                         AND v.timestamp = {bucket_sql('l.timestamp', 900)} + INTERVAL 15 MINUTE)
       THEN 1 ELSE 0 END AS stream_pred_hf_window,
     CASE WHEN l.amount > 90000 THEN 1 ELSE 0 END AS batch_pred_amount,
     CASE WHEN EXISTS (SELECT 1 FROM ledger_counts b WHERE b.user_id = l.user_id AND b.txn_count > 3)
-      THEN 1 ELSE 0 END AS batch_pred_hf_reference
+      THEN 1 ELSE 0 END AS batch_pred_hf_alert_time
   FROM ledger_w l LEFT JOIN ledger_counts c ON c.user_id = l.user_id AND c.time_window = l.time_window
 )"""
 
@@ -179,8 +179,8 @@ LABEL_COLUMNS_SQL = (
 
 def labels_cte(matching: str) -> str:
     """``LABELS_CTE`` plus ``labels`` with the chosen matching mode."""
-    if matching == "reference":
-        chosen = "stream_pred_hf_reference AS stream_pred_hf, batch_pred_hf_reference AS batch_pred_hf"
+    if matching == "alert_time":
+        chosen = "stream_pred_hf_alert_time AS stream_pred_hf, batch_pred_hf_alert_time AS batch_pred_hf"
     else:
         chosen = "stream_pred_hf_window AS stream_pred_hf, is_fraud_hf AS batch_pred_hf"
     return f"""{LABELS_CTE}, labels AS (

@@ -1,4 +1,4 @@
-"""Plain-Python restatements of the decoding and storage rules, used as test references."""
+"""Plain-Python restatements of the decoding and storage rules, used as expected results in tests."""
 
 from __future__ import annotations
 

@@ -103,12 +103,12 @@ def _cells(spark, ledger, stream_velocity, matching):
 
 
 def test_truth_labels(spark, ledger, stream_velocity):
-    labeled, _ = _cells(spark, ledger, stream_velocity, "reference")
+    labeled, _ = _cells(spark, ledger, stream_velocity, "alert_time")
     assert sorted(r.transaction_id for r in labeled.collect() if r.is_fraud_hf == 1) == [1, 2, 3, 4]
 
 
-def test_reference_matching_cells(spark, ledger, stream_velocity):
-    _, cells = _cells(spark, ledger, stream_velocity, "reference")
+def test_alert_time_matching_cells(spark, ledger, stream_velocity):
+    _, cells = _cells(spark, ledger, stream_velocity, "alert_time")
     assert cells["stream_hf"] == (0, 1, 4, 8)
     assert cells["batch_hf"] == (4, 1, 0, 8)
 
@@ -139,7 +139,7 @@ def test_user_velocity_profile(ledger):
 
 def test_shuffled_joins_give_the_same_labels(spark, ledger, stream_velocity):
     amount = rules.batch_amount_alerts(ledger).select("transaction_id")
-    for matching in ("reference", "window"):
+    for matching in ("alert_time", "window"):
         broadcast = evaluation.label_transactions(ledger, amount, _stored(stream_velocity), matching=matching)
         shuffled = evaluation.label_transactions(ledger, amount, _stored(stream_velocity), matching=matching, max_rows=0)
         assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
