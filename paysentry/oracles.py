@@ -39,6 +39,7 @@ ORACLE_SQL: dict[str, str] = {
     "split_rejects": records.QUARANTINED_TRANSACTIONS_SQL,
     "amount_alerts": records.STREAM_AMOUNT_ALERTS_SQL,
     "reject_reason_counts": records.REJECT_REASON_COUNTS_SQL,
+    "alert_feed_duplicates": records.ALERT_FEED_DUPLICATES_SQL,
     "stream_late_row_count": streaming.LATE_DROP_COUNTS_SQL,
     "stream_valid_transactions": records.STREAM_VALID_ROWS_SQL,
     "normalize_amount_alerts": records.NORMALIZED_AMOUNT_ALERTS_SQL,

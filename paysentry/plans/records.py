@@ -18,13 +18,16 @@ from paysentry.plans.sql_checks import (
     CONFORMED_CTE,
     EVENT_TIMES_CTE,
     LEDGER_CTE,
+    STORED_AMOUNT_ALERTS_CTE,
+    STORED_VELOCITY_ALERTS_CTE,
     TRANSACTIONS_CTE,
     VELOCITY_ALERTS_CTE,
     bucket_sql,
     cents_sql,
     parse_time_sql,
 )
-from paysentry.session import run_folder
+from paysentry.session import prepare_session, run_folder
+from paysentry.sources.topics import distinct_messages, read_topic_table
 from paysentry.streaming.detector import encode_amount_alerts, encode_transactions
 
 
@@ -71,6 +74,45 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_feed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alert feed: rows, messages, export copies, replayed payloads, and the stored rows replays would have doubled.
+
+    ``export_copies`` are extra rows of one (partition, offset); ``replays``
+    are messages whose exact payload already arrived at another offset;
+    ``duplicate_store_rows`` are storable alerts the keyed store folds into an
+    earlier one (same transaction id, or same user and window end).
+    """
+    from paysentry.operators import store
+
+    def figures(name, path_name, store_rows, key):
+        raw = read_topic_table(spark, inputs.table_path(data_dir, path_name))
+        messages = distinct_messages(raw)
+        storable, _ = store_rows(messages)
+        counts = [
+            raw.agg(F.count(F.lit(1)).alias("n")).scalar(),
+            messages.agg(F.count(F.lit(1)).alias("n")).scalar(),
+            messages.where(F.col("value").isNotNull()).select("value").distinct().agg(F.count(F.lit(1))).scalar(),
+            messages.agg(F.count_if(F.col("value").isNotNull())).scalar(),
+            storable.agg(F.count(F.lit(1))).scalar(),
+            storable.select(*key).distinct().agg(F.count(F.lit(1))).scalar(),
+        ]
+        return spark.range(1).select(
+            F.lit(name).alias("feed"),
+            counts[0].alias("rows"),
+            counts[1].alias("messages"),
+            (counts[0] - counts[1]).alias("export_copies"),
+            (counts[3] - counts[2]).alias("replays"),
+            (counts[4] - counts[5]).alias("duplicate_store_rows"),
+        )
+
+    prepare_session(spark)
+    amount = figures("amount_alerts", inputs.AMOUNT_ALERT_FEED, store.amount_alert_store_rows, ["transaction_id"])
+    velocity = figures(
+        "velocity_alerts", inputs.VELOCITY_ALERT_FEED, store.velocity_alert_store_rows, ["user_id", "timestamp"]
+    )
+    return amount.unionByName(velocity)
+
+
 def stream_amount_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Amount rule on every message: amount above the threshold as a double, NaN included."""
     return rule_ops.amount_alerts(inputs.decoded_transactions(spark, data_dir), rules)
@@ -183,6 +225,21 @@ REJECT_REASON_COUNTS_SQL = f"""WITH {CONFORMED_CTE}
 SELECT reject_reason, CAST(broker_time AS DATE) AS broker_day, CAST(count(*) AS BIGINT) AS messages
 FROM marked WHERE reject_reason IS NOT NULL GROUP BY ALL"""
 
+ALERT_FEED_DUPLICATES_SQL = f"""WITH {STORED_AMOUNT_ALERTS_CTE}, {STORED_VELOCITY_ALERTS_CTE}
+SELECT 'amount_alerts' AS feed,
+  (SELECT CAST(count(*) AS BIGINT) FROM amount_alert_messages) AS rows,
+  (SELECT CAST(count(*) AS BIGINT) FROM aa_messages) AS messages,
+  (SELECT CAST(count(*) AS BIGINT) FROM amount_alert_messages) - (SELECT count(*) FROM aa_messages) AS export_copies,
+  (SELECT CAST(count(value) - count(DISTINCT value) AS BIGINT) FROM aa_messages) AS replays,
+  (SELECT count(*) FROM amount_ok) - (SELECT count(*) FROM stored_amount_alerts) AS duplicate_store_rows
+UNION ALL
+SELECT 'velocity_alerts',
+  (SELECT CAST(count(*) AS BIGINT) FROM velocity_alert_messages),
+  (SELECT CAST(count(*) AS BIGINT) FROM va_messages),
+  (SELECT CAST(count(*) AS BIGINT) FROM velocity_alert_messages) - (SELECT count(*) FROM va_messages),
+  (SELECT CAST(count(value) - count(DISTINCT value) AS BIGINT) FROM va_messages),
+  (SELECT count(*) FROM velocity_rows) - (SELECT count(*) FROM stored_velocity_alerts)"""
+
 STREAM_AMOUNT_ALERTS_SQL = f"""WITH {TRANSACTIONS_CTE}
 SELECT "partition", "offset", user_id, transaction_id, amount, location, timestamp, 'Unusual Amount Detected' AS reason
 FROM tx_decoded WHERE amount > 90000"""

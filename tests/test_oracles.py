@@ -67,6 +67,7 @@ JOBS = {
     "reject_reason_counts": records.reject_reason_counts,
     "stream_late_row_count": streaming.late_drop_counts,
     "user_velocity_profile": detection.user_velocity_profile,
+    "alert_feed_duplicates": records.alert_feed_duplicates,
 }
 
 # Queries also checked on the small tables full of nulls, repeats and broken payloads.
