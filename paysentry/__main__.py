@@ -45,6 +45,8 @@ JOBS = {
     "ledger_upsert": ledger.ledger_upsert,
     "ledger_rebuild": ledger.ledger_rebuild,
     "ledger_merge_stats": ledger.ledger_merge_stats,
+    "ledger_compaction": ledger.ledger_compaction,
+    "alert_feed_duplicates": records.alert_feed_duplicates,
     "store_valid_transactions": ledger.store_valid_transactions,
     "store_amount_alerts": ledger.store_amount_alerts,
     "store_velocity_alerts": ledger.store_velocity_alerts,

@@ -56,6 +56,7 @@ ORACLE_SQL: dict[str, str] = {
     "ledger_upsert": ledger.LEDGER_UPSERT_SQL,
     "ledger_rebuild": ledger.LEDGER_REBUILD_SQL,
     "ledger_merge_stats": ledger.LEDGER_MERGE_STATS_SQL,
+    "ledger_compaction": ledger.LEDGER_COMPACTION_SQL,
     "store_valid_transactions": ledger.STORE_VALID_TRANSACTIONS_SQL,
     "store_amount_alerts": ledger.STORE_AMOUNT_ALERTS_SQL,
     "store_velocity_alerts": ledger.STORE_VELOCITY_ALERTS_SQL,

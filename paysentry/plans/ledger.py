@@ -59,18 +59,37 @@ def keep_table_from_topic(
     return table.current(spark)
 
 
-def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every storable transaction message into the ledger, the last arrival per id winning.
+def kept_ledger(spark: SparkSession, data_dir: str) -> KeyedTable:
+    """Run the ledger stream over the transaction topic onto the stored ledger; returns the kept table.
 
     The stored ledger is the table's base snapshot; the stream records its
-    updates and rejects per micro-batch, and the result is the merged view.
+    updates and rejects per micro-batch.
     """
     folder = run_folder(spark, "ledger")
     base = inputs.table_path(data_dir, inputs.LEDGER)
     table = KeyedTable(f"{folder}/table", LEDGER_KEYS, LEDGER_VALUES, last_wins=True, base=base)
-    return keep_table_from_topic(
-        spark, inputs.transaction_messages(spark, data_dir), table, _ledger_updates, "ledger_stream"
-    ).select(*LEDGER_COLUMNS)
+    keep_table_from_topic(spark, inputs.transaction_messages(spark, data_dir), table, _ledger_updates, "ledger_stream")
+    return table
+
+
+def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every storable transaction message into the ledger, the last arrival per id winning."""
+    return kept_ledger(spark, data_dir).current(spark).select(*LEDGER_COLUMNS)
+
+
+def ledger_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the ledger from the topic, then fold its change log into a snapshot and report the sizes.
+
+    One row: the last batch folded in, rows recorded in the change log, and
+    rows of the compacted table (which later reads start from).
+    """
+    table = kept_ledger(spark, data_dir)
+    upto = table.compact(spark)
+    changes = spark.read.parquet(table.changes_path).agg(F.count(F.lit(1))).scalar()
+    rows = spark.read.parquet(f"{table.snapshots_path}/upto={upto}").agg(F.count(F.lit(1))).scalar()
+    return spark.range(1).select(
+        F.lit(upto).cast("bigint").alias("upto_batch"), changes.alias("change_rows"), rows.alias("table_rows")
+    )
 
 
 def ledger_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,3 +212,10 @@ SELECT transaction_id, user_id, amount, timestamp, location, reason FROM stored_
 
 STORE_VELOCITY_ALERTS_SQL = f"""WITH {STORED_VELOCITY_ALERTS_CTE}
 SELECT user_id, txn_count, timestamp, reason FROM stored_velocity_alerts"""
+
+LEDGER_COMPACTION_SQL = f"""WITH {_LAST_UPDATES}
+SELECT CAST(0 AS BIGINT) AS upto_batch,
+  (SELECT CAST(count(*) AS BIGINT) FROM conformed) AS change_rows,
+  (SELECT CAST(count(*) AS BIGINT) FROM last_updates)
+    + (SELECT CAST(count(*) AS BIGINT) FROM ledger WHERE transaction_id NOT IN (SELECT transaction_id FROM last_updates))
+    AS table_rows"""

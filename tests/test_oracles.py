@@ -68,6 +68,7 @@ JOBS = {
     "stream_late_row_count": streaming.late_drop_counts,
     "user_velocity_profile": detection.user_velocity_profile,
     "alert_feed_duplicates": records.alert_feed_duplicates,
+    "ledger_compaction": ledger.ledger_compaction,
 }
 
 # Queries also checked on the small tables full of nulls, repeats and broken payloads.

@@ -71,3 +71,17 @@ def test_batch_merge_helpers(spark):
     assert [(t, a) for t, _, a in merged] == [(1, None), (2, 21), (3, 31)]
     inserted = sorted((r.transaction_id, r.amount) for r in insert_first_wins(target, updates).collect())
     assert inserted == [(1, None), (2, None), (3, 30)]
+
+
+def test_compaction_keeps_the_view(spark, scratch_dir):
+    for last_wins, expected in ((True, [(1, 11.0), (2, 22.0), (3, 30.0), (4, 40.0)]), (False, [(1, 10.0), (2, 20.0), (3, 30.0), (4, 40.0)])):
+        table = KeyedTable(f"{scratch_dir}/compact_{last_wins}", ("transaction_id",), ("user_id", "amount", "timestamp", "location"), last_wins)
+        table.write_batch(_batch(spark, [(1, 10), (2, 20), (1, 11)], 0), None, 0)
+        table.write_batch(_batch(spark, [(2, 21), (3, 30)], 10), None, 1)
+        before = _content(table, spark)
+        assert table.compact(spark) == 1
+        assert table.latest_snapshot(spark) == 1
+        assert _content(table, spark) == before
+        table.write_batch(_batch(spark, [(2, 22), (4, 40)], 20), None, 2)
+        table.write_batch(_batch(spark, [(2, 99)], 5), None, 1)
+        assert _content(table, spark) == expected
