@@ -122,6 +122,38 @@ def evaluate(
     }
 
 
+# Table names of a results folder: the ledger, the two stream alert stores and the batch detector's tables.
+RESULT_TABLES = ("all_transactions", "frauds", "frauds_hf", "batch_fraud_amount", "batch_fraud_highfreq")
+
+
+def load_results(spark: SparkSession, results_dir: str) -> dict[str, DataFrame]:
+    """The five stored tables the evaluator scores, read lazily from a results folder (one parquet folder each)."""
+    return {name: spark.read.parquet(f"{results_dir.rstrip('/')}/{name}") for name in RESULT_TABLES}
+
+
+def score_stored_results(
+    spark: SparkSession, results_dir: str, rules: Rules = DEFAULT_RULES, matching: str = "alert_time"
+) -> DataFrame:
+    """The evaluation report over stored tables: the ledger, both stream alert tables and both batch tables.
+
+    The stored batch velocity table keeps only users, so only the
+    ``"alert_time"`` matching can use it; ``"window"`` matching recomputes the
+    batch windows from the ledger.
+    """
+    tables = load_results(spark, results_dir)
+    batch_velocity = tables["batch_fraud_highfreq"] if matching == "alert_time" else None
+    labeled = evaluation.label_transactions(
+        tables["all_transactions"],
+        tables["frauds"],
+        tables["frauds_hf"],
+        batch_amount=tables["batch_fraud_amount"],
+        batch_velocity=batch_velocity,
+        rules=rules,
+        matching=matching,
+    )
+    return metrics.evaluation_report(metrics.confusion_matrix(labeled).checkpoint(eager=True))
+
+
 def evaluation_report_window(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The evaluation report with velocity predictions matched on each transaction's own windows."""
     return evaluation_report(spark, data_dir, rules, matching="window")
