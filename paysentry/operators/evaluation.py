@@ -28,7 +28,7 @@ from paysentry.config import DEFAULT_RULES, Rules, interval_seconds
 from paysentry.functions.amounts import stored_threshold
 from paysentry.functions.timefmt import bucket_end, time_bucket
 from paysentry.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, flag_join
-from paysentry.operators.rules import over_limit, window_counts
+from paysentry.operators.rules import batch_amount_alerts, batch_velocity_alerts, over_limit, window_counts
 from paysentry.schemas import LEDGER_COLUMNS
 
 LABEL_COLUMNS = [
@@ -192,8 +192,6 @@ def alert_keys(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Distinct alerted keys of each detector (unused key columns null)."""
-    from paysentry.operators.rules import batch_amount_alerts, batch_velocity_alerts
-
     null_id = F.lit(None).cast("bigint")
     null_user = F.lit(None).cast("bigint")
     null_window = F.lit(None).cast("timestamp")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paysentry.config import DEFAULT_RULES, Rules
 from paysentry.functions.timefmt import format_timestamp, time_bucket
-from paysentry.operators import audit, records, rules as rule_ops
+from paysentry.operators import audit, records, rules as rule_ops, store
 from paysentry.plans import inputs
 from paysentry.plans.sql_checks import (
     AMOUNT_ALERTS_CTE,
@@ -82,8 +82,6 @@ def alert_feed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     ``duplicate_store_rows`` are storable alerts the keyed store folds into an
     earlier one (same transaction id, or same user and window end).
     """
-    from paysentry.operators import store
-
     def figures(name, path_name, store_rows, key):
         raw = read_topic_table(spark, inputs.table_path(data_dir, path_name))
         messages = distinct_messages(raw)
