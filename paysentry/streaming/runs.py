@@ -15,8 +15,10 @@ from paysentry.sources.topics import read_topic_stream
 from paysentry.streaming.detector import decoded_stream, velocity_alerts
 
 
-def run_to_folder(frame: DataFrame, out_path: str, checkpoint: str, name: str | None = None, mode: str = "append") -> None:
-    """Run a streaming DataFrame with ``availableNow`` into a parquet folder and wait for it."""
+def run_to_folder(
+    frame: DataFrame, out_path: str, checkpoint: str, name: str | None = None, mode: str = "append"
+) -> list[dict]:
+    """Run a streaming DataFrame with ``availableNow`` into a parquet folder, wait for it, and return its progress reports."""
     writer = (
         frame.writeStream.format("parquet")
         .option("path", out_path)
@@ -31,6 +33,18 @@ def run_to_folder(frame: DataFrame, out_path: str, checkpoint: str, name: str |
     exc = query.exception()
     if exc is not None:
         raise exc
+    return [dict(progress) for progress in query.recentProgress]
+
+
+def rows_dropped_by_watermark(progress: list[dict]) -> int:
+    """Late input dropped by the stateful operators over a run's progress reports.
+
+    Spark counts dropped rows after partial aggregation, so several late rows of
+    one window and user count once.
+    """
+    return sum(
+        int(op.get("numRowsDroppedByWatermark", 0)) for report in progress for op in report.get("stateOperators", [])
+    )
 
 
 def run_velocity_stream(
@@ -40,3 +54,12 @@ def run_velocity_stream(
     alerts = velocity_alerts(decoded_stream(read_topic_stream(spark, topic_folder)), rules)
     run_to_folder(alerts, out_path, checkpoint, name=None)
     return spark.read.parquet(out_path)
+
+
+def run_velocity_stream_with_drops(
+    spark: SparkSession, topic_folder: str, out_path: str, checkpoint: str, rules: Rules = DEFAULT_RULES
+) -> tuple[DataFrame, int]:
+    """As :func:`run_velocity_stream`, also returning the rows this run dropped as late."""
+    alerts = velocity_alerts(decoded_stream(read_topic_stream(spark, topic_folder)), rules)
+    progress = run_to_folder(alerts, out_path, checkpoint, name=None)
+    return spark.read.parquet(out_path), rows_dropped_by_watermark(progress)

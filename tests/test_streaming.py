@@ -134,3 +134,16 @@ def test_read_records_decodes_a_stream(spark, scratch_dir):
     run_to_folder(stream, f"{scratch_dir}/out", f"{scratch_dir}/chk")
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
     assert got == [(0, True, 5, 4, "ok"), (1, True, None, None, "wrong_type"), (2, False, None, None, "not_object")]
+
+
+def test_stream_reports_late_drops(spark, scratch_dir):
+    from paysentry.streaming.runs import run_velocity_stream_with_drops
+
+    batches = _batches(["10:40:00", "B"])
+    messages = _messages(spark, batches)
+    drops = []
+    for k in range(len(batches)):
+        write_topic(messages.where(f"batch = {k}"), f"{scratch_dir}/topic")
+        _, dropped = run_velocity_stream_with_drops(spark, f"{scratch_dir}/topic", f"{scratch_dir}/out", f"{scratch_dir}/chk")
+        drops.append(dropped)
+    assert drops[0] == 0 and drops[1] >= 1
