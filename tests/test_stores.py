@@ -12,7 +12,7 @@ T0 = dt.datetime(2025, 4, 20, 10, 0, 0)
 
 
 def _batch(spark, rows, start):
-    # (transaction_id, amount) arrivals, each a second after the previous one.
+    # Made-up (transaction_id, amount) arrivals, each a second after the previous one.
     data = [
         (T0 + dt.timedelta(seconds=start + i), 0, start + i, tid, None, float(amount), None, None)
         for i, (tid, amount) in enumerate(rows)
