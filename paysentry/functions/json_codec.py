@@ -91,9 +91,18 @@ def any_wrong_type(fields: Sequence[tuple[str, str]]) -> Column:
     return cond
 
 
-def encode_json(columns: Sequence[str | Column]) -> Column:
-    """A JSON object of the given columns; null fields are left out of the object."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})
+def encode_json(columns: Sequence[str | Column], numbers: Sequence[str] = ("amount",)) -> Column:
+    """A JSON object of the given columns; null fields are left out of the object.
+
+    Spark writes a NaN or infinite double as a quoted string. For the named
+    number fields the quotes are removed again, so ``NaN`` travels as the same
+    bare token producers send and a strict decoder still reads a number.
+    (Inside JSON strings quotes are escaped, so only the field itself can match.)
+    """
+    text = F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})
+    for name in numbers:
+        text = F.regexp_replace(text, f'"{name}":"(NaN|-?Infinity)"', f'"{name}":$1')
+    return text
 
 
 __all__ = [

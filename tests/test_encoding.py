@@ -74,3 +74,21 @@ def test_republished_ledger_decodes_to_the_rows(spark, data_root):
         assert user == r.user_id and location == r.location
         assert (amount is None and r.amount is None) or Decimal(repr(amount)) == r.amount
         assert text == (r.timestamp.strftime("%Y-%m-%d %H:%M:%S") if r.timestamp else None)
+
+
+def test_nan_amount_survives_encoding(spark):
+    import datetime as dt
+
+    from paysentry.operators.records import decode_amount_alerts
+    from paysentry.streaming.detector import encode_amount_alerts
+
+    # A made-up alert row with a NaN amount.
+    alerts = spark.createDataFrame(
+        [(0, 1, 7, 9, float("nan"), "NR", "2026-03-09 00:00:00", "Unusual Amount Detected")],
+        "partition int, offset bigint, user_id bigint, transaction_id bigint, amount double, location string, timestamp string, reason string",
+    )
+    encoded = encode_amount_alerts(alerts).select(
+        "partition", "offset", F.lit(dt.datetime(2026, 3, 9)).alias("broker_time"), F.col("value").cast("binary")
+    )
+    row = decode_amount_alerts(encoded).first()
+    assert row.amount_state == "ok" and math.isnan(row.amount)
