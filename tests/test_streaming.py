@@ -147,3 +147,20 @@ def test_stream_reports_late_drops(spark, scratch_dir):
         _, dropped = run_velocity_stream_with_drops(spark, f"{scratch_dir}/topic", f"{scratch_dir}/out", f"{scratch_dir}/chk")
         drops.append(dropped)
     assert drops[0] == 0 and drops[1] >= 1
+
+
+def test_back_to_back_batches_give_one_batch_of_grace(spark, scratch_dir):
+    import time
+
+    from paysentry.sources.topics import read_topic_stream
+    from paysentry.streaming.detector import decoded_stream, velocity_alerts
+    from paysentry.streaming.runs import run_to_folder
+
+    messages = _messages(spark, _batches(["10:40:00", "B"])).coalesce(1)
+    write_topic(messages.where("batch = 0"), f"{scratch_dir}/topic")
+    time.sleep(1.5)
+    write_topic(messages.where("batch = 1"), f"{scratch_dir}/topic")
+    stream = read_topic_stream(spark, f"{scratch_dir}/topic", max_files_per_trigger=1)
+    run_to_folder(velocity_alerts(decoded_stream(stream)), f"{scratch_dir}/out", f"{scratch_dir}/chk")
+    got = sorted((r.user_id, r.txn_count, r.timestamp) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
+    assert got == ALERT
