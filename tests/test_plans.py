@@ -54,3 +54,13 @@ def test_labels_use_size_checked_broadcasts(spark, folder):
     plan = _plan(evaluation.labeled_transactions(spark, folder))
     assert "SortMergeJoin" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_range_scans_push_id_bounds(spark, data_root):
+    from paysentry.sources.ledger import scan_ledger_ranges
+
+    path = os.path.join(data_root, "sf0.001", "txn_ledger.parquet")
+    plan = _plan(scan_ledger_ranges(spark, path, 4, 0, 100))
+    assert "GreaterThanOrEqual(transaction_id,25)" in plan
+    assert "LessThan(transaction_id,25)" in plan
+    assert "IsNull(transaction_id)" in plan
