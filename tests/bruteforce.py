@@ -64,7 +64,10 @@ def decode(value: bytes | None, kinds=KINDS):
 def cents(amount):
     if amount is None or math.isnan(amount) or math.isinf(amount):
         return None
-    c = Decimal(repr(amount)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    exact = Decimal(repr(amount))
+    if abs(exact) >= Decimal(100_000_000):
+        return None
+    c = exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
     return c if abs(c) < Decimal(100_000_000) else None
 
 
