@@ -7,9 +7,10 @@ R-tree discards most pairs before any set is looked at. What survives is
 compared shingle by shingle.
 
 Points meet in a tree only if their documents share a shingle among the rarest
-few of each, which linked documents always do. Documents with equal sets count
-as one, and pairs are not listed: each tree and each comparison passes on only
-enough links to hold its documents together.
+few of each, which linked documents always do. A document too few of whose rare
+shingles occur elsewhere has no partner and meets nobody. Documents with equal
+sets count as one, and pairs are not listed: each tree and each comparison
+passes on only enough links to hold its documents together.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from paysentry.llm.words import mix, shingle_set
 
 #: Bits of a shingle's hash that name its counter in the table of frequencies.
 COUNTER_BITS = 16
-#: Coordinates of a point.
-GROUPS = 16
+#: Coordinates of a point, a byte each; what a byte can't hold is counted apart.
+GROUPS = 256
 #: Points in a leaf of the tree.
 LEAF = 16
 #: Points of one rare shingle, and shingles of one cluster, that a block holds.
@@ -62,35 +63,38 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
+def _rare(size: int, percent: int) -> tuple[int, int]:
+    """How many of a set's rarest shingles to look at, first for one shared shingle and then for more.
+
+    A partner has at least ``percent`` of the set. If it has none of the first
+    number, too few are left; with n more to look at, it has n more of them.
+    """
+    first = size - -(-percent * size // 100) + 1
+    return first, first // 3
+
+
 def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Size, digest, rarest shingles and point of every document's set."""
+    """Size, digests, rarest shingles and point of every document's set."""
     ranks = texts.sparkSession.sparkContext.broadcast(_frequency_ranks(texts, width))
 
     def profile(batch: pa.RecordBatch) -> pa.RecordBatch:
         order = ranks.value
-        sizes, one, two, keys, points = [], [], [], [], []
+        rows = []
         for text in utf8(batch["text"]):
             shingles = shingle_set(text, width)
             size = len(shingles)
-            # A partner has at least this share of the set, so one of the other shingles is shared or none is.
-            rare = size - -(-percent * size // 100) + 1 if size else 0
-            sizes.append(size)
-            one.append(int(shingles.sum(dtype=np.uint64).astype(np.int64)))
-            two.append(int(mix(shingles).sum(dtype=np.uint64).astype(np.int64)))
-            keys.append(shingles[np.argsort(order[_counter(shingles)], kind="stable")[:rare]].view(np.int64))
-            points.append(np.bincount((shingles & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS).astype(np.int32))
-        return pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "size": pa.array(sizes, pa.int64()),
-                "digest": pa.array(one, pa.int64()),
-                "digest2": pa.array(two, pa.int64()),
-                "keys": pa.array(keys, pa.list_(pa.int64())),
-                "point": pa.array(points, pa.list_(pa.int32())),
-            }
-        )
-
-    return map_batches(texts, profile, "doc_id long, size long, digest long, digest2 long, keys array<long>, point array<int>")
+            digests = [int(values.sum(dtype=np.uint64).astype(np.int64)) for values in (shingles, mix(shingles))]
+            first, more = _rare(size, percent) if size else (0, 0)
+            keys = shingles[np.argsort(order[_counter(shingles)], kind="stable")[: first + more]].view(np.int64)
+            needed = _rare(-(-percent * size // 100), percent)[1] + 1
+            counts = np.bincount((shingles & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
+            rows.append((size, *digests, keys, first, needed, np.minimum(counts, 255).astype(np.uint8).tobytes()))
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.int32(), pa.binary()]
+        columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)]
+        return pa.record_batch([batch["doc_id"], *columns], ["doc_id", "size", "digest", "digest2", "keys", "first", "needed", "point"])
+
+    schema = "doc_id long, size long, digest long, digest2 long, keys array<long>, first int, needed int, point binary"
+    return map_batches(texts, profile, schema)
 
 
 def _in_blocks(rows: DataFrame, group: str, block: str, blocks: str) -> DataFrame:
@@ -112,6 +116,8 @@ def surviving_pairs(group: np.ndarray, sizes: np.ndarray, points: np.ndarray, pe
     starts = np.arange(0, count, LEAF)
     ends = np.minimum(starts + LEAF, count) - 1
     top = np.maximum.reduceat(points, starts)
+    over = sizes - points.sum(axis=1, dtype=np.int64)
+    top_over = np.maximum.reduceat(over, starts)
     least = np.minimum.reduceat(sizes, starts)
     most = np.maximum.reduceat(sizes, starts)
     inside = np.arange(LEAF)
@@ -122,7 +128,7 @@ def surviving_pairs(group: np.ndarray, sizes: np.ndarray, points: np.ndarray, pe
         if not len(left):
             break
         right = left + step
-        shared = np.minimum(top[left], top[right]).sum(axis=1)
+        shared = np.minimum(top[left], top[right]).sum(axis=1, dtype=np.int64) + np.minimum(top_over[left], top_over[right])
         near = ((100 + percent) * shared >= percent * (least[left] + least[right])) & (100 * np.maximum(most[left], most[right]) >= percent * least[right])
         left, right = left[near], right[near]
         for at in range(0, len(left), 1024):
@@ -133,7 +139,8 @@ def surviving_pairs(group: np.ndarray, sizes: np.ndarray, points: np.ndarray, pe
             a, b = a[kept], b[kept]
             kept = (group[a] == group[b]) & (100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b]))
             a, b = a[kept], b[kept]
-            kept = (100 + percent) * np.minimum(points[a], points[b]).sum(axis=1) >= percent * (sizes[a] + sizes[b])
+            shared = np.minimum(points[a], points[b]).sum(axis=1, dtype=np.int64) + np.minimum(over[a], over[b])
+            kept = (100 + percent) * shared >= percent * (sizes[a] + sizes[b])
             found.append((a[kept], b[kept]))
     return tuple(np.concatenate(side) if found else np.empty(0, dtype=np.int64) for side in (zip(*found, strict=True) if found else ((), ())))
 
@@ -152,14 +159,16 @@ def _linked(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 
 def _candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that hold together all documents whose sets might be similar enough."""
-    same = Window.partitionBy("key")
+    same, own = Window.partitionBy("key"), Window.partitionBy("doc_id")
     shared = (
-        sets.select("doc_id", "size", F.explode("keys").alias("key"))
+        sets.select("doc_id", "size", "first", "needed", F.posexplode("keys").alias("rank", "key"))
         .select("*", F.count("*").over(same).alias("met"), F.row_number().over(same.orderBy("size", "doc_id")).alias("place"))
         .where("met > 1")
+        .withColumn("found", F.count("*").over(own))
+        .where("found >= needed and rank < first")
         .withColumn("block", F.floor((F.col("place") - 1) / TREE_BLOCK))
         .withColumn("blocks", F.floor((F.col("met") - 1) / TREE_BLOCK))
-        .drop("met", "place")
+        .select("doc_id", "size", "key", "block", "blocks")
     )
     group = ["key", "low", "high"]
     points = shared.join(sets.select("doc_id", "point"), "doc_id")
@@ -167,7 +176,7 @@ def _candidate_links(sets: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, group):
-            coordinates = table["point"].combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)
+            coordinates = np.frombuffer(b"".join(table["point"].to_pylist()), dtype=np.uint8).reshape(-1, GROUPS)
             pairs = surviving_pairs(_group_numbers(table, group), table["size"].to_numpy(), coordinates, percent)
             yield _linked(table["doc_id"].to_numpy(), *pairs)
 
@@ -232,10 +241,8 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     texts = texts_of(documents)
     profiles = saved(_profiles(texts, width, percent))
     same = ["digest", "digest2", "size"]
-    sets = saved(
-        profiles.where("size > 0").groupBy(same).agg(F.min(F.struct("doc_id", "keys", "point")).alias("first")).select(*same, "first.*")
-    )
-    near = components(_candidate_links(sets, percent))
+    sets = saved(profiles.where("size > 0").groupBy(same).agg(F.min("doc_id").alias("doc_id")))
+    near = components(_candidate_links(profiles.join(sets, "doc_id", "left_semi"), percent))
     members = near.union(near.select("component", "component").distinct()).toDF("doc_id", "cluster")
     clusters = sets.select("doc_id", "size").join(members, "doc_id")
     linked = components(_verified_links(texts, clusters, width, percent)).toDF("first_id", "linked_id")
