@@ -92,6 +92,17 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     )
 
 
+def mixed_rows(documents: DataFrame, **settings) -> DataFrame:
+    """The documents of the mix, each as often as the mix takes it.
+
+    A document taken in part stays if at least half of it is taken. Takes the
+    settings of ``mix_sources``. Rows that repeat a doc_id count as one document.
+    """
+    taken = mix_sources(documents, **settings).groupBy("doc_id").agg(F.max(F.round(F.try_divide("taken", "size"))).alias("times"))
+    turns = taken.where("times > 0").select(F.col("doc_id").alias("mixed_id"), F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
+    return documents.join(turns, F.col("doc_id").cast("long") == F.col("mixed_id")).select(*(documents[name] for name in documents.columns))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of all documents: 150 % of their words, sources weighing 3, 1, 2 in turn."""
     return mix_sources(read_table(spark, data_dir, "documents"))

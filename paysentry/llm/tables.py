@@ -22,6 +22,15 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
+def sampled(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows with distinct doc_ids, the same ones each time: those whose ids hash lowest.
+
+    Fits are made on such a sample, so what they hold in memory doesn't grow with the corpus.
+    """
+    single = rows.groupBy("doc_id").agg(F.count("*").alias("rows"), *(F.max(name).alias(name) for name in rows.columns if name != "doc_id")).drop("rows")
+    return single.orderBy(F.xxhash64(F.lit("sample"), "doc_id"), "doc_id").limit(size)
+
+
 def utf8(column: pa.Array) -> list[bytes | None]:
     """The texts of a string column as UTF-8 bytes."""
     return column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()).to_pylist()

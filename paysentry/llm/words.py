@@ -1,21 +1,21 @@
 """Hashes of words and of word shingles, computed on whole UTF-8 buffers.
 
-Words are runs of bytes other than space and ``\\t\\n\\v\\f\\r``; the letters A-Z
-count as a-z. A word's hash does not depend on where it stands, so long texts
+Words are runs of bytes other than space and ``\\t\\n\\v\\f\\r``, or runs of letters
+only; the letters A-Z count as a-z. A word's hash does not depend on where it stands, so long texts
 are worked through in blocks that end between words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 import numpy as np
 
 BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values so that every bit depends on all others."""
@@ -24,14 +24,26 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values() -> np.ndarray:
+@dataclass(frozen=True)
+class Alphabet:
+    """Which bytes part words, and the value that each byte adds to a word's hash."""
+
+    gaps: np.ndarray
+    values: np.ndarray
+
+
+def _alphabet(gaps: bytes) -> Alphabet:
     values = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(_BASE))
     values[65:91] = values[97:123]
-    values[_SPACE] = 0
-    return values
+    between = np.zeros(256, dtype=bool)
+    between[list(gaps)] = True
+    values[between] = 0
+    return Alphabet(between, values)
 
 
-_VALUE = _byte_values()
+WORDS = _alphabet(b" \t\n\v\f\r")
+#: Runs of letters; every character outside ASCII counts as one.
+LETTERS = _alphabet(bytes(i for i in range(128) if not chr(i).isalpha()))
 _POWERS: dict[str, np.ndarray] = {}
 
 
@@ -46,29 +58,39 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"], _POWERS["down"]
 
 
-def _block_words(data: np.ndarray) -> np.ndarray:
+def _block_words(data: np.ndarray, alphabet: Alphabet, lengths: Sequence[int | None]) -> np.ndarray:
     up, down = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_VALUE[data] * up[: len(data)], out=sums[1:])
+    np.cumsum(alphabet.values[data] * up[: len(data)], out=sums[1:])
     inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~alphabet.gaps[data]
     edges = np.flatnonzero(np.diff(inside))
-    starts, ends = edges[::2], edges[1::2]
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-
-
-def word_hashes(text: bytes) -> np.ndarray:
-    """One unsigned 64-bit hash per word of the text, in order."""
+    found = []
+    for length in lengths:
+        starts, ends = edges[::2], edges[1::2]
+        if length is not None:
+            starts = starts[ends - starts > length]
+            ends = starts + length
+        found.append(mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)))
+    return found[0] if len(found) == 1 else np.concatenate(found)
+
+
+def word_hashes(text: bytes, alphabet: Alphabet = WORDS, lengths: Sequence[int | None] = (None,)) -> np.ndarray:
+    """One unsigned 64-bit hash per word of the text, in order.
+
+    ``lengths`` may ask for the first bytes of longer words too: a number stands
+    for that many bytes, None for the whole word. Each adds its hashes in turn.
+    """
     data = np.frombuffer(text, dtype=np.uint8)
     if len(data) <= BLOCK:
-        return _block_words(data)
+        return _block_words(data, alphabet, lengths)
     parts, start = [], 0
     while start < len(data):
         end = min(start + BLOCK, len(data))
-        while end < len(data) and not _SPACE[data[end]]:
-            gap = np.flatnonzero(_SPACE[data[end : end + BLOCK]])
+        while end < len(data) and not alphabet.gaps[data[end]]:
+            gap = np.flatnonzero(alphabet.gaps[data[end : end + BLOCK]])
             end = end + int(gap[0]) if len(gap) else min(end + BLOCK, len(data))
-        parts.append(_block_words(data[start:end]))
+        parts.append(_block_words(data[start:end], alphabet, lengths))
         start = end
     return np.concatenate(parts)
 
