@@ -112,7 +112,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         scores = model.scores(utf8(batch["text"])) if model.languages else np.zeros((batch.num_rows, 1))
         lettered = [bool(model.languages) and any(map(str.isalpha, text)) for text in batch["text"].to_pylist()]
         names = [model.languages[best] if known else UNKNOWN for best, known in zip(scores.argmax(axis=1), lettered, strict=True)]
-        columns = [batch["doc_id"], pa.array(names), pa.array(np.where(lettered, scores.max(axis=1).clip(0, 1), 0.0))]
+        columns = [batch["doc_id"], pa.array(names), pa.array(np.where(lettered, scores.max(axis=1).clip(0, 1).round(5), 0.0))]
         return pa.record_batch(columns, ["doc_id", "lang_pred", "score"])
 
     return map_batches(texts_of(documents), identify, "doc_id long, lang_pred string, score double")

@@ -54,13 +54,17 @@ class ListIndex:
         row, centre = np.repeat(np.arange(len(points)), 2), np.tile([0, len(self.centres) - 1], len(points))
         while len(row):
             distances[row, centre] = np.sqrt(((points[row] - self.centres[centre]) ** 2).sum(axis=1))
-            within = distances <= np.maximum(ratio, 1.1) * distances.min(axis=1, keepdims=True) + 1e-12
+            within = distances <= max(ratio, 1.1) * self.least(distances)
             row, centre = np.nonzero(within & ~opened)
             opened[row, centre] = True
             reached = np.zeros(distances.shape, dtype=bool)
             reached[np.repeat(row, self.graph.shape[1]), self.graph[centre].ravel()] = True
             row, centre = np.nonzero(reached & np.isinf(distances))
-        return np.where(distances <= ratio * distances.min(axis=1, keepdims=True) + 1e-12, distances, np.inf)
+        return np.where(distances <= ratio * self.least(distances), distances, np.inf)
+
+    def least(self, distances: np.ndarray) -> np.ndarray:
+        """Each point's distance to its nearest centre, but never quite 0."""
+        return np.maximum(distances.min(axis=1, keepdims=True), 1e-3 * self.length)
 
     def lists_of(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lists that hold each vector, as pairs of row and list."""
@@ -97,7 +101,7 @@ def fit_index(sample: np.ndarray, length: float, lists: int = LISTS, k: int = 20
     products[np.arange(len(asked)), asked] = -np.inf
     best = np.argsort(-products, axis=1, kind="stable")[:, : min(k, len(sample) - 1)]
     distances = replace(index, ratio=np.inf).near(np.hstack([sample[asked], np.zeros((len(asked), 1))]), np.inf)
-    relative = distances / np.maximum(distances.min(axis=1, keepdims=True), 1e-12)
+    relative = distances / index.least(distances)
     holders = np.zeros((len(sample), len(centres)), dtype=bool)
     holders[index.lists_of(sample)] = True
     needed = np.where(holders[best], relative[:, None, :], np.inf).min(axis=2)
