@@ -29,7 +29,8 @@ from paysentry.schemas import INT, NUMBER, SPARK_TYPE, STRING
 
 _TYPED = "_payload_typed"
 _PROBE = "_payload_probe"
-_CORRUPT = "_corrupt_record"
+# The end of an object's text.
+OBJECT_END = r"\}[ \t\r\n]*\z"
 
 OK = "ok"
 MISSING = "missing"
@@ -47,17 +48,20 @@ def decode_payload(df: DataFrame, fields: Sequence[tuple[str, str]], value_col:
     """Add ``is_object``, one typed column per field and one ``<field>_state`` column per field."""
     text = payload_text(F.col(value_col))
     typed_ddl = ", ".join(f"`{name}` {SPARK_TYPE[kind]}" for name, kind in fields)
-    probe_ddl = ", ".join(f"`{name}` VARIANT" for name, _ in fields) + f", `{_CORRUPT}` STRING"
+    probe_ddl = ", ".join(f"`{name}`: VARIANT" for name, _ in fields)
+    strict = {"allowSingleQuotes": "false"}
+    # As the only element of an array, an object with anything behind it is broken text.
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{probe_ddl}>>", strict)
     # The two parses are produced by a generator (one row out per row in), so
     # filters on decoded fields stay above it: the optimizer cannot inline a
     # parse into every predicate that reads one of its fields.
     parsed = F.struct(
-        F.from_json(text, typed_ddl).alias(_TYPED),
-        F.from_json(text, probe_ddl, {"columnNameOfCorruptRecord": _CORRUPT}).alias(_PROBE),
+        F.from_json(text, typed_ddl, strict).alias(_TYPED),
+        alone.alias(_PROBE),
     )
     staged = df.select("*", F.inline(F.array(parsed)))
-    is_object = F.col(_PROBE).isNotNull() & F.col(f"{_PROBE}.{_CORRUPT}").isNull()
-    staged = staged.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
+    whole = (F.size(_PROBE) == 1) & text.rlike(OBJECT_END)
+    staged = staged.withColumn(_PROBE, F.when(whole, F.get(_PROBE, F.lit(0)))).withColumn("is_object", F.col(_PROBE).isNotNull())
     columns = {}
     for name, kind in fields:
         probe = F.col(f"{_PROBE}.`{name}`")

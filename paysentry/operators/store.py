@@ -19,7 +19,6 @@ from paysentry.config import AMOUNT_REASON, DEFAULT_RULES, VELOCITY_STORE_DEFAUL
 from paysentry.functions.amounts import is_finite, to_cents
 from paysentry.functions.json_codec import payload_text
 from paysentry.functions.timefmt import parse_event_time
-from paysentry.operators.joins import bounded_broadcast
 from paysentry.operators.keyed import ARRIVAL_ORDER, first_per_key, last_per_key
 from paysentry.operators.records import decode_amount_alerts, decode_velocity_alerts, split_storable
 from paysentry.schemas import LEDGER_COLUMNS, MAX_LOCATION_CHARS
@@ -33,48 +32,25 @@ def storable_updates(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good.select(*ARRIVAL_ORDER, *LEDGER_COLUMNS), bad
 
 
-def merge_last_wins(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge updates into a keyed table: per id the last update replaces the row; others stay.
-
-    Only the updates are grouped; stored rows of updated ids are removed with
-    an anti join against the updated ids (broadcast when their count is under
-    the bound), so the target is never shuffled.
-    """
-    winners = rebuild_last_wins(updates)
-    changed = bounded_broadcast(winners.select("transaction_id"))
-    kept = target.select(*LEDGER_COLUMNS).join(changed, "transaction_id", "left_anti")
-    return kept.unionByName(winners)
-
-
 def rebuild_last_wins(updates: DataFrame) -> DataFrame:
     """A keyed table built from updates alone: the last update per id."""
     return last_per_key(updates, ["transaction_id"], LEDGER_VALUES).select(*LEDGER_COLUMNS)
 
 
-def insert_first_wins(target: DataFrame | None, candidates: DataFrame) -> DataFrame:
-    """Add ids not yet stored, each with its first candidate; stored ids never change."""
-    firsts = first_per_key(candidates, ["transaction_id"], LEDGER_VALUES).select(*LEDGER_COLUMNS)
-    if target is None:
-        return firsts
-    wanted = bounded_broadcast(firsts.select("transaction_id"))
-    taken = target.select("transaction_id").join(wanted, "transaction_id", "left_semi")
-    return target.select(*LEDGER_COLUMNS).unionByName(firsts.join(taken, "transaction_id", "left_anti"))
-
-
 def valid_candidates(decoded: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """Storable messages whose wire amount is at most the threshold, and the rejects."""
-    valid = decoded.where(F.col("amount") <= F.lit(float(rules.amount_threshold)))
-    return storable_updates(valid)
+    """Storable messages whose wire amount is at most the threshold, and all messages that can't be stored."""
+    good, bad = split_storable(decoded.withColumn("wire_amount", F.col("amount")))
+    valid = good.where(F.col("wire_amount") <= F.lit(float(rules.amount_threshold)))
+    return valid.select(*ARRIVAL_ORDER, *LEDGER_COLUMNS), bad
 
 
-def amount_alert_store_rows(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Amount alert messages split into storable rows (defaults applied) and rejects with reasons.
+def amount_alert_store_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decoded amount alert messages split into storable rows (defaults applied) and rejects with reasons.
 
     Non-objects and null ids are rejected before any default. Then a null
     amount becomes 0.0 and a null reason the amount reason; NaN or
     out-of-range amounts, unparsable times and long locations are rejected.
     """
-    decoded = decode_amount_alerts(messages)
     amount = F.coalesce(F.col("amount"), F.lit(0.0))
     text = F.col("timestamp")
     reason = (
@@ -105,19 +81,18 @@ AMOUNT_ALERT_VALUES = ["user_id", "amount", "timestamp", "location", "reason"]
 
 def store_amount_alerts(messages: DataFrame) -> DataFrame:
     """The stored amount alert table: first storable alert per transaction id."""
-    good, _ = amount_alert_store_rows(messages)
+    good, _ = amount_alert_store_rows(decode_amount_alerts(messages))
     return first_per_key(good, ["transaction_id"], AMOUNT_ALERT_VALUES).select(
         "transaction_id", *AMOUNT_ALERT_VALUES
     )
 
 
-def velocity_alert_store_rows(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Velocity alert messages split into storable rows (defaults applied) and rejects.
+def velocity_alert_store_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decoded velocity alert messages split into storable rows (defaults applied) and rejects.
 
     Non-objects and unparsable window-end texts are rejected. A null count
     becomes 0 and a null reason the store's default; user and time may stay null.
     """
-    decoded = decode_velocity_alerts(messages)
     text = F.col("timestamp")
     reason = F.when(~F.col("is_object"), F.lit("not_object")).when(
         text.isNotNull() & parse_event_time(text).isNull(), F.lit("bad_timestamp")
@@ -138,7 +113,7 @@ def velocity_alert_store_rows(messages: DataFrame) -> tuple[DataFrame, DataFrame
 
 def store_velocity_alerts(messages: DataFrame) -> DataFrame:
     """The stored velocity alert table: one row per (user, window end), the first to arrive."""
-    good, _ = velocity_alert_store_rows(messages)
+    good, _ = velocity_alert_store_rows(decode_velocity_alerts(messages))
     return first_per_key(good, ["user_id", "timestamp"], ["txn_count", "reason"]).select(
         "user_id", "txn_count", "timestamp", "reason"
     )

@@ -10,9 +10,11 @@ the small metric tables built on them never recompute the labelling.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysentry.config import DEFAULT_RULES, Rules
-from paysentry.operators import evaluation, metrics, store
+from paysentry.operators import evaluation, metrics, rules as rule_ops, store
+from paysentry.operators.joins import flag_join
 from paysentry.plans import inputs
 from paysentry.plans.sql_checks import LABEL_COLUMNS_SQL, labels_cte, metrics_cte
 
@@ -28,7 +30,9 @@ def labeled_transactions(
 ) -> DataFrame:
     """Every ledger transaction with its truth labels and the four detectors' predictions."""
     amount, velocity = _stream_tables(spark, data_dir)
-    return evaluation.label_transactions(inputs.ledger(spark, data_dir), amount, velocity, rules=rules, matching=matching)
+    ledger = inputs.ledger(spark, data_dir)
+    batch = rule_ops.batch_amount_alerts(ledger, rules), rule_ops.batch_velocity_alerts(ledger, rules)
+    return evaluation.label_transactions(ledger, amount, velocity, *batch, rules=rules, matching=matching)
 
 
 def labeled_transactions_window(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -49,20 +53,28 @@ def velocity_labels(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
 
 def amount_flags(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Stream and batch amount predictions of every ledger transaction."""
-    labeled = labeled_transactions(spark, data_dir, rules)
-    return labeled.select("transaction_id", "stream_pred_amount", "batch_pred_amount")
+    ledger = inputs.ledger(spark, data_dir).select("transaction_id", "user_id", "amount")
+    alerts = store.store_amount_alerts(inputs.amount_alert_messages(spark, data_dir, fold_copies=False))
+    stream = evaluation.stream_amount_ids(alerts).withColumn("stream_pred_amount", F.lit(1))
+    batch = evaluation.batch_amount_ids(rule_ops.batch_amount_alerts(ledger, rules)).withColumn("batch_pred_amount", F.lit(1))
+    flagged = flag_join(ledger.select("transaction_id"), stream, ["transaction_id"], ["stream_pred_amount"])
+    return flag_join(flagged, batch, ["transaction_id"], ["batch_pred_amount"])
 
 
 def stream_velocity_flags(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Stream velocity prediction of every ledger transaction, matched on the floored alert time."""
-    labeled = labeled_transactions(spark, data_dir, rules)
-    return labeled.select("transaction_id", "time_window", "stream_pred_hf")
+    alerts = store.store_velocity_alerts(inputs.velocity_alert_messages(spark, data_dir, fold_copies=False))
+    keys = evaluation.stream_velocity_buckets(alerts, rules).withColumn("stream_pred_hf", F.lit(1))
+    ledger = evaluation.with_time_window(inputs.ledger(spark, data_dir), rules)
+    flagged = flag_join(ledger.select("transaction_id", "user_id", "time_window"), keys, ["user_id", "time_window"], ["stream_pred_hf"])
+    return flagged.select("transaction_id", "time_window", "stream_pred_hf")
 
 
 def batch_velocity_flags(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Batch velocity prediction of every ledger transaction, matched on the user."""
-    labeled = labeled_transactions(spark, data_dir, rules)
-    return labeled.select("transaction_id", "batch_pred_hf")
+    ledger = inputs.ledger(spark, data_dir)
+    users = evaluation.batch_velocity_users(rule_ops.batch_velocity_alerts(ledger, rules)).withColumn("batch_pred_hf", F.lit(1))
+    return flag_join(ledger.select("transaction_id", "user_id"), users, ["user_id"], ["batch_pred_hf"]).select("transaction_id", "batch_pred_hf")
 
 
 def detector_alert_keys(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

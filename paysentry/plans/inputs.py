@@ -30,6 +30,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def topic_path(data_dir: str, name: str) -> str:
+    """A stored topic as a stream source, which takes a plain path for a folder but finds single files by pattern."""
+    return f"{table_path(data_dir, name)[:-1]}[t]"
+
+
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     return read_ledger(spark, table_path(data_dir, LEDGER))
@@ -42,9 +47,9 @@ def transaction_messages(spark: SparkSession, data_dir: str, fold_copies: bool =
     return read_messages(spark, path) if fold_copies else spread_small_input(read_topic_table(spark, path))
 
 
-def decoded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def decoded_transactions(spark: SparkSession, data_dir: str, fold_copies: bool = True) -> DataFrame:
     """Transaction messages with decoded payload fields and states."""
-    return decode_transactions(transaction_messages(spark, data_dir))
+    return decode_transactions(transaction_messages(spark, data_dir, fold_copies))
 
 
 def decoded_with_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

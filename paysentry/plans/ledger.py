@@ -8,6 +8,8 @@ batch rewrites only its own files, and a restart resumes from the checkpoint.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,58 +20,47 @@ from paysentry.operators import records, store
 from paysentry.plans import inputs
 from paysentry.plans.sql_checks import CONFORMED_CTE, LEDGER_CTE, STORED_AMOUNT_ALERTS_CTE, STORED_VELOCITY_ALERTS_CTE
 from paysentry.schemas import LEDGER_COLUMNS
-from paysentry.session import run_folder
-from paysentry.sinks.keyed_store import KeyedTable, start_keyed_store
-from paysentry.sources.topics import read_topic_stream, write_topic
+from paysentry.session import prepare_session, run_folder
+from paysentry.sinks.keyed_store import Decoder, KeyedTable, Splitter, start_keyed_store
+from paysentry.sources.topics import read_topic_stream
 
 LEDGER_KEYS = ("transaction_id",)
 LEDGER_VALUES = tuple(c for c in LEDGER_COLUMNS if c != "transaction_id")
 
 
-def _ledger_updates(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return store.storable_updates(records.decode_transactions(batch))
-
-
-def _valid_updates(rules: Rules):
-    def split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return store.valid_candidates(records.decode_transactions(batch), rules)
-
-    return split
-
-
-def _amount_alert_updates(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return store.amount_alert_store_rows(batch)
-
+def keep_table(
+    spark: SparkSession,
+    topic: str,
+    table: KeyedTable,
+    decode: Decoder,
+    split: Splitter,
+    checkpoint: str,
+    max_files_per_batch: int | None = None,
+) -> KeyedTable:
+    """Bring ``table`` up to date with the topic stored at ``topic`` and return it.
 
-def _velocity_alert_updates(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return store.velocity_alert_store_rows(batch)
-
-
-def keep_table_from_topic(
-    spark: SparkSession, messages: DataFrame, table: KeyedTable, splitter, purpose: str
-) -> DataFrame:
-    """Publish messages to a fresh topic folder, keep ``table`` from it with a stream, return the table."""
-    folder = run_folder(spark, purpose)
-    topic = f"{folder}/topic"
-    write_topic(messages, topic)
-    query = start_keyed_store(read_topic_stream(spark, topic), table, splitter, f"{folder}/checkpoint", name=None)
+    The checkpoint remembers which files of the topic are done, so a stopped or
+    repeated call takes up only what is new.
+    """
+    messages = read_topic_stream(spark, topic, max_files_per_batch)
+    query = start_keyed_store(messages, table, decode, split, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return table.current(spark)
+    return table
 
 
-def kept_ledger(spark: SparkSession, data_dir: str) -> KeyedTable:
+def kept_ledger(spark: SparkSession, data_dir: str, folder: str | None = None) -> KeyedTable:
     """Run the ledger stream over the transaction topic onto the stored ledger; returns the kept table.
 
-    The stored ledger is the table's base snapshot; the stream records its
-    updates and rejects per micro-batch.
+    The stored ledger is the table's base; updates, rejects and the stream's
+    position are kept in ``folder``, a new one unless given.
     """
-    folder = run_folder(spark, "ledger")
-    base = inputs.table_path(data_dir, inputs.LEDGER)
-    table = KeyedTable(f"{folder}/table", LEDGER_KEYS, LEDGER_VALUES, last_wins=True, base=base)
-    keep_table_from_topic(spark, inputs.transaction_messages(spark, data_dir), table, _ledger_updates, "ledger_stream")
-    return table
+    prepare_session(spark)
+    folder = folder or run_folder(spark, "ledger")
+    table = KeyedTable(f"{folder}/table", LEDGER_KEYS, LEDGER_VALUES, last_wins=True, base=inputs.table_path(data_dir, inputs.LEDGER))
+    topic = inputs.topic_path(data_dir, inputs.TRANSACTION_TOPIC)
+    return keep_table(spark, topic, table, records.decode_transactions, store.storable_updates, f"{folder}/checkpoint")
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,32 +114,37 @@ def ledger_merge_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("inserted", "updated", "unchanged", rejected.alias("rejected"))
 
 
-def store_valid_transactions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def store_valid_transactions(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, folder: str | None = None
+) -> DataFrame:
     """Keep the valid-transaction table from the topic: the first valid arrival per id."""
-    folder = run_folder(spark, "valid_store")
+    prepare_session(spark)
+    folder = folder or run_folder(spark, "valid_store")
     table = KeyedTable(f"{folder}/table", LEDGER_KEYS, LEDGER_VALUES, last_wins=False)
-    return keep_table_from_topic(
-        spark, inputs.transaction_messages(spark, data_dir), table, _valid_updates(rules), "valid_stream"
-    ).select(*LEDGER_COLUMNS)
+    topic = inputs.topic_path(data_dir, inputs.TRANSACTION_TOPIC)
+    split = partial(store.valid_candidates, rules=rules)
+    keep_table(spark, topic, table, records.decode_transactions, split, f"{folder}/checkpoint")
+    return table.current(spark).select(*LEDGER_COLUMNS)
 
 
-def store_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_amount_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the amount alert table from its feed: defaults applied, first alert per id."""
-    folder = run_folder(spark, "amount_alert_store")
-    values = ("user_id", "amount", "timestamp", "location", "reason")
-    table = KeyedTable(f"{folder}/table", ("transaction_id",), values, last_wins=False)
-    return keep_table_from_topic(
-        spark, inputs.amount_alert_messages(spark, data_dir), table, _amount_alert_updates, "amount_alert_stream"
-    ).select("transaction_id", "user_id", "amount", "timestamp", "location", "reason")
+    prepare_session(spark)
+    folder = folder or run_folder(spark, "amount_alert_store")
+    table = KeyedTable(f"{folder}/table", ("transaction_id",), tuple(store.AMOUNT_ALERT_VALUES), last_wins=False)
+    topic = inputs.topic_path(data_dir, inputs.AMOUNT_ALERT_FEED)
+    keep_table(spark, topic, table, records.decode_amount_alerts, store.amount_alert_store_rows, f"{folder}/checkpoint")
+    return table.current(spark).select("transaction_id", *store.AMOUNT_ALERT_VALUES)
 
 
-def store_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_velocity_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the velocity alert table from its feed: defaults applied, once per user and window end."""
-    folder = run_folder(spark, "velocity_alert_store")
+    prepare_session(spark)
+    folder = folder or run_folder(spark, "velocity_alert_store")
     table = KeyedTable(f"{folder}/table", ("user_id", "timestamp"), ("txn_count", "reason"), last_wins=False)
-    return keep_table_from_topic(
-        spark, inputs.velocity_alert_messages(spark, data_dir), table, _velocity_alert_updates, "velocity_alert_stream"
-    ).select("user_id", "txn_count", "timestamp", "reason")
+    topic = inputs.topic_path(data_dir, inputs.VELOCITY_ALERT_FEED)
+    keep_table(spark, topic, table, records.decode_velocity_alerts, store.velocity_alert_store_rows, f"{folder}/checkpoint")
+    return table.current(spark).select("user_id", "txn_count", "timestamp", "reason")
 
 
 def republish_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

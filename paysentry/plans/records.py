@@ -31,6 +31,11 @@ from paysentry.sources.topics import distinct_messages, read_topic_table
 from paysentry.streaming.detector import encode_amount_alerts, encode_transactions
 
 
+def once_each(rows: DataFrame) -> DataFrame:
+    """One row per message, for rows already filtered and cut down to the columns of a result."""
+    return rows.dropDuplicates(["partition", "offset"])
+
+
 def decoded_transaction_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's five typed payload fields (null when absent or of the wrong JSON type)."""
     return records.transaction_fields(inputs.decoded_transactions(spark, data_dir))
@@ -60,7 +65,7 @@ def quarantined_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint root) and returned as read back from it; the storable rows are
     unaffected.
     """
-    rejects = records.split_rejects(inputs.decoded_transactions(spark, data_dir))
+    rejects = once_each(records.split_rejects(inputs.decoded_transactions(spark, data_dir, fold_copies=False)))
     folder = run_folder(spark, "quarantine")
     rejects.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
@@ -68,7 +73,8 @@ def quarantined_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined transaction messages per reject reason and UTC broker day."""
-    _, rejects = records.split_storable(inputs.decoded_transactions(spark, data_dir))
+    _, rejects = records.split_storable(inputs.decoded_transactions(spark, data_dir, fold_copies=False))
+    rejects = once_each(rejects.select("partition", "offset", "reject_reason", "broker_time"))
     return rejects.groupBy("reject_reason", F.to_date("broker_time").alias("broker_day")).agg(
         F.count(F.lit(1)).alias("messages")
     )
@@ -82,10 +88,10 @@ def alert_feed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     ``duplicate_store_rows`` are storable alerts the keyed store folds into an
     earlier one (same transaction id, or same user and window end).
     """
-    def figures(name, path_name, store_rows, key):
+    def figures(name, path_name, decode, store_rows, key):
         raw = read_topic_table(spark, inputs.table_path(data_dir, path_name))
         messages = distinct_messages(raw)
-        storable, _ = store_rows(messages)
+        storable, _ = store_rows(decode(messages))
         counts = [
             raw.agg(F.count(F.lit(1)).alias("n")).scalar(),
             messages.agg(F.count(F.lit(1)).alias("n")).scalar(),
@@ -104,16 +110,16 @@ def alert_feed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     prepare_session(spark)
-    amount = figures("amount_alerts", inputs.AMOUNT_ALERT_FEED, store.amount_alert_store_rows, ["transaction_id"])
+    amount = figures("amount_alerts", inputs.AMOUNT_ALERT_FEED, records.decode_amount_alerts, store.amount_alert_store_rows, ["transaction_id"])
     velocity = figures(
-        "velocity_alerts", inputs.VELOCITY_ALERT_FEED, store.velocity_alert_store_rows, ["user_id", "timestamp"]
+        "velocity_alerts", inputs.VELOCITY_ALERT_FEED, records.decode_velocity_alerts, store.velocity_alert_store_rows, ["user_id", "timestamp"]
     )
     return amount.unionByName(velocity)
 
 
 def stream_amount_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Amount rule on every message: amount above the threshold as a double, NaN included."""
-    return rule_ops.amount_alerts(inputs.decoded_transactions(spark, data_dir), rules)
+    return once_each(rule_ops.amount_alerts(inputs.decoded_transactions(spark, data_dir, fold_copies=False), rules))
 
 
 def stream_valid_rows(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -170,7 +176,7 @@ def redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precision_disagreements(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Messages alerting as doubles but not once stored with two decimals."""
-    return audit.amount_precision_disagreements(inputs.decoded_transactions(spark, data_dir), rules)
+    return once_each(audit.amount_precision_disagreements(inputs.decoded_transactions(spark, data_dir, fold_copies=False), rules))
 
 
 def amount_classes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -180,7 +186,7 @@ def amount_classes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 
 def amountless_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages without a usable amount, with the cause."""
-    return audit.null_amount_report(inputs.decoded_transactions(spark, data_dir))
+    return once_each(audit.null_amount_report(inputs.decoded_transactions(spark, data_dir, fold_copies=False)))
 
 
 def amount_feed_reconciliation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

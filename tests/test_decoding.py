@@ -39,6 +39,13 @@ PAYLOADS = [
     None,
     b'{"transaction_id": 21, "amount": 99999999.995}',
     b'{"transaction_id": 22, "amount": 1e400}',
+    b'{"transaction_id": 31} trailing',
+    b'{"transaction_id": 32} {"transaction_id": 33}',
+    b'{"transaction_id": 34}, {"transaction_id": 35}',
+    b"{'transaction_id': 36, 'amount': 1}",
+    b'{"transaction_id": 37}]',
+    b' {"transaction_id": 38, "timestamp": "2026-03-09 00:00:00"} \n',
+    b'{"transaction_id": 39, "timestamp": "2026-03-09 00:00:00\\n"}',
     b'{"transaction_id": 23, "user_id": 9223372036854775807, "amount": -0.0, "timestamp": "2026-03-09 23:59:59.999999Z"}',
 ]
 

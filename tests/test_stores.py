@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
+from paysentry.operators import records, store
+from paysentry.plans.detection import BATCH_TABLES, batch_table_path, run_batch_detector
+from paysentry.plans.ledger import LEDGER_KEYS, LEDGER_VALUES, keep_table
 from paysentry.sinks.keyed_store import KeyedTable
 
 T0 = dt.datetime(2025, 4, 20, 10, 0, 0)
@@ -61,16 +67,74 @@ def test_quarantine_keeps_rejects(spark, scratch_dir):
     assert table.quarantine(spark).count() == 3
 
 
-def test_batch_merge_helpers(spark):
-    from paysentry.operators.store import insert_first_wins, merge_last_wins
+def test_arrival_order_decides_whatever_the_batches(spark, scratch_dir):
+    for last_wins, expected in ((True, [(1, 12.0), (2, 20.0)]), (False, [(1, 10.0), (2, 20.0)])):
+        table = KeyedTable(f"{scratch_dir}/order_{last_wins}", ("transaction_id",), ("user_id", "amount", "timestamp", "location"), last_wins)
+        table.write_batch(_batch(spark, [(1, 11)], 5), None, 0)
+        table.write_batch(_batch(spark, [(1, 12)], 9), None, 1)
+        table.compact(spark)
+        # Both arrived before what the snapshot holds or after it, but come in a later batch.
+        table.write_batch(_batch(spark, [(1, 10), (2, 20)], 0), None, 2)
+        table.write_batch(_batch(spark, [(1, 11)], 5), None, 3)
+        assert _content(table, spark) == expected
+        table.compact(spark)
+        assert _content(table, spark) == expected
+
+
+def test_unreadable_tables_raise(spark, scratch_dir):
+    table = KeyedTable(f"{scratch_dir}/t", ("transaction_id",), ("amount",), True, base=f"{scratch_dir}/missing")
+    table.write_batch(_batch(spark, [(1, 10)], 0), None, 0)
+    with pytest.raises(AnalysisException):
+        table.current(spark)
+
+
+def _payloads(spark, folder, rows, start):
+    # Made-up transaction payloads, each a second after the previous one.
+    data = [(0, start + i, T0 + dt.timedelta(seconds=start + i), None if text is None else bytearray(text.encode())) for i, text in enumerate(rows)]
+    spark.createDataFrame(data, "partition int, offset bigint, broker_time timestamp, value binary").coalesce(1).write.mode("append").parquet(folder)
+
+
+def _payment(tid, amount):
+    return f'{{"transaction_id": {tid}, "user_id": 1, "amount": {amount}, "timestamp": "2025-04-20 10:00:00", "location": "NY"}}'
+
+
+def test_stream_store_over_batches_with_old_messages_and_a_restart(spark, scratch_dir):
+    topic = f"{scratch_dir}/topic"
+    stores = {
+        "last": (KeyedTable(f"{scratch_dir}/last", LEDGER_KEYS, LEDGER_VALUES, True), store.storable_updates),
+        "first": (KeyedTable(f"{scratch_dir}/first", LEDGER_KEYS, LEDGER_VALUES, False), store.valid_candidates),
+    }
+
+    def keep():
+        for name, (table, split) in stores.items():
+            keep_table(spark, topic, table, records.decode_transactions, split, f"{scratch_dir}/checkpoint_{name}", 1)
+
+    broken = [None, "[1]", "{", '{"transaction_id": null}', _payment(9, '"95000"'), _payment(8, 1e12)]
+    _payloads(spark, topic, [_payment(1, 10), _payment(2, 95000)], 20)
+    _payloads(spark, topic, [_payment(1, 11), *broken], 30)
+    keep()
+    _payloads(spark, topic, [_payment(1, 9), _payment(3, 30)], 0)
+    _payloads(spark, topic, [_payment(1, 10), _payment(2, 95000)], 20)
+    keep()
+    assert _content(stores["last"][0], spark) == [(1, 11), (2, 95000), (3, 30)]
+    assert _content(stores["first"][0], spark) == [(1, 9), (3, 30)]
+    for table, _ in stores.values():
+        assert sorted(row.offset for row in table.quarantine(spark).collect()) == list(range(31, 37))
+        batches = spark.read.parquet(table.changes_path).select("batch_id").distinct().count()
+        assert batches == 4
+
 
+def test_batch_tables_are_replaced(spark, scratch_dir):
     schema = "transaction_id bigint, user_id bigint, amount decimal(10,2), timestamp timestamp, location string"
-    target = spark.createDataFrame([(1, 1, None, None, "a"), (2, 2, None, None, "b")], schema)
-    updates = _batch(spark, [(2, 20), (3, 30), (2, 21), (3, 31)], 0).withColumn("amount", F.col("amount").cast("decimal(10,2)"))
-    merged = sorted((r.transaction_id, r.location, r.amount) for r in merge_last_wins(target, updates).collect())
-    assert [(t, a) for t, _, a in merged] == [(1, None), (2, 21), (3, 31)]
-    inserted = sorted((r.transaction_id, r.amount) for r in insert_first_wins(target, updates).collect())
-    assert inserted == [(1, None), (2, None), (3, 30)]
+    for amounts in ([95000, 96000, 5], [7]):
+        ledger = spark.createDataFrame([(i, 1, Decimal(a), T0, "NY") for i, a in enumerate(amounts)], schema)
+        run_batch_detector(ledger, f"{scratch_dir}/tables")
+    current = {name: spark.read.parquet(batch_table_path(spark, f"{scratch_dir}/tables", name)) for name in BATCH_TABLES}
+    assert {name: table.count() for name, table in current.items()} == {
+        "batch_fraud_highfreq": 0,
+        "batch_fraud_amount": 0,
+        "batch_valid_transactions": 1,
+    }
 
 
 def test_compaction_keeps_the_view(spark, scratch_dir):
