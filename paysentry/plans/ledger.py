@@ -147,8 +147,11 @@ def store_velocity_alerts(spark: SparkSession, data_dir: str, folder: str | None
     return table.current(spark).select("user_id", "txn_count", "timestamp", "reason")
 
 
-def republish_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish ledger rows as JSON messages keyed by transaction id, and return what was published."""
+def republish_ledger(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+    """Publish ledger rows as JSON messages keyed by transaction id, and return what ``topic`` holds then.
+
+    ``topic`` is a folder that topic readers can subscribe to, a new one unless given.
+    """
     ledger = inputs.ledger(spark, data_dir)
     values = ledger.select(
         F.col("transaction_id").cast("string").cast("binary").alias("key"),
@@ -162,8 +165,17 @@ def republish_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
             ]
         ).alias("value"),
     )
-    path = f"{run_folder(spark, 'republish')}/topic"
-    values.write.mode("overwrite").parquet(path)
+    # Each task writes one topic partition; rows take their offsets in order.
+    position = F.monotonically_increasing_id()
+    messages = values.select(
+        F.spark_partition_id().alias("partition"),
+        position.bitwiseAND((1 << 33) - 1).alias("offset"),
+        F.current_timestamp().alias("broker_time"),
+        "key",
+        "value",
+    )
+    path = topic or f"{run_folder(spark, 'republish')}/topic"
+    messages.withColumn("value", F.col("value").cast("binary")).write.mode("append").parquet(path)
     published = spark.read.parquet(path)
     return published.select(
         F.col("key").cast("string").cast("bigint").alias("transaction_id"), F.col("value").cast("string").alias("value")

@@ -93,16 +93,3 @@ def read_kafka_stream(
         .load()
         .select("partition", "offset", F.col("timestamp").alias("broker_time"), "value")
     )
-
-
-def write_kafka_stream(values: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str):
-    """Append a stream of ``value`` rows to a Kafka topic; needs the Spark Kafka connector."""
-    return (
-        values.select("value")
-        .writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .start()
-    )

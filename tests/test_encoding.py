@@ -10,8 +10,11 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from paysentry.functions.json_codec import decode_payload
+from paysentry.operators.records import decode_transactions
+from paysentry.operators.store import storable_updates
 from paysentry.plans import ledger, records, streaming
 from paysentry.schemas import TRANSACTION_FIELDS
+from paysentry.sinks.keyed_store import KeyedTable
 
 
 def _same(a, b):
@@ -76,6 +79,16 @@ def test_republished_ledger_decodes_to_the_rows(spark, data_root):
         assert text == (r.timestamp.strftime("%Y-%m-%d %H:%M:%S") if r.timestamp else None)
 
 
+def test_republished_ledger_is_a_topic(spark, data_root, scratch_dir):
+    topic = f"{scratch_dir}/topic"
+    count = ledger.republish_ledger(spark, os.path.join(data_root, "odd"), topic).count()
+    table = KeyedTable(f"{scratch_dir}/table", ledger.LEDGER_KEYS, ledger.LEDGER_VALUES, last_wins=True)
+    ledger.keep_table(spark, topic, table, decode_transactions, storable_updates, f"{scratch_dir}/checkpoint")
+    changes = spark.read.parquet(table.changes_path)
+    assert changes.select("partition", "offset").distinct().count() == count
+    assert changes.where("broker_time is null or offset is null").count() == 0
+
+
 def test_nan_amount_survives_encoding(spark):
     import datetime as dt
 
