@@ -160,18 +160,21 @@ def _linked(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 def _candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that hold together all documents whose sets might be similar enough."""
     same, own = Window.partitionBy("key"), Window.partitionBy("doc_id")
+    # Only what later steps need is shuffled; a document's other facts join it at the end.
     shared = (
-        sets.select("doc_id", "size", "first", "needed", F.posexplode("keys").alias("rank", "key"))
+        sets.select("doc_id", "size", "first", F.posexplode("keys").alias("rank", "key"))
+        .select("doc_id", "size", "key", (F.col("rank") < F.col("first")).alias("early"))
         .select("*", F.count("*").over(same).alias("met"), F.row_number().over(same.orderBy("size", "doc_id")).alias("place"))
         .where("met > 1")
+        .withColumn("block", F.floor((F.col("place") - 1) / TREE_BLOCK).cast("int"))
+        .withColumn("blocks", F.floor((F.col("met") - 1) / TREE_BLOCK).cast("int"))
+        .select("doc_id", "size", "key", "early", "block", "blocks")
         .withColumn("found", F.count("*").over(own))
-        .where("found >= needed and rank < first")
-        .withColumn("block", F.floor((F.col("place") - 1) / TREE_BLOCK))
-        .withColumn("blocks", F.floor((F.col("met") - 1) / TREE_BLOCK))
-        .select("doc_id", "size", "key", "block", "blocks")
+        .where("early")
+        .drop("early")
     )
     group = ["key", "low", "high"]
-    points = shared.join(sets.select("doc_id", "point"), "doc_id")
+    points = shared.join(sets.select("doc_id", "needed", "point"), "doc_id").where("found >= needed").drop("found", "needed")
     rows = _in_blocks(points, "key", "block", "blocks").repartition(*group).sortWithinPartitions(*group, "size", "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
