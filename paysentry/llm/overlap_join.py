@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysentry.llm.components import components, forest
-from paysentry.llm.tables import map_batches, read_table, saved, texts_of, utf8, whole_groups
+from paysentry.llm.tables import map_batches, read_table, roughly_among, saved, texts_of, utf8, whole_groups
 from paysentry.llm.words import mix, shingle_set
 
 #: Bits of a shingle's hash that name its counter in the table of frequencies.
@@ -218,7 +218,7 @@ def _verified_links(texts: DataFrame, clusters: DataFrame, width: int, percent:
         return batch.drop_columns("text").append_column("shingles", pa.array(found, pa.binary()))
 
     schema = "doc_id long, cluster long, block long, blocks long, shingles binary"
-    sets = map_batches(texts.join(blocks, "doc_id").select("doc_id", "cluster", "block", "blocks", "text"), shingles, schema)
+    sets = map_batches(roughly_among(texts, clusters, "doc_id").join(blocks, "doc_id").select("doc_id", "cluster", "block", "blocks", "text"), shingles, schema)
     group = ["cluster", "low", "high"]
     rows = _in_blocks(sets, "cluster", "block", "blocks").repartition(*group).sortWithinPartitions(*group, "doc_id")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 from paysentry.session import checkpoint_root
 
+#: Bits of a hash value that the filter of ``roughly_among`` tells apart.
+FILTER_BITS = 24
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -51,6 +55,25 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def roughly_among(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """The rows whose ``name`` is in ``keys``, and a few others; saves a later join from shuffling the rest.
+
+    The filter has one bit for each of ``2**FILTER_BITS`` hash values, so its size is
+    fixed. With very many keys it lets more rows pass, which that join then drops.
+    """
+    slot = F.shiftrightunsigned(F.xxhash64(name), 64 - FILTER_BITS).cast("int").alias("slot")
+    wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
+    wanted[keys.select(slot).distinct().toArrow()["slot"].to_numpy()] = True
+    bits = rows.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+
+    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+        slots = batch["slot"].to_numpy()
+        found = bits.value[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1
+        return batch.drop_columns("slot").filter(pa.array(found.astype(bool)))
+
+    return map_batches(rows.select("*", slot), keep, rows.schema.simpleString()[7:-1].replace(":", " "))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: list[str], rows: int = 20_000) -> Iterator[pa.Table]:
     """Join sorted batches into tables of about ``rows`` rows that never end within a group of equal keys."""
     held: list[pa.RecordBatch] = []
