@@ -25,7 +25,7 @@ from paysentry.llm.tables import read_table, texts_of
 
 MARKER = "▁"
 #: Chunks that a worker's table holds before it is begun anew.
-TABLE_SIZE = 500_000
+TABLE_SIZE = 100_000
 _CHUNK = re.compile(" +[^ ]*")
 
 
