@@ -33,6 +33,7 @@ JOBS = {
     "f1_comparison": evaluation.f1_comparison,
     "evaluation_report": evaluation.evaluation_report,
     "evaluation_report_window": evaluation.evaluation_report_window,
+    "score_stored_results": evaluation.score_stored_results,
     "alert_keys": evaluation.detector_alert_keys,
     "decode_transactions": records.decoded_transaction_fields,
     "conform_transactions": records.conformed_transactions,

@@ -44,11 +44,10 @@ def valid_candidates(decoded: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[
     return valid.select(*ARRIVAL_ORDER, *LEDGER_COLUMNS), bad
 
 
-def amount_alert_store_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decoded amount alert messages split into storable rows (defaults applied) and rejects with reasons.
+def mark_amount_alerts(decoded: DataFrame) -> DataFrame:
+    """Add ``reject_reason`` to decoded amount alert messages (null for storable ones).
 
-    Non-objects and null ids are rejected before any default. Then a null
-    amount becomes 0.0 and a null reason the amount reason; NaN or
+    Non-objects and null ids are rejected before any default. Then NaN or
     out-of-range amounts, unparsable times and long locations are rejected.
     """
     amount = F.coalesce(F.col("amount"), F.lit(0.0))
@@ -60,13 +59,21 @@ def amount_alert_store_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(text.isNotNull() & parse_event_time(text).isNull(), F.lit("bad_timestamp"))
         .when(F.char_length(F.col("location")) > F.lit(MAX_LOCATION_CHARS), F.lit("long_location"))
     )
-    marked = decoded.withColumn("reject_reason", reason)
+    return decoded.withColumn("reject_reason", reason)
+
+
+def amount_alert_store_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decoded amount alert messages split into storable rows and rejects with reasons.
+
+    In storable rows a null amount becomes 0.0 and a null reason the amount reason.
+    """
+    marked = mark_amount_alerts(decoded)
     good = marked.where(F.col("reject_reason").isNull()).select(
         *ARRIVAL_ORDER,
         "transaction_id",
         "user_id",
-        to_cents(amount).alias("amount"),
-        F.date_trunc("second", parse_event_time(text)).alias("timestamp"),
+        to_cents(F.coalesce(F.col("amount"), F.lit(0.0))).alias("amount"),
+        F.date_trunc("second", parse_event_time(F.col("timestamp"))).alias("timestamp"),
         "location",
         F.coalesce(F.col("reason"), F.lit(AMOUNT_REASON)).alias("reason"),
     )
@@ -87,22 +94,27 @@ def store_amount_alerts(messages: DataFrame) -> DataFrame:
     )
 
 
-def velocity_alert_store_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decoded velocity alert messages split into storable rows (defaults applied) and rejects.
-
-    Non-objects and unparsable window-end texts are rejected. A null count
-    becomes 0 and a null reason the store's default; user and time may stay null.
-    """
+def mark_velocity_alerts(decoded: DataFrame) -> DataFrame:
+    """Add ``reject_reason`` to decoded velocity alert messages: non-objects and unparsable window ends."""
     text = F.col("timestamp")
     reason = F.when(~F.col("is_object"), F.lit("not_object")).when(
         text.isNotNull() & parse_event_time(text).isNull(), F.lit("bad_timestamp")
     )
-    marked = decoded.withColumn("reject_reason", reason)
+    return decoded.withColumn("reject_reason", reason)
+
+
+def velocity_alert_store_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decoded velocity alert messages split into storable rows and rejects.
+
+    In storable rows a null count becomes 0 and a null reason the store's default;
+    user and time may stay null.
+    """
+    marked = mark_velocity_alerts(decoded)
     good = marked.where(F.col("reject_reason").isNull()).select(
         *ARRIVAL_ORDER,
         "user_id",
         F.coalesce(F.col("txn_count"), F.lit(0).cast("bigint")).alias("txn_count"),
-        parse_event_time(text).alias("timestamp"),
+        parse_event_time(F.col("timestamp")).alias("timestamp"),
         F.coalesce(F.col("reason"), F.lit(VELOCITY_STORE_DEFAULT_REASON)).alias("reason"),
     )
     bad = marked.where(F.col("reject_reason").isNotNull()).select(

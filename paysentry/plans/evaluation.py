@@ -16,6 +16,7 @@ from paysentry.config import DEFAULT_RULES, Rules
 from paysentry.operators import evaluation, metrics, rules as rule_ops, store
 from paysentry.operators.joins import flag_join
 from paysentry.plans import inputs
+from paysentry.plans.detection import batch_table_path
 from paysentry.plans.sql_checks import LABEL_COLUMNS_SQL, labels_cte, metrics_cte
 
 
@@ -139,8 +140,11 @@ RESULT_TABLES = ("all_transactions", "frauds", "frauds_hf", "batch_fraud_amount"
 
 
 def load_results(spark: SparkSession, results_dir: str) -> dict[str, DataFrame]:
-    """The five stored tables the evaluator scores, read lazily from a results folder (one parquet folder each)."""
-    return {name: spark.read.parquet(f"{results_dir.rstrip('/')}/{name}") for name in RESULT_TABLES}
+    """The five stored tables the evaluator scores, from a results folder with one folder each.
+
+    Of tables that the batch detector wrote several times, the newest version counts.
+    """
+    return {name: spark.read.parquet(batch_table_path(spark, results_dir.rstrip("/"), name)) for name in RESULT_TABLES}
 
 
 def score_stored_results(

@@ -8,7 +8,8 @@ batch rewrites only its own files, and a restart resumes from the checkpoint.
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from paysentry.config import DEFAULT_RULES, Rules
 from paysentry.functions.json_codec import encode_json
 from paysentry.functions.timefmt import format_timestamp
 from paysentry.operators import records, store
+from paysentry.operators.keyed import ARRIVAL_ORDER, last_per_key
 from paysentry.plans import inputs
 from paysentry.plans.sql_checks import CONFORMED_CTE, LEDGER_CTE, STORED_AMOUNT_ALERTS_CTE, STORED_VELOCITY_ALERTS_CTE
 from paysentry.schemas import LEDGER_COLUMNS
@@ -96,22 +98,28 @@ def ledger_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_merge_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of what merging the topic into the ledger does: inserts, updates, unchanged ids, rejects."""
     decoded = records.decode_transactions(inputs.transaction_messages(spark, data_dir, fold_copies=False))
-    updates, rejects = store.storable_updates(decoded)
-    finals = store.rebuild_last_wins(updates)
-    rejects = rejects.select("partition", "offset").distinct()
-    current = inputs.ledger(spark, data_dir)
-    renamed = current.select("transaction_id", *[F.col(c).alias(f"_old_{c}") for c in LEDGER_VALUES], F.lit(True).alias("_stored"))
-    joined = finals.join(renamed, "transaction_id", "left")
-    same = F.lit(True)
-    for c in LEDGER_VALUES:
-        same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-    stored = F.col("_stored").isNotNull()
-    rejected = rejects.agg(F.count(F.lit(1))).scalar()
+    marked = records.conformed_values(records.with_reject_reason(decoded))
+    # One grouping does both: the last update of every id, and every rejected message once.
+    rejected = F.col("reject_reason").isNotNull()
+    arrivals = marked.select(
+        *ARRIVAL_ORDER,
+        *LEDGER_VALUES,
+        rejected.alias("rejected"),
+        F.when(rejected, F.col("partition")).alias("rejected_from"),
+        F.when(rejected, F.col("offset")).otherwise(F.col("transaction_id")).alias("id"),
+    )
+    finals = last_per_key(arrivals, ["rejected", "rejected_from", "id"], LEDGER_VALUES)
+    stored_values = [F.col(c).alias(f"stored_{c}") for c in LEDGER_VALUES]
+    current = inputs.ledger(spark, data_dir).select(F.col("transaction_id"), *stored_values)
+    joined = finals.join(current, ~F.col("rejected") & (F.col("id") == F.col("transaction_id")), "left")
+    stored = F.col("transaction_id").isNotNull()
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in LEDGER_VALUES))
     return joined.agg(
-        F.count_if(~stored).alias("inserted"),
+        F.count_if(~F.col("rejected") & ~stored).alias("inserted"),
         F.count_if(stored & ~same).alias("updated"),
         F.count_if(stored & same).alias("unchanged"),
-    ).select("inserted", "updated", "unchanged", rejected.alias("rejected"))
+        F.count_if("rejected").alias("rejected"),
+    )
 
 
 def store_valid_transactions(

@@ -6,11 +6,13 @@ one row per message, and decodes each payload once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.config import DEFAULT_RULES, Rules
-from paysentry.functions.timefmt import format_timestamp, time_bucket
+from paysentry.functions.timefmt import format_timestamp, parse_event_time, time_bucket
 from paysentry.operators import audit, records, rules as rule_ops, store
 from paysentry.plans import inputs
 from paysentry.plans.sql_checks import (
@@ -27,7 +29,7 @@ from paysentry.plans.sql_checks import (
     parse_time_sql,
 )
 from paysentry.session import prepare_session, run_folder
-from paysentry.sources.topics import distinct_messages, read_topic_table
+from paysentry.sources.topics import MESSAGE_COLUMNS, read_topic_table
 from paysentry.streaming.detector import encode_amount_alerts, encode_transactions
 
 
@@ -88,31 +90,33 @@ def alert_feed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     ``duplicate_store_rows`` are storable alerts the keyed store folds into an
     earlier one (same transaction id, or same user and window end).
     """
-    def figures(name, path_name, decode, store_rows, key):
-        raw = read_topic_table(spark, inputs.table_path(data_dir, path_name))
-        messages = distinct_messages(raw)
-        storable, _ = store_rows(decode(messages))
-        counts = [
-            raw.agg(F.count(F.lit(1)).alias("n")).scalar(),
-            messages.agg(F.count(F.lit(1)).alias("n")).scalar(),
-            messages.where(F.col("value").isNotNull()).select("value").distinct().agg(F.count(F.lit(1))).scalar(),
-            messages.agg(F.count_if(F.col("value").isNotNull())).scalar(),
-            storable.agg(F.count(F.lit(1))).scalar(),
-            storable.select(*key).distinct().agg(F.count(F.lit(1))).scalar(),
-        ]
-        return spark.range(1).select(
-            F.lit(name).alias("feed"),
-            counts[0].alias("rows"),
-            counts[1].alias("messages"),
-            (counts[0] - counts[1]).alias("export_copies"),
-            (counts[3] - counts[2]).alias("replays"),
-            (counts[4] - counts[5]).alias("duplicate_store_rows"),
+    prepare_session(spark)
+
+    def figures(feed: str, table: str, marked: Callable[[DataFrame], DataFrame], key: Column) -> DataFrame:
+        raw = read_topic_table(spark, inputs.table_path(data_dir, table))
+        messages = marked(raw.groupBy(*MESSAGE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
+        storable = F.col("reject_reason").isNull()
+        rows = F.coalesce(F.sum("copies"), F.lit(0))
+        return messages.agg(
+            F.lit(feed).alias("feed"),
+            rows.alias("rows"),
+            F.count(F.lit(1)).alias("messages"),
+            (rows - F.count(F.lit(1))).alias("export_copies"),
+            (F.count("value") - F.count_distinct("value")).alias("replays"),
+            (F.count_if(storable) - F.count_distinct(F.when(storable, key))).alias("duplicate_store_rows"),
         )
 
-    prepare_session(spark)
-    amount = figures("amount_alerts", inputs.AMOUNT_ALERT_FEED, records.decode_amount_alerts, store.amount_alert_store_rows, ["transaction_id"])
+    amount = figures(
+        "amount_alerts",
+        inputs.AMOUNT_ALERT_FEED,
+        lambda messages: store.mark_amount_alerts(records.decode_amount_alerts(messages)),
+        F.col("transaction_id"),
+    )
     velocity = figures(
-        "velocity_alerts", inputs.VELOCITY_ALERT_FEED, records.decode_velocity_alerts, store.velocity_alert_store_rows, ["user_id", "timestamp"]
+        "velocity_alerts",
+        inputs.VELOCITY_ALERT_FEED,
+        lambda messages: store.mark_velocity_alerts(records.decode_velocity_alerts(messages)),
+        F.struct("user_id", parse_event_time(F.col("timestamp"))),
     )
     return amount.unionByName(velocity)
 

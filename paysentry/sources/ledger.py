@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,8 @@ def scan_ledger_ranges(
 
     Each range is its own scan with a pushed-down id filter, so row groups
     outside it are skipped by their statistics. The first range is open below
-    and the last open above, and null ids get a range of their own, so no row
-    is lost or repeated whatever bounds are given. Without bounds, the id
+    and takes null ids too, and the last is open above, so no row is lost or
+    repeated whatever bounds are given. Without bounds, the id
     minimum and maximum are read first (one pruned column).
     """
     table = read_ledger(spark, path)
@@ -47,17 +48,11 @@ def scan_ledger_ranges(
         upper = row["hi"] if upper is None else upper
     points = id_range_bounds(int(lower), int(upper), num_ranges)
     tid = F.col("transaction_id")
-    conditions = []
-    edges = [None, *points, None]
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (tid >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (tid < F.lit(hi))
-        conditions.append(tid.isNotNull() & cond)
-    conditions.append(tid.isNull())
-    scans = [read_ledger(spark, path).where(cond) for cond in conditions]
+    if not points:
+        return table
+    inner = [(tid >= lo) & (tid < hi) for lo, hi in pairwise(points)]
+    conditions = [tid.isNull() | (tid < points[0]), *inner, tid >= points[-1]]
+    scans = [table.where(condition) for condition in conditions]
     return reduce(DataFrame.unionByName, scans)
 
 

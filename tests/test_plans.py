@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from paysentry.plans import detection, evaluation, records
+from paysentry.plans import detection, evaluation, ledger, records
 
 
 def _plan(df) -> str:
@@ -64,3 +64,8 @@ def test_range_scans_push_id_bounds(spark, data_root):
     assert "GreaterThanOrEqual(transaction_id,25)" in plan
     assert "LessThan(transaction_id,25)" in plan
     assert "IsNull(transaction_id)" in plan
+
+
+@pytest.mark.parametrize("job", [ledger.ledger_merge_stats, records.alert_feed_duplicates])
+def test_each_of_two_tables_is_read_once(spark, folder, job):
+    assert _plan(job(spark, folder)).count("ReadSchema") == 2
