@@ -35,7 +35,7 @@ LEAF = 16
 #: Points of one rare shingle, and shingles of one cluster, that a block holds.
 TREE_BLOCK = 4096
 SET_BLOCK = 400_000
-#: Added to a set's size when blocks are filled, which bounds the sets in a block.
+#: Added to a set's size when blocks are counted, which limits the sets in a block.
 SET_COST = 400
 
 
@@ -209,9 +209,9 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.n
 
 def _verified_links(texts: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between documents of each cluster whose whole sets are similar enough."""
-    inside = Window.partitionBy("cluster")
-    filled = F.sum(F.col("size") + SET_COST).over(inside.orderBy("size", "doc_id"))
-    blocks = clusters.withColumn("block", F.floor(filled / SET_BLOCK)).withColumn("blocks", F.max("block").over(inside))
+    # Documents are dealt to a cluster's blocks by hash, so no task has to see a large cluster whole.
+    last = clusters.groupBy("cluster").agg(F.floor(F.sum(F.col("size") + SET_COST) / SET_BLOCK).alias("blocks"))
+    blocks = clusters.join(last, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks") + 1))
 
     def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [shingle_set(text, width).tobytes() for text in utf8(batch["text"])]
