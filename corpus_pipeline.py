@@ -10,30 +10,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.llm import exact_copies, mixing, overlap_join, pieces, toxicity
-from paysentry.llm.tables import read_table
+from paysentry.llm.tables import ROW, numbered, read_table
 from paysentry.session import run_folder
 
 
-def _keep(documents: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose doc_id is among those kept; rows with the same doc_id share their fate."""
-    ids = kept.select(F.col("doc_id").alias("kept_id"))
-    return documents.join(ids, F.col("doc_id").cast("long") == F.col("kept_id"), "left_semi")
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The texts with their row numbers as doc_ids, so that an operator tells all rows apart."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _one_of_each(rows: DataFrame, groups: DataFrame, last: bool) -> DataFrame:
+    """One row of each group (``ROW``, ``group``): that with the last or the first doc_id, and one without only if none has any."""
+    doc_id = F.col("doc_id").cast("long")
+    order = F.struct(doc_id.isNotNull() if last else doc_id.isNull(), doc_id, ROW)
+    members = groups.join(rows.select(ROW, order.alias("order")), ROW)
+    picked = members.groupBy("group").agg((F.max if last else F.min)("order").alias("order")).select(f"order.{ROW}")
+    return rows.join(picked, ROW, "left_semi").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents that aren't called toxic, as learned from the labelled ones among them."""
-    model = toxicity.learn_severity(documents, read_table(spark, data_dir, "labels"))
-    return _keep(documents, toxicity.score_severity(documents, model).where("not toxic"))
+    return toxicity.without_toxic(documents, toxicity.learn_severity(documents, read_table(spark, data_dir, "labels")))
 
 
 def drop_exact_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _keep(documents, exact_copies.group_copies(documents).where("kept"))
+    rows = numbered(documents)
+    copies = exact_copies.group_copies(_by_row(rows))
+    return _one_of_each(rows, copies.select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group")), last=True)
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group linked by four fifths of their five-word shingles."""
-    return _keep(documents, overlap_join.similar_documents(documents).where("doc_id = component_id"))
+    rows = numbered(documents)
+    similar = overlap_join.similar_documents(_by_row(rows))
+    return _one_of_each(rows, similar.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group")), last=False)
 
 
 def mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paysentry.llm.tables import read_table, saved
+from paysentry.llm.tables import ROW, numbered, read_table, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Top bits of a document's shuffle hash that name its stretch of the queue.
@@ -47,7 +47,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, pas
 
 def _queued(sizes: DataFrame) -> DataFrame:
     """Add ``queued``, the words of the source up to the document's end in shuffled order."""
-    stretched = sizes.withColumn("shuffle", F.xxhash64(F.lit("mix"), "doc_id")).withColumn(
+    stretched = sizes.withColumn("shuffle", F.xxhash64(F.lit("mix"), F.coalesce("doc_id", ROW))).withColumn(
         "stretch", F.shiftrightunsigned("shuffle", 64 - STRETCH_BITS)
     )
     earlier = Window.partitionBy("source_key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
@@ -56,7 +56,7 @@ def _queued(sizes: DataFrame) -> DataFrame:
         .agg(F.sum("size").alias("words"))
         .select("source_key", "stretch", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
     )
-    inside = Window.partitionBy("source_key", "stretch").orderBy("shuffle", "doc_id")
+    inside = Window.partitionBy("source_key", "stretch").orderBy("shuffle", "doc_id", ROW)
     within = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0))
     return stretched.withColumn("within", within).join(starts, ["source_key", "stretch"]).withColumn("queued", F.col("start") + F.col("within"))
 
@@ -74,20 +74,22 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     document's first copy ends; the mix is what ends by time 1. The document at
     which a source's target is reached is taken in part. Null is a source of its
     own. Documents without words, and all documents of a source without words,
-    take nothing and finish last.
+    take nothing and finish last. Row numbers, if ``documents`` has them, are returned too.
     """
+    has_rows = ROW in documents.columns
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
     sizes = saved(
         documents.select(
             F.col("doc_id").cast("long").alias("doc_id"),
             F.col("source").cast("string").alias("source"),
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+            (F.col(ROW) if has_rows else F.lit(None).cast("long")).alias(ROW),
         ).withColumn("source_key", key)
     )
     queue = _queued(sizes).join(source_targets(sizes, weights, share, passes), "source_key")
     taken = sum((_taken(F.col("queued") + turn * F.col("source_size")) for turn in range(passes)), F.lit(0))
     finish = F.when((F.col("target") > 0) & (F.col("size") > 0), F.col("queued") / F.col("target"))
-    return queue.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), finish.alias("finish")).orderBy(
+    return queue.select(*[ROW][:has_rows], "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), finish.alias("finish")).orderBy(
         F.col("finish").asc_nulls_last(), "doc_id"
     )
 
@@ -96,11 +98,12 @@ def mixed_rows(documents: DataFrame, **settings) -> DataFrame:
     """The documents of the mix, each as often as the mix takes it.
 
     A document taken in part stays if at least half of it is taken. Takes the
-    settings of ``mix_sources``. Rows that repeat a doc_id count as one document.
+    settings of ``mix_sources``. Every row is a document, whatever its doc_id.
     """
-    taken = mix_sources(documents, **settings).groupBy("doc_id").agg(F.max(F.round(F.try_divide("taken", "size"))).alias("times"))
-    turns = taken.where("times > 0").select(F.col("doc_id").alias("mixed_id"), F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
-    return documents.join(turns, F.col("doc_id").cast("long") == F.col("mixed_id")).select(*(documents[name] for name in documents.columns))
+    rows = numbered(documents)
+    taken = mix_sources(rows, **settings).select(ROW, F.round(F.try_divide("taken", "size")).alias("times"))
+    turns = taken.where("times > 0").select(ROW, F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
+    return rows.join(turns, ROW).select(*documents.columns)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from paysentry.session import checkpoint_root
+from paysentry.session import checkpoint_root, run_folder
 
 #: Bits of a hash value that the filter of ``roughly_among`` tells apart.
 FILTER_BITS = 24
+#: Column that numbers rows.
+ROW = "_row_number"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,7 +43,7 @@ def utf8(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()).to_pylist()
 
 
-def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
     """Apply a function to every Arrow batch, skipping empty ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,6 +58,16 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def numbered(documents: DataFrame) -> DataFrame:
+    """The rows with a number of their own in ``ROW``, whatever their doc_ids.
+
+    They are written to the shared checkpoint folder, so that every reading sees the same numbers.
+    """
+    path = run_folder(documents.sparkSession, "rows")
+    documents.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return documents.sparkSession.read.parquet(path)
+
+
 def roughly_among(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """The rows whose ``name`` is in ``keys``, and a few others; saves a later join from shuffling the rest.
 

@@ -147,6 +147,17 @@ def score_severity(documents: DataFrame, model: SeverityModel, cut: float = CUT)
     return map_batches(texts_of(documents), score, "doc_id long, severity double, toxic_chance double, toxic boolean")
 
 
+def without_toxic(documents: DataFrame, model: SeverityModel, cut: float = CUT) -> DataFrame:
+    """The documents that aren't toxic, with all their columns; each row is judged by its own text."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+        chances = shared.value.chances([text or b"" for text in utf8(batch["text"])])
+        return batch.filter(pa.array(chances[:, 0] < cut))
+
+    return map_batches(documents, keep, documents.schema)
+
+
 def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity of every document, learned from the labelled ones."""
     documents = read_table(spark, data_dir, "documents")

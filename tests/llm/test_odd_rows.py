@@ -63,3 +63,23 @@ def test_pipeline_drops_toxic_and_copied_documents(make_documents, prose, spark,
     assert ids == {*range(1, 60), 90}
     texts = {row["text"] for row in corpus_pipeline.run(spark, scratch_dir).collect()}
     assert texts == {row["text"] for row in left.collect()}
+
+
+def test_pipeline_decides_by_row(prose, spark, scratch_dir):
+    # The insult is made up for this test.
+    clean = [prose(seed, 120) for seed in range(40)]
+    toxic = [f"{prose(seed, 60)} vilefool {prose(seed + 1, 60)}" for seed in range(100, 130)]
+    rows = [*enumerate(clean + toxic), (None, prose(200, 120)), (None, prose(201, 120)), (5, clean[5]), (6, toxic[0]), (7, prose(202, 120))]
+    documents = spark.createDataFrame([(i, text, "web") for i, text in rows], "doc_id long, text string, source string")
+    marked = [(i, int("vilefool" in text)) for i, text in enumerate(clean + toxic)]
+    spark.createDataFrame(marked, "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    wanted = sorted([*clean, *(prose(seed, 120) for seed in (200, 201, 202))])
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        documents = stage(spark, documents, scratch_dir)
+    assert sorted(row["text"] for row in documents.collect()) == wanted
+    assert {row["text"] for row in corpus_pipeline.mix(spark, documents, scratch_dir).collect()} <= set(wanted)
+    repeated = spark.createDataFrame([(1, clean[0], "web"), (1, clean[0], "web"), (None, clean[1], "web")], documents.schema)
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        assert sorted(row["text"] for row in stage(spark, repeated, scratch_dir).collect()) == sorted(clean[:2])
+    mixed = corpus_pipeline.mix(spark, repeated.where("doc_id is null"), scratch_dir)
+    assert {row["text"] for row in mixed.collect()} == {clean[1]}
