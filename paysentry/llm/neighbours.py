@@ -5,7 +5,8 @@ that lists stay balanced. A vector near a boundary is in several lists. A query
 finds the centres near it by walking a graph that joins each centre to its
 neighbours, and searches only lists whose distance is within a ratio of the
 nearest one's. That ratio is measured on the sample: the smallest that keeps the
-wanted part of true neighbours.
+wanted part of true neighbours. Where these lists hold too few vectors, the next
+nearest ones are searched too, until there are enough or none is left.
 
 The largest inner product becomes the smallest distance when every vector gets one
 more coordinate that brings all of them to the same length, and queries get 0.
@@ -36,12 +37,17 @@ VECTOR_BLOCK, QUERY_BLOCK = 8192, 1024
 
 @dataclass(frozen=True)
 class ListIndex:
-    """Centres, their graph, the common length of vectors and the ratio of distances to search."""
+    """Centres, their graph, the common length of vectors and the ratio of distances to search.
+
+    ``sizes`` are the vectors in each list, and a query's lists hold at least ``enough`` of them together.
+    """
 
     centres: np.ndarray
     graph: np.ndarray
     length: float
     ratio: float = 1.0
+    sizes: np.ndarray | None = None
+    enough: int = 0
 
     def lifted(self, vectors: np.ndarray) -> np.ndarray:
         rest = np.sqrt(np.maximum(self.length**2 - (vectors**2).sum(axis=1), 0))
@@ -75,7 +81,16 @@ class ListIndex:
 
     def lists_for(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lists that each query searches, as pairs of row and list."""
-        return np.nonzero(np.isfinite(self.near(np.hstack([queries, np.zeros((len(queries), 1))]), self.ratio)))
+        points = np.hstack([queries, np.zeros((len(queries), 1))])
+        searched = np.isfinite(self.near(points, self.ratio))
+        short = np.flatnonzero(searched @ self.sizes < self.enough)
+        if len(short):
+            order = np.argsort(self.near(points[short], np.inf), axis=1, kind="stable")
+            nearer = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
+            further = np.zeros(order.shape, dtype=bool)
+            np.put_along_axis(further, order, nearer < self.enough, axis=1)
+            searched[short] |= further
+        return np.nonzero(searched)
 
 
 def _halved(points: np.ndarray, parts: int) -> list[np.ndarray]:
@@ -166,7 +181,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, lists: int = LI
     ids = good.select("vec_id").orderBy(F.xxhash64(F.lit("sample"), "vec_id"), "vec_id").limit(sample)
     some = good.join(F.broadcast(ids), "vec_id").orderBy("vec_id").select("vector").toArrow()
     index = fit_index(_matrix(some["vector"].combine_chunks()), float(np.sqrt(facts["square"])), lists, k)
-    held, sought = _routed(good, "lists_of", index, VECTOR_BLOCK), _routed(asked, "lists_for", index, QUERY_BLOCK)
+    held = _routed(good, "lists_of", index, VECTOR_BLOCK)
+    sizes = np.zeros(len(index.centres), dtype=np.int64)
+    for row in held.groupBy("list").count().collect():
+        sizes[row["list"]] = row["count"]
+    # A vector can be in several lists, and one may be the query itself.
+    sought = _routed(asked, "lists_for", replace(index, sizes=sizes, enough=COPIES * (k + 1)), QUERY_BLOCK)
     # Every block of a list's vectors meets every block of its queries.
     cells = held.select("list", "blocks").distinct().join(sought.select("list", F.col("blocks").alias("query_blocks")).distinct(), "list")
     cells = F.broadcast(cells)

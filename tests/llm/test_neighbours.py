@@ -38,3 +38,11 @@ def test_few_vectors(spark):
     rows = neighbours.nearest(table, table).orderBy("query_id", "rank").collect()
     assert [(row["query_id"], row["vec_id"]) for row in rows] == [(1, 2), (1, 3), (2, 1), (2, 3), (3, 1), (3, 2)]
     assert neighbours.nearest(table.limit(0), table).collect() == []
+
+
+@pytest.mark.parametrize("count", [10, 21, 90])
+def test_every_query_gets_all_it_can(spark, count):
+    vectors = np.random.default_rng(count).normal(size=(count, 8))
+    table = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(vectors)], "vec_id long, vector array<double>")
+    found = {row["query_id"]: row["count"] for row in neighbours.nearest(table, table).groupBy("query_id").count().collect()}
+    assert found == dict.fromkeys(range(count), min(20, count - 1))
