@@ -14,10 +14,10 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paysentry.llm.tables import map_batches, read_table, sampled, texts_of, utf8
+from paysentry.llm.tables import map_batches, read_table, texts_of, utf8
 from paysentry.llm.words import LETTERS
 
 #: Texts that a fit looks at, at most, and those of them that are landmarks.
@@ -87,15 +87,29 @@ def fit_languages(texts: list[bytes], names: list[str], landmarks: int = LANDMAR
     return LanguageModel(languages, chosen, (whitened @ weights).astype(np.float32), offsets - centre @ weights)
 
 
+def sampled_by_language(known: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows (``doc_id``, ``lang``) with distinct doc_ids, dealt to the languages in turn.
+
+    ``turn`` counts a language's rows, so rare languages are in the sample with all they have.
+    """
+    drawn = F.xxhash64(F.lit("sample"), "doc_id")
+    counts = known.groupBy("lang").agg(F.count("*").alias("rows"))
+    # No language can need many more rows than the whole sample; the rest is left out before rows are ranked.
+    part = (F.shiftrightunsigned(drawn, 11) / F.lit(float(1 << 53))) * F.col("rows") < 1.5 * size + 50
+    few = known.join(F.broadcast(counts), "lang").where(part).groupBy("doc_id").agg(F.max("lang").alias("lang"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(drawn, "doc_id"))
+    return few.withColumn("turn", turn).orderBy("turn", drawn, "doc_id").limit(size)
+
+
 def learn_languages(documents: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Fit a model to one passage each from a bounded sample of the documents with a text and a known language."""
+    """Fit a model to one passage each from a bounded sample of every known language's documents."""
     known = documents.where("doc_id is not null and text is not null and lang is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang")
     )
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - BLOCK // 2, F.lit(0)) + 1).cast("int") + 1
     passage = F.substring("text", start, F.lit(BLOCK // 2)).alias("text")
-    texts = texts_of(documents).join(F.broadcast(sampled(known, sample)), "doc_id").select("doc_id", passage, "lang")
-    rows = sorted(texts.toArrow().to_pylist(), key=lambda row: (hash(row["doc_id"] * 0x9E3779B1 % 0xFFFFFFFB), row["text"]))
+    texts = texts_of(documents).join(F.broadcast(sampled_by_language(known, sample)), "doc_id").select("doc_id", passage, "lang", "turn")
+    rows = sorted(texts.toArrow().to_pylist(), key=lambda row: (row["turn"], hash(row["doc_id"] * 0x9E3779B1 % 0xFFFFFFFB), row["text"]))
     return fit_languages([row["text"].encode() for row in rows], [row["lang"] for row in rows])
 
 

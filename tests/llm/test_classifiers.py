@@ -41,3 +41,14 @@ def test_languages_of_held_out_texts(make_documents, prose):
     assert np.mean([rows[i]["lang_pred"] == ("de" if i % 2 else "en") for i in range(200, 300)]) > 0.98
     assert [rows[i]["lang_pred"] for i in range(300, 304)] == ["und", "und", "und", "de"]
     assert all(0 <= row["score"] <= 1 for row in rows.values())
+
+
+def test_rare_language_is_learned(make_documents, prose):
+    finnish = "joki kivi pilvi kirje puutarha ikkuna paperi hopea aamu tori"
+    texts = [prose(i, 30, finnish if i % 500 == 7 else GERMAN if i % 2 else "river stone cloud letter garden window") for i in range(3000)]
+    documents = make_documents(texts, langs=["fi" if i % 500 == 7 else "de" if i % 2 else "en" for i in range(3000)])
+    model = languages.learn_languages(documents, sample=200)
+    assert model.languages == ["de", "en", "fi"]
+    asked = make_documents([prose(9000 + i, 30, finnish) for i in range(50)] + [prose(9100 + i, 30, GERMAN) for i in range(50)])
+    found = [row["lang_pred"] for row in languages.identify_languages(asked, model).orderBy("doc_id").collect()]
+    assert found == ["fi"] * 50 + ["de"] * 50
