@@ -7,7 +7,8 @@ group and at the text as a whole, and Viterbi's algorithm finds the best tags. A
 secret has a digit, eight characters or more and no white space, so groups
 without these are outside and the rest are decoded one by one.
 
-The field learns from what the patterns find in a sample. Each group is shown
+The field learns from what the patterns find in a sample, half of which comes from
+texts with a match, however rare these are. Each group is shown
 with and without its surroundings, so that shapes alone can give a secret away
 where no pattern applies.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.llm.spans import Span, digest, joined
-from paysentry.llm.tables import map_batches, read_table, sampled, texts_of
+from paysentry.llm.tables import map_batches, read_table, sampled, saved, texts_of
 
 KINDS = ("assign", "access", "hex", "tagged")
 TAGGED = KINDS.index("tagged")
@@ -173,19 +174,33 @@ _GROUP_END = re.compile(r"[A-Za-z0-9+/_.=-]+\Z")
 
 
 def learn_tagger(documents: DataFrame, sample: int = SAMPLE, chains: int = 4_000) -> SecretTagger:
-    """Fit a field to what the patterns find in a bounded sample of documents; ``chains`` bounds its groups."""
+    """Fit a field to what the patterns find in a bounded sample of documents; ``chains`` bounds its groups.
+
+    Up to half of the documents are drawn from all those in which a pattern matches,
+    and up to half of the groups from those that hold a secret.
+    """
 
     def mark(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [[{"features": features, "tags": tags} for features, tags in marked_chains(text)] for text in batch["text"].to_pylist()]
         kind = pa.list_(pa.struct({"features": pa.list_(pa.list_(pa.int32())), "tags": pa.list_(pa.int32())}))
         return pa.record_batch([batch["doc_id"], pa.array(found, kind)], ["doc_id", "chains"])
 
-    ids = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"))
-    texts = texts_of(documents).join(F.broadcast(sampled(ids, sample)), "doc_id")
+    def matched(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = pa.array([bool(pattern_spans(text)) for text in batch["text"].to_pylist()])
+        return pa.record_batch([batch["doc_id"]], ["doc_id"]).filter(found)
+
+    known = texts_of(documents).where("doc_id is not null")
+    with_secret = sampled(map_batches(known, matched, "doc_id long"), sample // 2)
+    ids = with_secret.union(sampled(known.select("doc_id"), sample - sample // 2)).distinct()
+    texts = known.join(F.broadcast(ids), "doc_id")
     schema = "doc_id long, chains array<struct<features: array<array<int>>, tags: array<int>>>"
-    each = map_batches(texts, mark, schema).select("doc_id", F.posexplode("chains").alias("place", "chain")).where("size(chain.tags) <= 64")
-    rows = each.orderBy(F.xxhash64("doc_id", "place"), "doc_id", "place").limit(chains).select("chain.*").toArrow()
-    return fit_tagger(list(zip(rows["features"].to_pylist(), rows["tags"].to_pylist(), strict=True)))
+    each = saved(map_batches(texts, mark, schema).select("doc_id", F.posexplode("chains").alias("place", "chain")).where("size(chain.tags) <= 64"))
+    drawn: list[tuple[list[list[int]], list[int]]] = []
+    for secret, most in ((True, chains // 2), (False, chains)):
+        some = each.where(F.exists("chain.tags", lambda tag: tag != OUTSIDE) == secret)
+        rows = some.orderBy(F.xxhash64("doc_id", "place"), "doc_id", "place").limit(most - len(drawn)).select("chain.*").toArrow()
+        drawn += zip(rows["features"].to_pylist(), rows["tags"].to_pylist(), strict=True)
+    return fit_tagger(drawn)
 
 
 def find_secrets(documents: DataFrame, tagger: SecretTagger) -> DataFrame:

@@ -64,6 +64,18 @@ def test_tagger_finds_secrets_without_a_pattern(make_documents, prose):
     assert row["spans"] == joined([(at, secrets.TAGGED, at + 40)], secrets.KINDS)
 
 
+def test_tagger_learns_from_rare_secrets(make_documents, prose):
+    pick = random.Random(5)
+    key = lambda letters: "".join(pick.choice(letters) for _ in range(40))
+    texts = [f"{prose(i, 20)} call 555-1234-{i:04} or see v1.20.{i}-rc4" for i in range(3000)]
+    for i in range(0, 3000, 300):
+        texts[i] += f" token = '{key('0123456789abcdef')}' {prose(i, 9)}"
+    tagger = secrets.learn_tagger(make_documents(texts), sample=40, chains=200)
+    hidden = key("0123456789ABCDEF")
+    text = f"{prose(900, 20)} {hidden} {prose(901, 20)} call 555-9876-1111"
+    assert [text[start:end] for start, _, end in tagger.spans(text)] == [hidden]
+
+
 def test_terms_that_disclose_an_entity(make_documents, prose):
     texts = [prose(i, 60) for i in range(200)]
     for i in range(5):
