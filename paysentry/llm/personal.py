@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from paysentry.llm.spans import Span, digest
 from paysentry.llm.tables import map_batches, read_table, saved, texts_of, utf8
-from paysentry.llm.words import LETTERS, word_hashes
+from paysentry.llm.words import LETTERS_DIGITS, word_hashes
 
 KINDS = ("email", "ip", "card", "phone", "term")
 TERM = KINDS.index("term")
@@ -30,11 +30,11 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TERM = re.compile(r"[A-Za-z\x80-\U0010ffff]+")
+_TERM = re.compile(r"[A-Za-z0-9\x80-\U0010ffff]+")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
-#: Characters on either side of an entity in which terms are looked for, and letters that a term has at least.
-AROUND, LEAST_LETTERS = 64, 4
+#: Characters on either side of an entity in which terms are looked for.
+AROUND = 64
 #: Part of an entity's information from which a term discloses it.
 DISCLOSURE = 0.9
 #: Bits of a term's hash that decide whether its texts are counted.
@@ -77,9 +77,9 @@ def _mentions(text: str, spans: list[Span]) -> Iterator[dict]:
         for match in _TERM.finditer(text, left, right):
             a, b = match.span()
             cut = a == left > 0 or b == right < len(text)
-            if cut or b - a < LEAST_LETTERS or any(a < e and s < b for s, _, e in spans):
+            if cut or any(a < e and s < b for s, _, e in spans):
                 continue
-            term = int(word_hashes(match[0].encode(), LETTERS)[0].astype(np.int64))
+            term = int(word_hashes(match[0].encode(), LETTERS_DIGITS)[0].astype(np.int64))
             yield {"entity": entity, "term": term, "passage": passage, "start": a, "end": b, "new": (entity, term) not in seen}
             seen.add((entity, term))
 
@@ -118,7 +118,7 @@ def _term_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = []
         for text in utf8(batch["text"]):
-            hashes = word_hashes(text, LETTERS)
+            hashes = word_hashes(text, LETTERS_DIGITS)
             found.append(np.unique(hashes[shared.value[hashes >> np.uint64(64 - FILTER_BITS)]]))
         values, counts = np.unique(np.concatenate(found), return_counts=True)
         return pa.record_batch([pa.array(values.view(np.int64)), pa.array(counts)], ["term", "texts"])

@@ -1,7 +1,7 @@
 """Hashes of words and of word shingles, computed on whole UTF-8 buffers.
 
 Words are runs of bytes other than space and ``\\t\\n\\v\\f\\r``, or runs of letters
-only; the letters A-Z count as a-z. A word's hash does not depend on where it stands, so long texts
+only, or of letters and digits; the letters A-Z count as a-z. A word's hash does not depend on where it stands, so long texts
 are worked through in blocks that end between words.
 """
 
@@ -44,6 +44,8 @@ def _alphabet(gaps: bytes) -> Alphabet:
 WORDS = _alphabet(b" \t\n\v\f\r")
 #: Runs of letters; every character outside ASCII counts as one.
 LETTERS = _alphabet(bytes(i for i in range(128) if not chr(i).isalpha()))
+#: Runs of letters and digits.
+LETTERS_DIGITS = _alphabet(bytes(i for i in range(128) if not chr(i).isalnum()))
 _POWERS: dict[str, np.ndarray] = {}
 
 

@@ -87,3 +87,13 @@ def test_terms_that_disclose_an_entity(make_documents, prose):
         cut = personal.sanitized(texts[i], rows[i])
         assert "quillfeather" not in cut and "q.f@" not in cut
         assert "[email]" in cut and "garden" in cut
+
+
+def test_short_names_and_numbers_disclose(make_documents, prose):
+    texts = [prose(i, 60) for i in range(200)]
+    for i in range(5):
+        texts[i] = f"{prose(i, 9)} Kim of garden staff 40717 {prose(i + 50, 2)} k.l@mail.example {prose(i, 20)}"
+    rows = {row["doc_id"]: row["found"] for row in personal.find_personal_data(make_documents(texts)).collect()}
+    for i in range(5):
+        cut = personal.sanitized(texts[i], rows[i])
+        assert "Kim" not in cut and "40717" not in cut and "garden" in cut
