@@ -8,7 +8,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -68,6 +68,19 @@ def numbered(documents: DataFrame) -> DataFrame:
     return documents.sparkSession.read.parquet(path)
 
 
+def positioned(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """The rows with their ``position`` from 0 on when sorted by ``order``.
+
+    They are sorted by ranges and written to the shared checkpoint folder; positions
+    follow from the ranges' sizes, so no task sees more than one range.
+    """
+    part, index = F.spark_partition_id(), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    placed = saved(rows.orderBy(*order)).select("*", part.alias("_part"), index.alias("_index"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_part").agg(F.count("*").alias("rows")).select("_part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_start"))
+    return placed.join(F.broadcast(starts), "_part").select(*rows.columns, (F.col("_start") + F.col("_index")).alias("position"))
+
+
 def roughly_among(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """The rows whose ``name`` is in ``keys``, and a few others; saves a later join from shuffling the rest.
 
