@@ -18,6 +18,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,7 +108,7 @@ def encode_texts(documents: DataFrame, model_path: str | None = None) -> DataFra
 
     Null and empty texts have no ids. Repeated rows stay repeated.
     """
-    model = _broadcast_model(documents.sparkSession, model_path)
+    model = broadcast_model(documents.sparkSession, model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = chunk_table(model.value)
@@ -123,7 +124,7 @@ def encode_texts(documents: DataFrame, model_path: str | None = None) -> DataFra
 
 def decode_ids(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     """``doc_id``, ``ids`` and ``text``, decoded from each row's ids as the library does."""
-    model = _broadcast_model(encoded.sparkSession, model_path)
+    model = broadcast_model(encoded.sparkSession, model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = PieceTable(model.value)
@@ -152,6 +153,7 @@ def _parts(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
-def _broadcast_model(spark: SparkSession, path: str | None):
+def broadcast_model(spark: SparkSession, path: str | None) -> Broadcast:
+    """A vocabulary's file, by default the one in TOKENIZER_DIR, for all tasks."""
     with open(path or default_model(), "rb") as file:
         return spark.sparkContext.broadcast(file.read())
