@@ -72,10 +72,11 @@ def positioned(rows: DataFrame, *order: str | Column) -> DataFrame:
     """The rows with their ``position`` from 0 on when sorted by ``order``.
 
     They are sorted by ranges and written to the shared checkpoint folder; positions
-    follow from the ranges' sizes, so no task sees more than one range.
+    follow from the ranges' sizes, so no task sees more than one range. Finding the
+    ranges takes a reading of its own, so the rows are written once before, too.
     """
     part, index = F.spark_partition_id(), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    placed = saved(rows.orderBy(*order)).select("*", part.alias("_part"), index.alias("_index"))
+    placed = saved(saved(rows).orderBy(*order)).select("*", part.alias("_part"), index.alias("_index"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("_part").agg(F.count("*").alias("rows")).select("_part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_start"))
     return placed.join(F.broadcast(starts), "_part").select(*rows.columns, (F.col("_start") + F.col("_index")).alias("position"))
