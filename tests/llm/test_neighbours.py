@@ -46,3 +46,24 @@ def test_every_query_gets_all_it_can(spark, count):
     table = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(vectors)], "vec_id long, vector array<double>")
     found = {row["query_id"]: row["count"] for row in neighbours.nearest(table, table).groupBy("query_id").count().collect()}
     assert found == dict.fromkeys(range(count), min(20, count - 1))
+
+
+def test_clustered_vectors_are_found_in_few_lists(spark):
+    draw = np.random.default_rng(8)
+    centres = draw.normal(size=(60, 24))
+    vectors = centres[draw.integers(0, 60, 12_000)] + 0.2 * draw.normal(size=(12_000, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    asked = np.arange(0, 12_000, 40)
+    lists = neighbours.list_count(12_000)
+    assert neighbours.list_count(2_000) < lists < neighbours.list_count(1_000_000)
+    index = neighbours.fit_index(vectors, 1.0, lists)
+    row, held = index.lists_of(vectors)
+    sizes = np.bincount(held, minlength=len(index.centres))
+    _, searched = neighbours.replace(index, sizes=sizes, enough=42).lists_for(vectors[asked])
+    assert sizes[searched].sum() < 0.2 * len(asked) * len(vectors)
+    table = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(vectors)], "vec_id long, vector array<float>")
+    hits = 0
+    for row in neighbours.nearest(table, table.where("vec_id % 40 = 0")).collect():
+        products = vectors @ vectors[row["query_id"]]
+        hits += products[row["vec_id"]] >= np.sort(products)[-21] - 1e-6
+    assert hits / (20 * len(asked)) >= 0.9
