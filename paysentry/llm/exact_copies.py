@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysentry.llm.tables import map_batches, read_table, saved, texts_of, utf8
+from paysentry.llm.tables import map_batches, read_table, roughly_among, saved, texts_of, utf8
 
 PRIMES = (2147483647, 2147483629)
 BASES = (1_000_003, 998_244_353)
@@ -68,7 +68,7 @@ def _differing(texts: DataFrame, prints: DataFrame) -> DataFrame:
     """Fingerprints and lengths that texts with different contents share."""
     repeated = prints.groupBy("fingerprint", "length").count().where("count > 1 and length > 0")
     members = prints.join(repeated, ["fingerprint", "length"], "left_semi").select("doc_id", "fingerprint", "length")
-    chunks = texts.join(members, "doc_id").select(
+    chunks = roughly_among(texts, members, "doc_id").join(members, "doc_id").select(
         "fingerprint",
         "length",
         F.col("text").cast("binary").alias("bytes"),

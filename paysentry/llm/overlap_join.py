@@ -16,6 +16,7 @@ passes on only enough links to hold its documents together.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ from paysentry.llm.words import mix, shingle_set
 COUNTER_BITS = 16
 #: Coordinates of a point, a byte each; what a byte can't hold is counted apart.
 GROUPS = 256
-#: Points in a leaf of the tree.
-LEAF = 16
+#: Children of a node of the tree, and pairs of nodes looked at together.
+CHILDREN, PAIRS = 4, 2048
 #: Points of one rare shingle, and shingles of one cluster, that a block holds.
 TREE_BLOCK = 4096
 SET_BLOCK = 400_000
@@ -107,42 +108,58 @@ def _in_blocks(rows: DataFrame, group: str, block: str, blocks: str) -> DataFram
     )
 
 
+@dataclass(frozen=True)
+class Boxes:
+    """One level of an R-tree: each box's upper corner, what counts above it, and its least and greatest size and group."""
+
+    top: np.ndarray
+    over: np.ndarray
+    least: np.ndarray
+    most: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+    def enclosed(self) -> Boxes:
+        """The boxes around every ``CHILDREN`` boxes in a row."""
+        starts = np.arange(0, len(self.over), CHILDREN)
+        highest, lowest = np.maximum.reduceat, np.minimum.reduceat
+        return Boxes(highest(self.top, starts), highest(self.over, starts), lowest(self.least, starts), highest(self.most, starts), lowest(self.first, starts), highest(self.last, starts))
+
+    def near(self, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+        """Which pairs of boxes may hold points of one group that are similar enough; ``a`` comes before ``b`` or is the same."""
+        sizes = (100 * self.most[a] >= percent * self.least[b]) & (100 * self.most[b] >= percent * self.least[a])
+        near = np.flatnonzero((self.first[b] <= self.last[a]) & sizes)
+        a, b = a[near], b[near]
+        shared = np.minimum(self.top[a], self.top[b]).sum(axis=1, dtype=np.int64) + np.minimum(self.over[a], self.over[b])
+        return near[(100 + percent) * shared >= percent * (self.least[a] + self.least[b])]
+
+
 def surviving_pairs(group: np.ndarray, sizes: np.ndarray, points: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows of equal ``group`` whose points allow the similarity, found with a packed R-tree.
 
-    Rows are sorted by group and size; each leaf's box covers LEAF rows in a row.
+    Rows are sorted by group and size. From the top of the tree down, only children of
+    pairs whose boxes allow it are paired.
     """
-    count = len(group)
-    starts = np.arange(0, count, LEAF)
-    ends = np.minimum(starts + LEAF, count) - 1
-    top = np.maximum.reduceat(points, starts)
-    over = sizes - points.sum(axis=1, dtype=np.int64)
-    top_over = np.maximum.reduceat(over, starts)
-    least = np.minimum.reduceat(sizes, starts)
-    most = np.maximum.reduceat(sizes, starts)
-    inside = np.arange(LEAF)
-    found: list[tuple[np.ndarray, np.ndarray]] = []
-    for step in range(len(starts)):
-        left = np.arange(len(starts) - step)
-        left = left[group[ends[left]] == group[starts[left + step]]] if step else left
-        if not len(left):
-            break
-        right = left + step
-        shared = np.minimum(top[left], top[right]).sum(axis=1, dtype=np.int64) + np.minimum(top_over[left], top_over[right])
-        near = ((100 + percent) * shared >= percent * (least[left] + least[right])) & (100 * np.maximum(most[left], most[right]) >= percent * least[right])
-        left, right = left[near], right[near]
-        for at in range(0, len(left), 1024):
-            a = (starts[left[at : at + 1024], None, None] + inside[:, None]) + np.zeros(LEAF, dtype=np.int64)
-            b = (starts[right[at : at + 1024], None, None] + inside) + np.zeros((LEAF, 1), dtype=np.int64)
-            a, b = a.ravel(), b.ravel()
-            kept = (a < b) & (b < count)
-            a, b = a[kept], b[kept]
-            kept = (group[a] == group[b]) & (100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b]))
-            a, b = a[kept], b[kept]
-            shared = np.minimum(points[a], points[b]).sum(axis=1, dtype=np.int64) + np.minimum(over[a], over[b])
-            kept = (100 + percent) * shared >= percent * (sizes[a] + sizes[b])
-            found.append((a[kept], b[kept]))
-    return tuple(np.concatenate(side) if found else np.empty(0, dtype=np.int64) for side in (zip(*found, strict=True) if found else ((), ())))
+    levels = [Boxes(points, sizes - points.sum(axis=1, dtype=np.int64), sizes, sizes, group, group)]
+    while len(levels[-1].over) > CHILDREN:
+        levels.append(levels[-1].enclosed())
+    left, right = np.arange(CHILDREN)[:, None] + np.zeros(CHILDREN, dtype=np.int64), np.arange(CHILDREN) + np.zeros((CHILDREN, 1), dtype=np.int64)
+    waiting = [(len(levels) - 1, *np.triu_indices(len(levels[-1].over)))]
+    found = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64))]
+    while waiting:
+        level, a, b = waiting.pop()
+        if len(a) > PAIRS:
+            waiting.append((level, a[PAIRS:], b[PAIRS:]))
+            a, b = a[:PAIRS], b[:PAIRS]
+        near = levels[level].near(a, b, percent)
+        a, b = a[near], b[near]
+        if level:
+            a, b = (CHILDREN * a[:, None, None] + left).ravel(), (CHILDREN * b[:, None, None] + right).ravel()
+            real = (a <= b) & (b < len(levels[level - 1].over))
+            waiting.append((level - 1, a[real], b[real]))
+        else:
+            found.append((a[a < b], b[a < b]))
+    return tuple(np.concatenate(side) for side in zip(*found, strict=True))
 
 
 def _group_numbers(table: pa.Table, key: list[str]) -> np.ndarray:

@@ -12,15 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paysentry.session import checkpoint_root, run_folder
+from paysentry.session import checkpoint_root, prepare_session, run_folder
 
 #: Bits of a hash value that the filter of ``roughly_among`` tells apart.
 FILTER_BITS = 24
+#: Rows that Python functions see at once.
+SLICE = 500
 #: Column that numbers rows.
 ROW = "_row_number"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    prepare_session(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -44,10 +47,10 @@ def utf8(column: pa.Array) -> list[bytes | None]:
 
 
 def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
-    """Apply a function to every Arrow batch, skipping empty ones."""
+    """Apply a function to every Arrow batch, ``SLICE`` rows at a time, which limits what it holds in memory."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (function(batch) for batch in batches if batch.num_rows)
+        return (function(batch.slice(start, SLICE)) for batch in batches for start in range(0, batch.num_rows, SLICE))
 
     return frame.mapInArrow(run, schema)
 

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from paysentry.llm import exact_copies, overlap_join
@@ -69,3 +70,17 @@ def test_near_copies_equal_brute_force(make_documents, prose, odd_texts, width,
     found = overlap_join.similar_documents(make_documents(texts), width, percent).orderBy("doc_id").collect()
     assert [row["n_shingles"] for row in found] == [len(one) for one in sets]
     assert [row["component_id"] for row in found] == component
+
+
+def test_tree_keeps_every_pair_that_may_be_similar():
+    draw = np.random.default_rng(4)
+    group = np.sort(draw.integers(0, 5, 400))
+    points = draw.integers(0, 4, (400, 16)).astype(np.uint8)
+    points[1::2] = np.maximum(points[::2], 1)
+    sizes = points.sum(axis=1, dtype=np.int64) + draw.integers(0, 3, 400)
+    order = np.lexsort((sizes, group))
+    sizes, points = sizes[order], points[order]
+    shared = np.minimum(points[:, None], points[None]).sum(axis=2, dtype=np.int64) + np.minimum.outer(*[sizes - points.sum(axis=1, dtype=np.int64)] * 2)
+    near = (190 * shared >= 90 * np.add.outer(sizes, sizes)) & np.equal.outer(group, group) & (100 * np.minimum.outer(sizes, sizes) >= 90 * np.maximum.outer(sizes, sizes))
+    expected = set(zip(*np.nonzero(np.triu(near, 1)), strict=True))
+    assert set(zip(*overlap_join.surviving_pairs(group, sizes, points, 90), strict=True)) == expected and len(expected) > 50
