@@ -20,6 +20,8 @@ ENGINE_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # Rows go to Python in batches; long texts must not make one too large for a worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16777216",
     # Window state of the velocity stream grows with the number of active
     # users; RocksDB keeps it off the JVM heap and checkpoints it incrementally.
     "spark.sql.streaming.stateStore.providerClass": (
