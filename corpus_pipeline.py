@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paysentry.llm import exact_copies, mixing, overlap_join, pieces, toxicity
 from paysentry.llm.tables import ROW, numbered, read_table
+from paysentry.operators.joins import bounded_broadcast
 from paysentry.session import run_folder
 
 
@@ -25,7 +26,8 @@ def _one_of_each(rows: DataFrame, groups: DataFrame, last: bool) -> DataFrame:
     order = F.struct(doc_id.isNotNull() if last else doc_id.isNull(), doc_id, ROW)
     members = groups.join(rows.select(ROW, order.alias("order")), ROW)
     picked = members.groupBy("group").agg((F.max if last else F.min)("order").alias("order")).select(f"order.{ROW}")
-    return rows.join(picked, ROW, "left_semi").drop(ROW)
+    # Only the numbers travel while they are few enough, not the texts.
+    return rows.join(bounded_broadcast(picked), ROW, "left_semi").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

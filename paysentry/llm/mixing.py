@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysentry.llm.tables import ROW, numbered, read_table, saved
+from paysentry.operators.joins import bounded_broadcast
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Top bits of a document's shuffle hash that name its stretch of the queue.
@@ -103,7 +104,7 @@ def mixed_rows(documents: DataFrame, **settings) -> DataFrame:
     rows = numbered(documents)
     taken = mix_sources(rows, **settings).select(ROW, F.round(F.try_divide("taken", "size")).alias("times"))
     turns = taken.where("times > 0").select(ROW, F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
-    return rows.join(turns, ROW).select(*documents.columns)
+    return rows.join(bounded_broadcast(turns), ROW).select(*documents.columns)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
