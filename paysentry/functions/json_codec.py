@@ -29,6 +29,7 @@ from paysentry.schemas import INT, NUMBER, SPARK_TYPE, STRING
 
 _TYPED = "_payload_typed"
 _PROBE = "_payload_probe"
+_CLOSED = "_payload_closed"
 # The end of an object's text.
 OBJECT_END = r"\}[ \t\r\n]*\z"
 
@@ -52,15 +53,16 @@ def decode_payload(df: DataFrame, fields: Sequence[tuple[str, str]], value_col:
     strict = {"allowSingleQuotes": "false"}
     # As the only element of an array, an object with anything behind it is broken text.
     alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{probe_ddl}>>", strict)
-    # The two parses are produced by a generator (one row out per row in), so
-    # filters on decoded fields stay above it: the optimizer cannot inline a
-    # parse into every predicate that reads one of its fields.
+    # The two parses and the look at the text's end are produced by a generator (one
+    # row out per row in), so filters on decoded fields stay above it: the optimizer
+    # cannot inline them into every predicate that reads one of the fields.
     parsed = F.struct(
         F.from_json(text, typed_ddl, strict).alias(_TYPED),
         alone.alias(_PROBE),
+        text.rlike(OBJECT_END).alias(_CLOSED),
     )
     staged = df.select("*", F.inline(F.array(parsed)))
-    whole = (F.size(_PROBE) == 1) & text.rlike(OBJECT_END)
+    whole = (F.size(_PROBE) == 1) & F.col(_CLOSED)
     staged = staged.withColumn(_PROBE, F.when(whole, F.get(_PROBE, F.lit(0)))).withColumn("is_object", F.col(_PROBE).isNotNull())
     columns = {}
     for name, kind in fields:
@@ -84,7 +86,7 @@ def decode_payload(df: DataFrame, fields: Sequence[tuple[str, str]], value_col:
             .when(ok, F.lit(OK))
             .otherwise(F.lit(WRONG_TYPE))
         )
-    return staged.withColumns(columns).drop(_TYPED, _PROBE)
+    return staged.withColumns(columns).drop(_TYPED, _PROBE, _CLOSED)
 
 
 def any_wrong_type(fields: Sequence[tuple[str, str]]) -> Column:

@@ -24,7 +24,7 @@ from paysentry.plans.sql_checks import CONFORMED_CTE, LEDGER_CTE, STORED_AMOUNT_
 from paysentry.schemas import LEDGER_COLUMNS
 from paysentry.session import prepare_session, run_folder
 from paysentry.sinks.keyed_store import Decoder, KeyedTable, Splitter, start_keyed_store
-from paysentry.sources.topics import read_topic_stream
+from paysentry.sources.topics import publish, read_topic_stream
 
 LEDGER_KEYS = ("transaction_id",)
 LEDGER_VALUES = tuple(c for c in LEDGER_COLUMNS if c != "transaction_id")
@@ -155,42 +155,26 @@ def store_velocity_alerts(spark: SparkSession, data_dir: str, folder: str | None
     return table.current(spark).select("user_id", "txn_count", "timestamp", "reason")
 
 
+def ledger_payloads(ledger: DataFrame) -> DataFrame:
+    """Ledger rows as messages of the transaction topic: ``key`` (the id as text) and JSON ``value``."""
+    fields = ["transaction_id", "user_id", "amount", format_timestamp(F.col("timestamp")).alias("timestamp"), "location"]
+    return ledger.select(F.col("transaction_id").cast("string").alias("key"), encode_json(fields).alias("value"))
+
+
 def republish_ledger(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """Publish ledger rows as JSON messages keyed by transaction id, and return what ``topic`` holds then.
 
     ``topic`` is a folder that topic readers can subscribe to, a new one unless given.
     """
-    ledger = inputs.ledger(spark, data_dir)
-    values = ledger.select(
-        F.col("transaction_id").cast("string").cast("binary").alias("key"),
-        encode_json(
-            [
-                "transaction_id",
-                "user_id",
-                "amount",
-                format_timestamp(F.col("timestamp")).alias("timestamp"),
-                "location",
-            ]
-        ).alias("value"),
-    )
-    # Each task writes one topic partition; rows take their offsets in order.
-    position = F.monotonically_increasing_id()
-    messages = values.select(
-        F.spark_partition_id().alias("partition"),
-        position.bitwiseAND((1 << 33) - 1).alias("offset"),
-        F.current_timestamp().alias("broker_time"),
-        "key",
-        "value",
-    )
+    values = ledger_payloads(inputs.ledger(spark, data_dir))
     path = topic or f"{run_folder(spark, 'republish')}/topic"
-    messages.withColumn("value", F.col("value").cast("binary")).write.mode("append").parquet(path)
+    publish(values, path)
     published = spark.read.parquet(path)
     return published.select(
         F.col("key").cast("string").cast("bigint").alias("transaction_id"), F.col("value").cast("string").alias("value")
     )
 
 
-
 # DuckDB statements restating the results of the jobs above.
 _LAST_UPDATES = f"""{CONFORMED_CTE}, {LEDGER_CTE}, last_updates AS (
   SELECT transaction_id, user_id, amount, timestamp, location FROM (

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.functions.json_codec import decode_payload
+from paysentry.operators.positions import with_positions
 from paysentry.schemas import TOPIC_SCHEMA
+from paysentry.sources.tables import if_present
 
 MESSAGE_COLUMNS = ["partition", "offset", "broker_time", "value"]
 
@@ -62,6 +64,30 @@ def write_topic(messages: DataFrame, folder: str, mode: str = "append") -> None:
     messages.select(*MESSAGE_COLUMNS).write.mode(mode).parquet(folder)
 
 
+def publish(values: DataFrame, folder: str) -> DataFrame:
+    """Append ``key`` and ``value`` rows to a topic folder as new messages, and return these.
+
+    They are dealt to the partitions that the topic has, or to partition 0 of a new one,
+    and take the offsets behind each partition's last. Positions are fixed in the shared
+    checkpoint folder before anything is written.
+    """
+    spark = values.sparkSession
+    old = if_present(lambda: spark.read.parquet(folder).groupBy("partition").agg(F.max("offset").alias("last")))
+    ends = [tuple(row) for row in old.orderBy("partition").collect()] if old is not None else []
+    partitions, lasts = zip(*(ends or [(0, -1)]), strict=True)
+    number = F.col("position") % len(partitions)
+    placed = with_positions(values.checkpoint()).select(
+        F.get(F.lit(list(partitions)), number.cast("int")).alias("partition"),
+        (F.get(F.lit(list(lasts)).cast("array<bigint>"), number.cast("int")) + F.floor(F.col("position") / len(partitions)) + 1).alias("offset"),
+        F.current_timestamp().alias("broker_time"),
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+    )
+    messages = placed.checkpoint()
+    messages.write.mode("append").parquet(folder)
+    return messages
+
+
 def read_topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to a topic folder as a stream with the fixed topic schema."""
     reader = spark.readStream.schema(TOPIC_SCHEMA)

@@ -13,6 +13,7 @@ from paysentry.operators import records, store
 from paysentry.plans.detection import BATCH_TABLES, batch_table_path, run_batch_detector
 from paysentry.plans.ledger import LEDGER_KEYS, LEDGER_VALUES, keep_table
 from paysentry.sinks.keyed_store import KeyedTable
+from paysentry.sources.topics import publish
 
 T0 = dt.datetime(2025, 4, 20, 10, 0, 0)
 
@@ -149,3 +150,28 @@ def test_compaction_keeps_the_view(spark, scratch_dir):
         table.write_batch(_batch(spark, [(2, 22), (4, 40)], 20), None, 2)
         table.write_batch(_batch(spark, [(2, 99)], 5), None, 1)
         assert _content(table, spark) == expected
+
+
+def test_broken_run_leaves_the_earlier_batch_tables(spark, scratch_dir, monkeypatch):
+    schema = "transaction_id bigint, user_id bigint, amount decimal(10,2), timestamp timestamp, location string"
+    ledger = spark.createDataFrame([(1, 1, Decimal(95000), T0, "NY")], schema)
+    before = run_batch_detector(ledger, f"{scratch_dir}/tables")
+
+    def broken(*_):
+        raise OSError("made up for this test: the job ends before its last table")
+
+    monkeypatch.setattr("paysentry.operators.rules.valid_transactions", broken)
+    with pytest.raises(OSError):
+        run_batch_detector(ledger.limit(0), f"{scratch_dir}/tables")
+    assert {name: batch_table_path(spark, f"{scratch_dir}/tables", name) for name in BATCH_TABLES} == before
+
+
+def test_messages_published_twice_have_their_own_positions(spark, scratch_dir):
+    topic = f"{scratch_dir}/topic"
+    for start in (0, 50, 100):
+        publish(spark.range(start, start + 50, 1, 3).select(F.col("id").cast("string").alias("key"), F.lit("{}").alias("value")), topic)
+    _payloads(spark, topic, ["{}"], 1000)
+    publish(spark.range(150, 153).select(F.col("id").cast("string").alias("key"), F.lit("{}").alias("value")), topic)
+    rows = spark.read.parquet(topic).collect()
+    assert len({(row.partition, row.offset) for row in rows}) == len(rows) == 154
+    assert sorted(row.offset for row in rows if row.offset > 1000) == [1001, 1002, 1003]
