@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from paysentry.plans import detection, evaluation, ledger, records, streaming
+from paysentry.plans import comparison, detection, evaluation, investigation, ledger, records, streaming, upkeep
 from paysentry.session import build_session
 
 JOBS = {
@@ -56,6 +56,16 @@ JOBS = {
     "stream_velocity_alerts": streaming.stream_velocity_alerts,
     "stream_late_drop": streaming.stream_late_drop,
     "stream_restart_recovery": streaming.stream_restart_recovery,
+    "stream_batch_comparison": comparison.stream_batch_comparison,
+    "quarantine_recovery": upkeep.quarantine_recovery,
+    "ledger_history": upkeep.ledger_history,
+    "batch_detection_refresh": upkeep.batch_detection_refresh,
+    "topic_backfill": upkeep.topic_backfill,
+    "velocity_bursts": investigation.velocity_bursts,
+    "velocity_alert_exposure": investigation.velocity_alert_exposure,
+    "flagged_users": investigation.flagged_users,
+    "unusual_amounts": investigation.unusual_amounts,
+    "watermark_tuning": streaming.watermark_tuning,
 }
 
 

@@ -6,7 +6,7 @@ their own names; the statements themselves live beside the jobs they check.
 
 from __future__ import annotations
 
-from paysentry.plans import detection, evaluation, ledger, records, streaming
+from paysentry.plans import comparison, detection, evaluation, investigation, ledger, records, streaming, upkeep
 
 ORACLE_SQL: dict[str, str] = {
     "batch_fraud_detection": detection.BATCH_FRAUD_DETECTION_SQL,
@@ -67,4 +67,13 @@ ORACLE_SQL: dict[str, str] = {
     "stream_restart_recovery": streaming.STREAM_RESTART_RECOVERY_SQL,
     "velocity_alerts_distinct_ids": streaming.VELOCITY_ALERTS_DISTINCT_IDS_SQL,
     "topic_round_trip": streaming.TOPIC_ROUND_TRIP_SQL,
+    "stream_batch_comparison": comparison.STREAM_BATCH_COMPARISON_SQL,
+    "quarantine_recovery": upkeep.QUARANTINE_RECOVERY_SQL,
+    "ledger_history": upkeep.LEDGER_HISTORY_SQL,
+    "batch_detection_refresh": upkeep.BATCH_DETECTION_REFRESH_SQL,
+    "velocity_bursts": investigation.VELOCITY_BURSTS_SQL,
+    "velocity_alert_exposure": investigation.VELOCITY_ALERT_EXPOSURE_SQL,
+    "flagged_users": investigation.FLAGGED_USERS_SQL,
+    "unusual_amounts": investigation.UNUSUAL_AMOUNTS_SQL,
+    "watermark_tuning": streaming.WATERMARK_TUNING_SQL,
 }

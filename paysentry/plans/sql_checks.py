@@ -192,7 +192,11 @@ def labels_cte(matching: str) -> str:
 
 def metrics_cte(matching: str) -> str:
     """Labels, confusion cells ``cm`` and per-class rows ``report`` and ``summary``."""
-    return f"""{labels_cte(matching)}, pairs AS (
+    return f"{labels_cte(matching)}, {LABEL_METRICS_CTE}"
+
+
+# Confusion cells and metric tables of the rows in ``labels``.
+LABEL_METRICS_CTE = """pairs AS (
   SELECT 'stream_amount' AS detector, is_fraud_amount AS actual, stream_pred_amount AS predicted FROM labels
   UNION ALL SELECT 'batch_amount', is_fraud_amount, batch_pred_amount FROM labels
   UNION ALL SELECT 'stream_hf', is_fraud_hf, stream_pred_hf FROM labels

@@ -8,7 +8,7 @@ import pytest
 
 from compare import diff, duckdb_rows
 from paysentry.oracles import ORACLE_SQL
-from paysentry.plans import detection, evaluation, ledger, records, streaming
+from paysentry.plans import comparison, detection, evaluation, investigation, ledger, records, streaming, upkeep
 
 JOBS = {
     "batch_fraud_detection": detection.batch_fraud_detection,
@@ -54,6 +54,15 @@ JOBS = {
     "ledger_upsert": ledger.ledger_upsert,
     "ledger_rebuild": ledger.ledger_rebuild,
     "ledger_merge_stats": ledger.ledger_merge_stats,
+    "stream_batch_comparison": comparison.stream_batch_comparison,
+    "quarantine_recovery": upkeep.quarantine_recovery,
+    "ledger_history": upkeep.ledger_history,
+    "batch_detection_refresh": upkeep.batch_detection_refresh,
+    "velocity_bursts": investigation.velocity_bursts,
+    "velocity_alert_exposure": investigation.velocity_alert_exposure,
+    "flagged_users": investigation.flagged_users,
+    "unusual_amounts": investigation.unusual_amounts,
+    "watermark_tuning": streaming.watermark_tuning,
     "store_valid_transactions": ledger.store_valid_transactions,
     "store_amount_alerts": ledger.store_amount_alerts,
     "store_velocity_alerts": ledger.store_velocity_alerts,
@@ -84,6 +93,11 @@ ODD_CHECKS = (
     "velocity_alert_reconciliation",
     "ledger_merge_stats",
     "stream_late_drop",
+    "quarantine_recovery",
+    "ledger_history",
+    "velocity_bursts",
+    "flagged_users",
+    "watermark_tuning",
 )
 
 
@@ -107,3 +121,11 @@ def test_matches_statement_odd_tables(spark, data_root, name):
     got = JOBS[name](spark, folder).collect()
     expected = duckdb_rows(folder, ORACLE_SQL[name])
     assert not diff(got, expected), diff(got, expected)
+
+
+def test_backfilled_rows_match_statement(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    got = upkeep.topic_backfill(spark, folder)
+    assert got.select("partition", "offset").distinct().count() == got.count()
+    expected = duckdb_rows(folder, upkeep.TOPIC_BACKFILL_SQL)
+    assert not diff(got.drop("partition", "offset").collect(), expected)
