@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from paysentry.llm.components import components, forest
 from paysentry.llm.tables import map_batches, read_table, roughly_among, saved, texts_of, utf8, whole_groups
 from paysentry.llm.words import mix, shingle_set
+from paysentry.operators.joins import bounded_broadcast
 
 #: Bits of a shingle's hash that name its counter in the table of frequencies.
 COUNTER_BITS = 16
@@ -230,19 +231,15 @@ def _verified_links(texts: DataFrame, clusters: DataFrame, width: int, percent:
     last = clusters.groupBy("cluster").agg(F.floor(F.sum(F.col("size") + SET_COST) / SET_BLOCK).alias("blocks"))
     blocks = clusters.join(last, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks") + 1))
 
-    def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [shingle_set(text, width).tobytes() for text in utf8(batch["text"])]
-        return batch.drop_columns("text").append_column("shingles", pa.array(found, pa.binary()))
-
-    schema = "doc_id long, cluster long, block long, blocks long, shingles binary"
-    sets = map_batches(roughly_among(texts, clusters, "doc_id").join(blocks, "doc_id").select("doc_id", "cluster", "block", "blocks", "text"), shingles, schema)
+    # Texts travel, not their shingles, which take several times the room.
+    members = roughly_among(texts, clusters, "doc_id").join(bounded_broadcast(blocks), "doc_id").select("doc_id", "cluster", "block", "blocks", "text")
     group = ["cluster", "low", "high"]
-    rows = _in_blocks(sets, "cluster", "block", "blocks").repartition(*group).sortWithinPartitions(*group, "doc_id")
+    rows = _in_blocks(members, "cluster", "block", "blocks").repartition(*group).sortWithinPartitions(*group, "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, group, rows=1):
             ids = table["doc_id"].to_numpy()
-            sets = [np.frombuffer(one, dtype=np.uint64) for one in table["shingles"].to_pylist()]
+            sets = [shingle_set(text, width) for text in utf8(table["text"].combine_chunks())]
             starts = np.flatnonzero(np.diff(_group_numbers(table, group), prepend=-1))
             for a, b in zip(starts, [*starts[1:], len(ids)], strict=True):
                 yield _linked(ids[a:b], *similar_sets(sets[a:b], percent))
