@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from paysentry.functions.json_codec import OBJECT_END
 from paysentry.plans import detection, evaluation, ledger, records
 
 
@@ -32,7 +33,7 @@ def test_payload_parsed_once_per_message(spark, folder):
     for job in (records.conformed_transactions, records.quarantined_transactions, records.amountless_messages):
         plan = _plan(job(spark, folder))
         assert plan.count("from_json(") <= 2, job.__name__
-        assert plan.count("RLIKE \\}") + plan.count("rlike(") <= 1 or plan.count("\\}[") <= 1, job.__name__
+        assert plan.count(OBJECT_END) <= 1, job.__name__
 
 
 @pytest.mark.parametrize(
