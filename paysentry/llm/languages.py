@@ -1,7 +1,7 @@
 """Language identification with string kernels.
 
 Two texts are as alike as the sets of short letter sequences that occur in them
-(a blended spectrum, presence only). A few training texts serve as landmarks;
+(a blended spectrum, presence only). Passages of a few training texts serve as landmarks;
 Nyström's method turns the kernel values with them into features, on which one
 ridge regression per language is fitted against the rest. Scoring a batch is two
 matrix products. Long texts are scored in blocks, and the blocks' scores averaged.
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paysentry.llm.tables import map_batches, read_table, texts_of, utf8
+from paysentry.llm.tables import map_batches, read_table, saved, texts_of, utf8
 from paysentry.llm.words import LETTERS
 
 #: Texts that a fit looks at, at most, and those of them that are landmarks.
@@ -57,30 +57,32 @@ class LanguageModel:
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """Each text's score for each language, about 1 for its own and 0 for others."""
-        step = RUN * BLOCK - 2
-        runs = ((i, text[start : start + step]) for i, text in enumerate(texts) for start in range(0, max(len(text), 1), step))
-        total, blocks = np.zeros((len(texts), len(self.languages))), np.zeros((len(texts), 1))
-        for group in batched(runs, 16):
-            rows = [spectra(run) for _, run in group]
-            owner = np.repeat([i for i, _ in group], [len(row) for row in rows])
-            np.add.at(total, owner, (np.concatenate(rows) @ self.landmarks.T) @ self.parts + self.offsets)
-            np.add.at(blocks, owner, 1)
-        return total / blocks
-
-
-def fit_languages(texts: list[bytes], names: list[str], landmarks: int = LANDMARKS, ridge: float = 0.1) -> LanguageModel:
-    """Fit to texts with known languages; the blocks of the first texts serve as landmarks."""
+        return likeness(texts, self.landmarks) @ self.parts + self.offsets
+
+
+def likeness(texts: list[bytes], landmarks: np.ndarray) -> np.ndarray:
+    """Kernel values of each whole text with every landmark, averaged over the text's blocks."""
+    step = RUN * BLOCK - 2
+    runs = ((i, text[start : start + step]) for i, text in enumerate(texts) for start in range(0, max(len(text), 1), step))
+    total, blocks = np.zeros((len(texts), len(landmarks))), np.zeros((len(texts), 1))
+    for group in batched(runs, 16):
+        rows = [spectra(run) for _, run in group]
+        owner = np.repeat([i for i, _ in group], [len(row) for row in rows])
+        np.add.at(total, owner, np.concatenate(rows) @ landmarks.T)
+        np.add.at(blocks, owner, 1)
+    return total / blocks
+
+
+def fit_languages(likenesses: np.ndarray, names: list[str], chosen: np.ndarray, ridge: float = 0.1) -> LanguageModel:
+    """Fit to texts with known languages, given their ``likeness`` to the ``chosen`` landmarks."""
     languages = sorted(set(names))
     if not languages:
         return LanguageModel([], np.zeros((0, LONGEST * SLOTS), dtype=np.float32), np.zeros((0, 0)), np.zeros(0))
-    blocks = [spectra(text) for text in texts]
-    chosen = np.concatenate(blocks[:landmarks])[:landmarks]
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
     kept = values > 1e-4
     whitened = vectors[:, kept] / np.sqrt(values[kept])
-    features = np.concatenate([rows @ chosen.T for rows in blocks]) @ whitened
+    features = likenesses @ whitened
     targets = np.array([[name == language for language in languages] for name in names], dtype=np.float64)
-    targets = np.repeat(targets, [len(rows) for rows in blocks], axis=0)
     offsets, centre = targets.mean(axis=0), features.mean(axis=0)
     features = features - centre
     weights = np.linalg.solve(features.T @ features + ridge * np.eye(features.shape[1]), features.T @ (targets - offsets))
@@ -101,16 +103,31 @@ def sampled_by_language(known: DataFrame, size: int) -> DataFrame:
     return few.withColumn("turn", turn).orderBy("turn", drawn, "doc_id").limit(size)
 
 
-def learn_languages(documents: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Fit a model to one passage each from a bounded sample of every known language's documents."""
+def learn_languages(documents: DataFrame, sample: int = SAMPLE, landmarks: int = LANDMARKS) -> LanguageModel:
+    """Fit a model to whole texts from a bounded sample of every known language's documents.
+
+    One passage each of the first ``landmarks`` texts, dealt to the languages in turn,
+    is a landmark. Long texts are compared with these where they lie; only a row
+    of kernel values for each comes back.
+    """
     known = documents.where("doc_id is not null and text is not null and lang is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang")
     )
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - BLOCK // 2, F.lit(0)) + 1).cast("int") + 1
     passage = F.substring("text", start, F.lit(BLOCK // 2)).alias("text")
-    texts = texts_of(documents).join(F.broadcast(sampled_by_language(known, sample)), "doc_id").select("doc_id", passage, "lang", "turn")
-    rows = sorted(texts.toArrow().to_pylist(), key=lambda row: (row["turn"], hash(row["doc_id"] * 0x9E3779B1 % 0xFFFFFFFB), row["text"]))
-    return fit_languages([row["text"].encode() for row in rows], [row["lang"] for row in rows])
+    drawn = saved(sampled_by_language(known, sample))
+    first = drawn.orderBy("turn", F.xxhash64("doc_id"), "doc_id").limit(landmarks)
+    passages = texts_of(documents).join(F.broadcast(first), "doc_id").select("turn", "doc_id", passage).orderBy("turn", F.xxhash64("doc_id"), "doc_id", "text")
+    chosen = [spectra(text)[:1] for text in utf8(passages.limit(landmarks).toArrow()["text"].combine_chunks())]
+    shared = documents.sparkSession.sparkContext.broadcast(np.concatenate([np.zeros((0, LONGEST * SLOTS), dtype=np.float32), *chosen]))
+
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
+        values = likeness(utf8(batch["text"]), shared.value)
+        return pa.record_batch([batch["lang"], pa.array(list(values), pa.list_(pa.float64()))], ["lang", "likeness"])
+
+    texts = texts_of(documents).join(F.broadcast(drawn.select("doc_id", "lang")), "doc_id")
+    rows = map_batches(texts, compare, "lang string, likeness array<double>").orderBy("lang", "likeness").toArrow()
+    return fit_languages(np.array(rows["likeness"].to_pylist()), rows["lang"].to_pylist(), shared.value)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

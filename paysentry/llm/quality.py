@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysentry.llm.tables import map_batches, read_table, sampled, texts_of, utf8
+from paysentry.llm.tables import map_batches, read_table, sampled_by_label, texts_of, utf8
 from paysentry.llm.words import mix, word_hashes
 
 #: Labelled documents that a fit looks at, at most.
@@ -106,14 +106,17 @@ def fit_quality(rows: np.ndarray, good: np.ndarray, to_all: float = 0.01, to_dia
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
-    """Fit a model to a bounded sample of the documents that ``labels`` (doc_id, quality) marks."""
+    """Fit a model to a bounded sample of the documents that ``labels`` (doc_id, quality) marks.
+
+    Both labels have a fixed part of the sample, however rare one of them is.
+    """
     marked = labels.where("doc_id is not null and quality is not null").select(F.col("doc_id").cast("long"), (F.col("quality") > 0).alias("good"))
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [statistics(text) for text in utf8(batch["text"])]
         return pa.record_batch([batch["good"], pa.array(found, pa.list_(pa.float64()))], ["good", "statistics"])
 
-    texts = texts_of(documents).join(F.broadcast(sampled(marked, sample)), "doc_id")
+    texts = texts_of(documents).join(F.broadcast(sampled_by_label(marked, "good", sample)), "doc_id")
     rows = map_batches(texts, describe, "good boolean, statistics array<double>").toArrow()
     width = len(statistics(b""))
     return fit_quality(np.array(rows["statistics"].to_pylist()).reshape(-1, width), np.array(rows["good"].to_pylist(), dtype=bool))

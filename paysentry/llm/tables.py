@@ -41,6 +41,14 @@ def sampled(rows: DataFrame, size: int) -> DataFrame:
     return single.orderBy(F.xxhash64(F.lit("sample"), "doc_id"), "doc_id").limit(size)
 
 
+def sampled_by_label(rows: DataFrame, label: str, size: int) -> DataFrame:
+    """At most ``size`` rows (``doc_id`` and the boolean ``label``) with distinct doc_ids, a tenth of them for each label however rare it is."""
+    single = rows.groupBy("doc_id").agg(F.max(label).alias(label))
+    share = size // 10
+    parts = [sampled(single.where(F.col(label)), share), sampled(single.where(~F.col(label)), share), sampled(single, size - 2 * share)]
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
 def utf8(column: pa.Array) -> list[bytes | None]:
     """The texts of a string column as UTF-8 bytes."""
     return column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()).to_pylist()

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysentry.llm.tables import map_batches, read_table, sampled, texts_of, utf8
+from paysentry.llm.tables import map_batches, read_table, sampled_by_label, texts_of, utf8
 from paysentry.llm.words import LETTERS, word_hashes
 
 #: Bits of a feature's hash that name its weight.
@@ -29,8 +29,8 @@ SAMPLE = 10_000
 LEAST_LEANING = 1.5
 #: Chance of grade 1 or more from which a text is called toxic.
 CUT = 0.3
-#: Typical words of toxic texts from which a toxic text has the second and the third grade.
-GRADE_STEPS = (3, 8)
+#: Distinct typical words of toxic texts from which a toxic text has the second and the third grade.
+GRADE_STEPS = (2, 4)
 
 
 def text_features(text: bytes) -> np.ndarray:
@@ -38,6 +38,11 @@ def text_features(text: bytes) -> np.ndarray:
     return (word_hashes(text, LETTERS, LENGTHS) >> np.uint64(64 - BITS)).astype(np.int32)
 
 
+def whole_words(text: bytes) -> np.ndarray:
+    """Those of ``text_features`` that stand for whole words."""
+    return (word_hashes(text, LETTERS) >> np.uint64(64 - BITS)).astype(np.int32)
+
+
 @dataclass(frozen=True)
 class SeverityModel:
     """Weights by feature number and the rising thresholds of grades 1, 2, ..."""
@@ -70,10 +75,10 @@ def _leaning(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     return odds - 2 * np.sqrt(1 / counts[0] + 1 / counts[1])
 
 
-def grades(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Grades 0 to 3 from yes-or-no labels: a toxic text's grade rises with its typical toxic features."""
-    typical = _leaning(rows, toxic) > LEAST_LEANING
-    count = np.array([typical[row].sum() for row in rows], dtype=np.int64)
+def grades(words: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Grades 0 to 3 derived from yes-or-no labels: a toxic text's grade rises with its distinct words that are typical of toxic texts."""
+    typical = _leaning(words, toxic) > LEAST_LEANING
+    count = np.array([typical[row].sum() for row in words], dtype=np.int64)
     return np.where(toxic, 1 + sum((count >= step).astype(np.int64) for step in GRADE_STEPS), 0)
 
 
@@ -118,18 +123,23 @@ def fit_severity(rows: list[np.ndarray], grade: np.ndarray, steps: int = 400, pe
 
 
 def learn_severity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SeverityModel:
-    """Fit a model to a bounded sample of the documents that ``labels`` (doc_id, toxic) marks."""
+    """Fit a model to a bounded sample of the documents that ``labels`` (doc_id, toxic) marks.
+
+    Both labels have a fixed part of the sample, however rare one of them is. The
+    labels say yes or no only, so ``grades`` derives the severity of toxic texts.
+    """
     marked = labels.where("doc_id is not null and toxic is not null").select(F.col("doc_id").cast("long"), (F.col("toxic") > 0).alias("toxic"))
 
     def features(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [np.unique(text_features(text)).tobytes() for text in utf8(batch["text"])]
-        return pa.record_batch([batch["toxic"], pa.array(found, pa.binary())], ["toxic", "features"])
+        texts = utf8(batch["text"])
+        found = [pa.array([np.unique(take(text)).tobytes() for text in texts], pa.binary()) for take in (text_features, whole_words)]
+        return pa.record_batch([batch["toxic"], *found], ["toxic", "features", "words"])
 
-    texts = texts_of(documents).join(F.broadcast(sampled(marked, sample)), "doc_id")
-    rows = map_batches(texts, features, "toxic boolean, features binary").toArrow()
-    found = [np.frombuffer(row, dtype=np.int32) for row in rows["features"].to_pylist()]
+    texts = texts_of(documents).join(F.broadcast(sampled_by_label(marked, "toxic", sample)), "doc_id")
+    rows = map_batches(texts, features, "toxic boolean, features binary, words binary").toArrow()
+    found, words = ([np.frombuffer(row, dtype=np.int32) for row in rows[name].to_pylist()] for name in ("features", "words"))
     toxic = np.array(rows["toxic"].to_pylist(), dtype=bool)
-    return fit_severity(found, grades(found, toxic))
+    return fit_severity(found, grades(words, toxic))
 
 
 def score_severity(documents: DataFrame, model: SeverityModel, cut: float = CUT) -> DataFrame:

@@ -52,3 +52,32 @@ def test_rare_language_is_learned(make_documents, prose):
     asked = make_documents([prose(9000 + i, 30, finnish) for i in range(50)] + [prose(9100 + i, 30, GERMAN) for i in range(50)])
     found = [row["lang_pred"] for row in languages.identify_languages(asked, model).orderBy("doc_id").collect()]
     assert found == ["fi"] * 50 + ["de"] * 50
+
+
+def test_severity_grades_count_words(prose):
+    # The insults are made up for this test; each long one has several features.
+    insults = ["vilefoolish", "grimloutish", "rotbrained", "mudheaded"]
+    kinds = [i % 20 if i % 20 < 5 else 0 for i in range(2000)]
+    texts = [" ".join([prose(i, 40), *insults[:kind]]).encode() for i, kind in enumerate(kinds)]
+    words = [np.unique(toxicity.whole_words(text)) for text in texts]
+    found = toxicity.grades(words, np.array(kinds) > 0)
+    assert found.tolist() == [[0, 1, 2, 2, 3][kind] for kind in kinds]
+
+
+def test_rare_labels_are_learned(make_documents, prose):
+    # One text in 300 has the insults, made up for this test.
+    texts = [prose(i, 40) + (" vilefool grimlout" if i % 300 == 0 else "") for i in range(6000)]
+    documents = make_documents(texts)
+    labels = documents.select("doc_id", (F.col("doc_id") % 300 == 0).cast("int").alias("toxic"))
+    model = toxicity.learn_severity(documents, labels, sample=200)
+    found = toxicity.score_severity(documents, model).where("toxic").select("doc_id").collect()
+    assert sorted(row[0] for row in found) == list(range(0, 6000, 300))
+
+
+def test_language_fit_reads_whole_texts(make_documents, prose):
+    # Each text is digits but for its end, which a passage from its middle would miss.
+    texts = ["12 " * 3000 + prose(i, 300, GERMAN if i % 2 else "river stone cloud letter garden window") for i in range(60)]
+    model = languages.learn_languages(make_documents(texts, langs=["de" if i % 2 else "en" for i in range(60)]))
+    asked = make_documents([prose(900 + i, 30, GERMAN if i % 2 else "river stone cloud letter garden window") for i in range(40)])
+    found = [row["lang_pred"] for row in languages.identify_languages(asked, model).orderBy("doc_id").collect()]
+    assert found == ["en", "de"] * 20
