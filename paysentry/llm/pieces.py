@@ -103,44 +103,57 @@ def chunk_table(model: bytes) -> ChunkTable:
     return ChunkTable(model)
 
 
+@cache
+def piece_table(model: bytes) -> PieceTable:
+    """One table for each Python worker, kept from task to task."""
+    return PieceTable(model)
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    table = chunk_table(model)
+    for batch in batches:
+        for part in _parts(batch):
+            found = table.encode(part["text"].to_pylist())
+            offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+            yield pa.record_batch([part["doc_id"], ids], ["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    table = piece_table(model)
+    for batch in batches:
+        for part in _parts(batch):
+            ids = part["ids"]
+            values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+            texts = [table.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            yield pa.record_batch([part["doc_id"], ids, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
+
 def encode_texts(documents: DataFrame, model_path: str | None = None) -> DataFrame:
     """``doc_id`` and ``ids``, the whole text's piece ids without begin and end ids.
 
     Null and empty texts have no ids. Repeated rows stay repeated.
     """
     model = broadcast_model(documents.sparkSession, model_path)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = chunk_table(model.value)
-        for batch in batches:
-            for part in _parts(batch):
-                found = table.encode(part["text"].to_pylist())
-                offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
-                yield pa.record_batch([part["doc_id"], ids], ["doc_id", "ids"])
-
-    return texts_of(documents).mapInArrow(run, "doc_id long, ids array<int>")
+    return texts_of(documents).mapInArrow(lambda batches: _encoded(batches, model.value), "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     """``doc_id``, ``ids`` and ``text``, decoded from each row's ids as the library does."""
     model = broadcast_model(encoded.sparkSession, model_path)
+    rows = encoded.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
+    return rows.mapInArrow(lambda batches: _decoded(batches, model.value), "doc_id long, ids array<int>, text string")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTable(model.value)
-        for batch in batches:
-            for part in _parts(batch):
-                ids = part["ids"]
-                values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
-                texts = [table.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-                yield pa.record_batch([part["doc_id"], ids, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids")).mapInArrow(run, "doc_id long, ids array<int>, text string")
+def round_trip(documents: DataFrame, model_path: str | None = None) -> DataFrame:
+    """What ``decode_ids`` makes of ``encode_texts``, with one Python worker for each task instead of two."""
+    model = broadcast_model(documents.sparkSession, model_path)
+    return texts_of(documents).mapInArrow(lambda batches: _decoded(_encoded(batches, model.value), model.value), "doc_id long, ids array<int>, text string")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, for every document."""
-    decoded = decode_ids(encode_texts(read_table(spark, data_dir, "documents")))
+    decoded = round_trip(read_table(spark, data_dir, "documents"))
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
