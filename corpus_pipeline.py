@@ -56,7 +56,7 @@ def mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    return pieces.decode_ids(pieces.encode_texts(documents))
+    return pieces.round_trip(documents)
 
 
 STAGES = [
