@@ -28,6 +28,8 @@ from paysentry.sources.topics import publish, read_topic_stream
 
 LEDGER_KEYS = ("transaction_id",)
 LEDGER_VALUES = tuple(c for c in LEDGER_COLUMNS if c != "transaction_id")
+#: Topic files that a store takes in one micro-batch, so that a long backlog is worked off in steps.
+FILES_PER_BATCH = 200
 
 
 def keep_table(
@@ -37,7 +39,7 @@ def keep_table(
     decode: Decoder,
     split: Splitter,
     checkpoint: str,
-    max_files_per_batch: int | None = None,
+    max_files_per_batch: int = FILES_PER_BATCH,
 ) -> KeyedTable:
     """Bring ``table`` up to date with the topic stored at ``topic`` and return it.
 
