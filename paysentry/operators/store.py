@@ -83,6 +83,12 @@ def amount_alert_store_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def raised_amount_alerts(decoded: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
+    """Amount alerts straight from decoded transaction messages, as the alert table stores them, and rejects."""
+    alerts = decoded.where(F.col("amount") > F.lit(float(rules.amount_threshold)))
+    return amount_alert_store_rows(alerts.withColumn("reason", F.lit(AMOUNT_REASON)))
+
+
 AMOUNT_ALERT_VALUES = ["user_id", "amount", "timestamp", "location", "reason"]
 
 

@@ -6,7 +6,7 @@ their own names; the statements themselves live beside the jobs they check.
 
 from __future__ import annotations
 
-from paysentry.plans import comparison, detection, evaluation, investigation, ledger, records, streaming, upkeep
+from paysentry.plans import comparison, corrections, detection, evaluation, investigation, ledger, records, streaming, upkeep
 
 ORACLE_SQL: dict[str, str] = {
     "batch_fraud_detection": detection.BATCH_FRAUD_DETECTION_SQL,
@@ -71,6 +71,8 @@ ORACLE_SQL: dict[str, str] = {
     "quarantine_recovery": upkeep.QUARANTINE_RECOVERY_SQL,
     "ledger_history": upkeep.LEDGER_HISTORY_SQL,
     "batch_detection_refresh": upkeep.BATCH_DETECTION_REFRESH_SQL,
+    "store_correction": corrections.STORE_CORRECTION_SQL,
+    "nightly_batch_detection": corrections.NIGHTLY_BATCH_DETECTION_SQL,
     "velocity_bursts": investigation.VELOCITY_BURSTS_SQL,
     "velocity_alert_exposure": investigation.VELOCITY_ALERT_EXPOSURE_SQL,
     "flagged_users": investigation.FLAGGED_USERS_SQL,

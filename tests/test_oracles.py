@@ -8,7 +8,7 @@ import pytest
 
 from compare import diff, duckdb_rows
 from paysentry.oracles import ORACLE_SQL
-from paysentry.plans import comparison, detection, evaluation, investigation, ledger, records, streaming, upkeep
+from paysentry.plans import comparison, corrections, detection, evaluation, investigation, ledger, records, streaming, upkeep
 
 JOBS = {
     "batch_fraud_detection": detection.batch_fraud_detection,
@@ -58,6 +58,8 @@ JOBS = {
     "quarantine_recovery": upkeep.quarantine_recovery,
     "ledger_history": upkeep.ledger_history,
     "batch_detection_refresh": upkeep.batch_detection_refresh,
+    "store_correction": corrections.store_correction,
+    "nightly_batch_detection": corrections.nightly_batch_detection,
     "velocity_bursts": investigation.velocity_bursts,
     "velocity_alert_exposure": investigation.velocity_alert_exposure,
     "flagged_users": investigation.flagged_users,
@@ -96,6 +98,8 @@ ODD_CHECKS = (
     "quarantine_recovery",
     "ledger_history",
     "velocity_bursts",
+    "store_correction",
+    "nightly_batch_detection",
     "flagged_users",
     "watermark_tuning",
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from paysentry.operators import records, store
+from paysentry.plans.corrections import correct_stores, detect_nightly
 from paysentry.plans.detection import BATCH_TABLES, batch_table_path, run_batch_detector
 from paysentry.plans.ledger import LEDGER_KEYS, LEDGER_VALUES, keep_table
-from paysentry.sinks.keyed_store import KeyedTable
+from paysentry.sinks.keyed_store import KeyedTable, batch_writer
 from paysentry.sources.topics import publish
 
 T0 = dt.datetime(2025, 4, 20, 10, 0, 0)
@@ -175,3 +177,51 @@ def test_messages_published_twice_have_their_own_positions(spark, scratch_dir):
     rows = spark.read.parquet(topic).collect()
     assert len({(row.partition, row.offset) for row in rows}) == len(rows) == 154
     assert sorted(row.offset for row in rows if row.offset > 1000) == [1001, 1002, 1003]
+
+
+def _arrivals(spark, rows, start=0):
+    # Made-up (transaction_id, amount) payments, each a minute after the one before.
+    data = [(0, start + i, T0 + dt.timedelta(minutes=start + i), json.dumps({"transaction_id": tid, "user_id": 7, "amount": amount})) for i, (tid, amount) in enumerate(rows)]
+    return spark.createDataFrame(data, "partition int, offset bigint, broker_time timestamp, value string").withColumn("value", F.col("value").cast("binary"))
+
+
+def test_stores_follow_corrections_of_the_ledger(spark, scratch_dir):
+    rows = [(1, 10.0), (1, 11.0), (2, 20.0), (2, 95000.0), (3, 96000.0), (3, 30.0), (4, 40.0), (5, 50.0), (5, None), (6, 90000.001)]
+    ledger, valid = (KeyedTable(f"{scratch_dir}/{name}", LEDGER_KEYS, LEDGER_VALUES, last) for name, last in (("ledger", True), ("valid", False)))
+    alerts = KeyedTable(f"{scratch_dir}/alerts", LEDGER_KEYS, tuple(store.AMOUNT_ALERT_VALUES), False)
+    for table, split in ((ledger, store.storable_updates), (valid, store.valid_candidates), (alerts, store.raised_amount_alerts)):
+        batch_writer(table, records.decode_transactions, split)(_arrivals(spark, rows), 0)
+    found = {tuple(None if v is None else float(v) if isinstance(v, Decimal) else v for v in row) for row in correct_stores(spark, ledger, valid, alerts).collect()}
+    assert found == {
+        ("transactions", 1, "replace", 10.0, 11.0),
+        ("transactions", 2, "remove", 20.0, None),
+        ("frauds", 3, "remove", 96000.0, None),
+        ("transactions", 5, "remove", 50.0, None),
+        # Above the threshold as sent, but not in whole cents.
+        ("transactions", 6, "add", None, 90000.0),
+        ("frauds", 6, "remove", 90000.0, None),
+    }
+    assert _content(valid, spark) == [(1, 11), (3, 30), (4, 40), (6, 90000)] and _content(alerts, spark) == [(2, 95000)]
+    assert correct_stores(spark, ledger, valid, alerts).count() == 0
+    # A later change of the ledger overrules the earlier correction.
+    batch_writer(ledger, records.decode_transactions, store.storable_updates)(_arrivals(spark, [(3, 97000.0)], start=20), 1)
+    assert correct_stores(spark, ledger, valid, alerts).count() == 2
+    assert _content(valid, spark) == [(1, 11), (4, 40), (6, 90000)] and _content(alerts, spark) == [(2, 95000), (3, 97000)]
+
+
+def test_night_can_be_repeated_and_caught_up(spark, scratch_dir):
+    ledger, tables = KeyedTable(f"{scratch_dir}/ledger", LEDGER_KEYS, LEDGER_VALUES, True), f"{scratch_dir}/tables"
+    run_batch_detector(store.rebuild_last_wins(_batch(spark, [(1, 10)], 0).withColumn("amount", F.col("amount").cast("decimal(10,2)"))), tables)
+    ledger.write_base(spark.createDataFrame([(1, None, Decimal(10), None, None)], "transaction_id bigint, user_id bigint, amount decimal(10,2), timestamp timestamp, location string"))
+    first, second = T0.date(), T0.date() + dt.timedelta(days=1)
+
+    def report(night):
+        rows = spark.read.parquet(f"{tables}/nights").where(F.col("run_date") == F.lit(night)).collect()
+        return {row["table_name"].removeprefix("batch_"): (row["rows"], row["added"], row["removed"]) for row in rows}
+
+    # A night that wrote its messages but broke off before the detector ran.
+    batch_writer(ledger, records.decode_transactions, store.storable_updates)(_arrivals(spark, [(1, 99000.0), (2, 5.0)]), first.toordinal())
+    detect_nightly(spark, ledger, _arrivals(spark, [(3, 6.0)], start=10), second, tables)
+    assert report(second) == {"fraud_highfreq": (0, 0, 0), "fraud_amount": (1, 1, 0), "valid_transactions": (2, 2, 1)}
+    detect_nightly(spark, ledger, _arrivals(spark, [(3, 6.0)], start=10), second, tables)
+    assert report(second)["valid_transactions"] == (2, 0, 0)
