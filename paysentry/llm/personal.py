@@ -2,16 +2,17 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
 pattern. Each distinct value is an entity to protect. Information theory then
-says which words near its mentions reveal it: the pointwise mutual information of
-word and entity, estimated from all texts, is set against the information of the
+says which words of the texts that mention it reveal it: the pointwise mutual information
+of word and entity, estimated from all texts, is set against the information of the
 entity itself. A word that carries most of it discloses the entity and is
-removed or generalised along with it.
+removed or generalised along with it. So does a word found nowhere else.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from paysentry.llm.spans import Span, digest
 from paysentry.llm.tables import map_batches, read_table, saved, texts_of, utf8
 from paysentry.llm.words import LETTERS_DIGITS, word_hashes
+from paysentry.operators.joins import bounded_broadcast
 
 KINDS = ("email", "ip", "card", "phone", "term")
 TERM = KINDS.index("term")
@@ -33,12 +35,12 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TERM = re.compile(r"[A-Za-z0-9\x80-\U0010ffff]+")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
-#: Characters on either side of an entity in which terms are looked for.
-AROUND = 64
 #: Part of an entity's information from which a term discloses it.
 DISCLOSURE = 0.9
-#: Bits of a term's hash that decide whether its texts are counted.
-FILTER_BITS = 20
+#: Texts by which the share of an entity among a term's texts is drawn towards its share among all.
+PRIOR = 0.5
+#: Terms and entities whose counts every task knows, so that words too frequent to disclose anything stay out of joins.
+FREQUENT = 1 << 16
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -67,87 +69,134 @@ def pattern_spans(text: str) -> list[Span]:
     return found + [(m.start(), 3, m.end()) for m in _PHONE.finditer(text) if 9 <= len(_NOT_DIGIT.sub("", m[0])) <= 15]
 
 
-def _mentions(text: str, spans: list[Span]) -> Iterator[dict]:
-    """Every term near an entity: both hashes, the passage's hash, the term's place, and whether the pair is new here."""
-    seen: set[tuple[int, int]] = set()
-    for start, kind, end in spans:
-        entity = xxhash.xxh3_64_intdigest(f"{kind} {text[start:end].lower()}") - (1 << 63)
-        left, right = max(0, start - AROUND), min(len(text), end + AROUND)
-        passage = xxhash.xxh3_64_intdigest(text[left:right]) - (1 << 63)
-        for match in _TERM.finditer(text, left, right):
-            a, b = match.span()
-            cut = a == left > 0 or b == right < len(text)
-            if cut or any(a < e and s < b for s, _, e in spans):
-                continue
-            term = int(word_hashes(match[0].encode(), LETTERS_DIGITS)[0].astype(np.int64))
-            yield {"entity": entity, "term": term, "passage": passage, "start": a, "end": b, "new": (entity, term) not in seen}
-            seen.add((entity, term))
-
-
 def find_entities(documents: DataFrame) -> DataFrame:
-    """Each document's counts by kind, digest, ``found`` spans, ``entities`` and ``mentions`` of terms near them."""
+    """Each document's counts by kind, digest, ``found`` spans and ``entities``, with its text if it has any of these."""
     span = pa.struct({"start": pa.int32(), "kind": pa.int32(), "end": pa.int32()})
-    mention = pa.struct({"entity": pa.int64(), "term": pa.int64(), "passage": pa.int64(), "start": pa.int32(), "end": pa.int32(), "new": pa.bool_()})
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
         for text in batch["text"].to_pylist():
             spans = sorted(pattern_spans(text))
-            mentions = list(_mentions(text, spans))
+            entities = {xxhash.xxh3_64_intdigest(f"{kind} {text[start:end].lower()}") - (1 << 63) for start, kind, end in spans}
             counts = [sum(kind == i for _, kind, _ in spans) for i in range(TERM)]
-            rows.append((*counts, digest(spans, KINDS), [dict(zip(("start", "kind", "end"), one, strict=True)) for one in spans], list({one["entity"] for one in mentions}), mentions))
-        kinds = [pa.int64()] * 4 + [pa.string(), pa.list_(span), pa.list_(pa.int64()), pa.list_(mention)]
+            rows.append((*counts, digest(spans, KINDS), [dict(zip(("start", "kind", "end"), one, strict=True)) for one in spans], list(entities), text if spans else None))
+        kinds = [pa.int64()] * 4 + [pa.string(), pa.list_(span), pa.list_(pa.int64()), pa.string()]
         columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
-        names = ["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "found", "entities", "mentions"]
+        names = ["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "found", "entities", "text"]
         return pa.record_batch([batch["doc_id"], *columns], ["doc_id", *names])
 
     schema = (
-        "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, found array<struct<start: int, kind: int, end: int>>, "
-        "entities array<long>, mentions array<struct<entity: long, term: long, passage: long, start: int, end: int, new: boolean>>"
+        "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
+        "found array<struct<start: int, kind: int, end: int>>, entities array<long>, text string"
     )
     return map_batches(texts_of(documents), find, schema)
 
 
-def _term_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """``term`` and the number of texts it occurs in, over all texts, for ``terms`` and a few others."""
-    slot = F.shiftrightunsigned("term", 64 - FILTER_BITS)
-    wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
-    wanted[terms.select(slot.cast("int").alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
-    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+def _term_counts(texts: DataFrame) -> DataFrame:
+    """Every ``term`` of all texts and ``with_term``, the number of texts that it occurs in."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = []
-        for text in utf8(batch["text"]):
-            hashes = word_hashes(text, LETTERS_DIGITS)
-            found.append(np.unique(hashes[shared.value[hashes >> np.uint64(64 - FILTER_BITS)]]))
+        found = [np.unique(word_hashes(text, LETTERS_DIGITS)) for text in utf8(batch["text"])]
         values, counts = np.unique(np.concatenate(found), return_counts=True)
         return pa.record_batch([pa.array(values.view(np.int64)), pa.array(counts)], ["term", "texts"])
 
     return map_batches(texts.select("text"), count, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("with_term"))
 
 
+@dataclass(frozen=True)
+class Frequent:
+    """The most frequent keys with their counts; any other key occurs at most ``rest`` times."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    rest: int
+
+    @staticmethod
+    def of(counted: DataFrame, key: str, count: str) -> Frequent:
+        top = counted.orderBy(F.desc(count), key).limit(FREQUENT).select(key, count).toArrow()
+        keys, counts = top[key].to_numpy(), top[count].to_numpy()
+        order = np.argsort(keys)
+        return Frequent(keys[order], counts[order], int(counts[-1]) if len(counts) == FREQUENT else 0)
+
+    def look_up(self, keys: np.ndarray, other: int) -> np.ndarray:
+        """The keys' counts, and ``other`` for those that aren't among the most frequent."""
+        if not len(self.keys):
+            return np.full(len(keys), other)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.counts[at], other)
+
+
+def _most_texts(with_entity, total: int, disclosure: float):
+    """How many texts a term can be in at most, if it discloses an entity that is in ``with_entity`` texts."""
+    return (with_entity + PRIOR) * (total / with_entity) ** (1 - disclosure) - PRIOR
+
+
+def _rare_terms(entities: DataFrame, terms: Frequent, protected: Frequent, total: int, disclosure: float) -> DataFrame:
+    """Where each text with entities has terms that are rare enough to disclose one: ``row``, ``term``, ``start``, ``end``, and whether it is the term's ``first`` place."""
+    shared = entities.sparkSession.sparkContext.broadcast((terms, protected))
+    place = pa.struct({"term": pa.int64(), "start": pa.int32(), "end": pa.int32(), "first": pa.bool_()})
+
+    def find(batch: pa.RecordBatch) -> pa.RecordBatch:
+        common, known = shared.value
+        found, sizes = [], [0]
+        for text, own, spans in zip(batch["text"].to_pylist(), batch["entities"].to_pylist(), batch["found"].to_pylist(), strict=True):
+            most = _most_texts(max(1, known.look_up(np.array(own), known.rest).max()), total, disclosure)
+            hashes = word_hashes(text.encode(), LETTERS_DIGITS).view(np.int64)
+            places = np.array([match.span() for match in _TERM.finditer(text)], dtype=np.int32).reshape(-1, 2)
+            covered = np.zeros(len(text) + 1, dtype=np.int32)
+            for span in spans:
+                covered[span["start"] + 1 : span["end"] + 1] = 1
+            np.cumsum(covered, out=covered)
+            kept = (common.look_up(hashes, 0) <= most) & (covered[places[:, 1]] == covered[places[:, 0]])
+            hashes, places = hashes[kept], places[kept]
+            first = np.zeros(len(hashes), dtype=bool)
+            first[np.unique(hashes, return_index=True)[1]] = True
+            found.append((hashes, places[:, 0], places[:, 1], first))
+            sizes.append(sizes[-1] + len(hashes))
+        columns = [pa.array(np.concatenate(column)) for column in zip(*found, strict=True)]
+        lists = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.StructArray.from_arrays(columns, fields=list(place)))
+        return pa.record_batch([batch["row"], lists], ["row", "places"])
+
+    schema = "row long, places array<struct<term: long, start: int, end: int, first: boolean>>"
+    texts = entities.where("text is not null").select("row", "text", "entities", "found")
+    return map_batches(texts, find, schema).select("row", F.explode("places").alias("place")).select("row", "place.*")
+
+
 def disclosing_terms(texts: DataFrame, entities: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
-    """Pairs of ``entity`` and ``term`` where the term carries at least ``disclosure`` of the entity's information.
+    """Every place (``row``, ``start``, ``end``) of a term that discloses an entity of its text.
+
+    A term discloses an entity if knowing the term yields at least ``disclosure`` of
+    the entity's information: log(P(entity | term) / P(entity)) against -log P(entity),
+    with shares of texts for probabilities. P(entity | term) is drawn towards P(entity)
+    by half a text, so that one meeting of rare words counts less than many.
 
-    A pair must occur in two different passages, so that copies of one passage prove nothing.
+    Terms and entities that occur in the same texts give the same figures. They are
+    put into classes by these texts, and only classes are paired, so that a long list
+    of names and addresses doesn't give all pairs of them.
     """
     total = entities.count()
-    pairs = (
-        entities.select(F.explode("mentions").alias("mention"))
-        .select("mention.*")
-        .groupBy("entity", "term")
-        .agg(F.sum(F.col("new").cast("long")).alias("with_both"), F.min("passage").alias("one"), F.max("passage").alias("other"))
-        .where("one != other")
-    )
-    pairs = saved(pairs)
-    with_entity = entities.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("with_entity"))
-    counted = pairs.join(with_entity, "entity").join(_term_counts(texts, pairs), "term")
-    shared = F.log(F.col("with_both") * F.lit(float(total)) / (F.col("with_term") * F.col("with_entity")))
-    return counted.where((F.col("with_entity") < total) & (shared >= disclosure * F.log(F.lit(float(total)) / F.col("with_entity")))).select("entity", "term")
+    texts_hash = F.bit_xor(F.xxhash64("row"))
+    owned = entities.select("row", F.explode("entities").alias("entity"))
+    protected = saved(owned.groupBy("entity").agg(F.count("*").alias("with_entity"), texts_hash.alias("entity_class")).where(F.col("with_entity") < total))
+    counts = saved(_term_counts(texts))
+    common = [Frequent.of(counts, "term", "with_term"), Frequent.of(protected, "entity", "with_entity")]
+    places = saved(_rare_terms(entities, *common, total, disclosure))
+    classes = places.where("first").groupBy("term").agg(texts_hash.alias("term_class")).join(counts, "term")
+    terms = saved(places.join(classes, "term"))
+    left = owned.join(bounded_broadcast(protected), "entity").select("row", "entity_class", "with_entity").distinct()
+    right = terms.select("row", "term_class", "with_term").distinct()
+    base = F.col("with_entity") / F.lit(float(total))
+    can_disclose = F.col("with_term") <= (F.col("with_entity") + PRIOR) * F.pow(base, F.lit(disclosure - 1)) - PRIOR
+    pairs = saved(left.join(right, "row").where(can_disclose))
+    both = ["entity_class", "with_entity", "term_class", "with_term"]
+    given_term = (F.col("with_both") + PRIOR * base) / (F.col("with_term") + PRIOR)
+    disclosing = pairs.groupBy(*both).agg(F.count("*").alias("with_both")).where(F.log(given_term / base) >= -disclosure * F.log(base))
+    found = pairs.join(bounded_broadcast(disclosing.select(*both)), both, "left_semi").select("row", "term_class", "with_term").distinct()
+    return terms.join(found, ["row", "term_class", "with_term"], "left_semi").select("row", "start", "end")
 
 
 def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
-    """Personal data of every document and the terms near it that disclose it.
+    """Personal data of every document and the terms anywhere in it that disclose it.
 
     Returns ``doc_id``, matches by pattern, their digest and ``found``, all spans in
     order. A null text counts as empty; texts without personal data have zeros and
@@ -155,12 +204,12 @@ def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE) ->
     """
     texts = texts_of(documents)
     entities = saved(find_entities(documents).withColumn("row", F.monotonically_increasing_id()))
-    near = entities.select("row", F.explode("mentions").alias("mention")).select("row", "mention.*")
     term = F.struct("start", F.lit(TERM).alias("kind"), "end")
-    extra = near.join(disclosing_terms(texts, entities, disclosure), ["entity", "term"]).groupBy("row").agg(F.collect_set(term).alias("terms"))
+    extra = disclosing_terms(texts, entities, disclosure).groupBy("row").agg(F.collect_list(term).alias("terms"))
     nothing = F.array().cast("array<struct<start: int, kind: int, end: int>>")
     spans = F.array_sort(F.concat("found", F.coalesce("terms", nothing)))
-    return entities.join(extra, "row", "left").select("doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", spans.alias("found"))
+    columns = ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256"]
+    return entities.select("row", *columns, "found").join(extra, "row", "left").select(*columns, spans.alias("found"))
 
 
 def sanitized(text: str, found: list[dict]) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -97,3 +98,36 @@ def test_short_names_and_numbers_disclose(make_documents, prose):
     for i in range(5):
         cut = personal.sanitized(texts[i], rows[i])
         assert "Kim" not in cut and "40717" not in cut and "garden" in cut
+
+
+def test_terms_far_from_a_single_mention_disclose(make_documents, prose):
+    texts = [prose(i, 60) for i in range(200)]
+    texts[3] = f"Dear Quillfeather, {prose(3, 300)} Write to q.f@mail.example"
+    texts[4] = f"{prose(4, 20)} Zephyrine {prose(5, 20)}"
+    rows = {row["doc_id"]: row["found"] for row in personal.find_personal_data(make_documents(texts)).collect()}
+    cut = personal.sanitized(texts[3], rows[3])
+    assert "Quillfeather" not in cut and "q.f" not in cut and "garden" in cut
+    assert not any(rows[i] for i in rows if i != 3)
+
+
+def test_disclosing_terms_equal_a_plain_count(make_documents):
+    pick = random.Random(8)
+    names, people = [f"name{i}" for i in range(30)], [f"p{i}@mail.example" for i in range(8)]
+    texts = []
+    for _ in range(150):
+        own = pick.sample(people, pick.choice([0, 0, 1, 2]))
+        texts.append(" ".join(pick.choices(names, [1 / (i + 1) ** 2 for i in range(30)], k=6) + own + [f"friend{person[1]}" for person in own if pick.random() < 0.8]))
+    texts += [texts[-1]] * 3
+    words = [set(re.findall("[a-z0-9]+", re.sub(r"\S+@\S+", " ", text))) for text in texts]
+    mentions = [set(re.findall(r"\S+@\S+", text)) for text in texts]
+
+    def discloses(word, person):
+        share = sum(person in own for own in mentions) / len(texts)
+        both = sum(word in has and person in own for has, own in zip(words, mentions, strict=True))
+        given = (both + 0.5 * share) / (sum(word in has for has in words) + 0.5)
+        return math.log(given / share) >= -0.9 * math.log(share)
+
+    for row in personal.find_personal_data(make_documents(texts)).collect():
+        text = texts[row["doc_id"]]
+        found = {text[span["start"] : span["end"]] for span in row["found"] if span["kind"] == personal.TERM}
+        assert found == {word for word in words[row["doc_id"]] if any(discloses(word, person) for person in mentions[row["doc_id"]])}
