@@ -4,8 +4,10 @@ Alert key sets (alerted ids, over-limit user windows, alerted users) are
 usually small, but they grow with the data, so they are never broadcast on
 trust. :func:`flag_join` first checkpoints the key table (written once to the
 shared checkpoint folder, so a lost executor cannot take it away), counts it,
-and broadcasts it only under a row bound; above the bound the join stays a
-shuffled sort-merge join, which adaptive execution can still split for skew.
+and broadcasts it only under a row bound; above the bound the join is asked to be a
+shuffled sort-merge join, which adaptive execution can still split for skew. Left to
+itself, Spark may broadcast such a table: it takes decoded payloads for much
+smaller than they are.
 """
 
 from __future__ import annotations
@@ -20,10 +22,10 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def bounded_broadcast(keys: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """The key table, marked for broadcast only when it has at most ``max_rows`` rows."""
+    """The key table, marked for broadcast when it has at most ``max_rows`` rows, and for a shuffled join otherwise."""
     kept = keys.checkpoint(eager=True)
     rows = kept.count()
-    return F.broadcast(kept) if rows <= max_rows else kept
+    return F.broadcast(kept) if rows <= max_rows else kept.hint("merge")
 
 
 def flag_join(

@@ -61,11 +61,18 @@ def batch_detection_refresh(spark: SparkSession, data_dir: str, rules: Rules = D
     return history.alert_changes(inputs.ledger(spark, data_dir), merged, rules)
 
 
+def uncarried(ledger: DataFrame, messages: DataFrame) -> DataFrame:
+    """Ledger rows whose id is in no storable message.
+
+    A topic may carry as many ids as it has messages, so they are shuffled, never broadcast.
+    """
+    carried, _ = store.storable_updates(records.decode_transactions(messages))
+    return ledger.join(carried.select("transaction_id").distinct().hint("merge"), "transaction_id", "left_anti")
+
+
 def backfill_topic(spark: SparkSession, ledger: DataFrame, topic: str) -> DataFrame:
     """Publish the ledger rows that no storable message of the topic carries, and return their messages."""
-    messages = records.decode_transactions(read_topic_table(spark, topic))
-    carried, _ = store.storable_updates(messages)
-    missing = ledger_payloads(ledger.join(carried.select("transaction_id").distinct(), "transaction_id", "left_anti"))
+    missing = ledger_payloads(uncarried(ledger, read_topic_table(spark, topic)))
     values = missing.withColumn("value", F.col("value").cast("binary")).select("key", "value")
     fit = records.with_reject_reason(records.decode_transactions(values)).where("reject_reason is null")
     return publish(fit.select("key", "value"), topic)

@@ -7,7 +7,8 @@ import os
 import pytest
 
 from paysentry.functions.json_codec import OBJECT_END
-from paysentry.plans import detection, evaluation, ledger, records
+from paysentry.operators.joins import bounded_broadcast
+from paysentry.plans import detection, evaluation, inputs, ledger, records, upkeep
 
 
 def _plan(df) -> str:
@@ -71,3 +72,16 @@ def test_range_scans_push_id_bounds(spark, data_root):
 @pytest.mark.parametrize("job", [ledger.ledger_merge_stats, records.alert_feed_duplicates])
 def test_each_of_two_tables_is_read_once(spark, folder, job):
     assert _plan(job(spark, folder)).count("ReadSchema") == 2
+
+
+def test_ids_that_a_topic_carries_are_not_broadcast(spark, folder):
+    messages = inputs.transaction_messages(spark, folder, fold_copies=False)
+    plan = _plan(upkeep.uncarried(inputs.ledger(spark, folder), messages))
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
+def test_keys_over_the_bound_are_not_broadcast(spark):
+    keys = spark.range(20)
+    plans = [_plan(spark.range(50).join(bounded_broadcast(keys, most), "id", "left_semi")) for most in (19, 20)]
+    assert ["Broadcast" in plan for plan in plans] == [False, True]
