@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paysentry.config import DEFAULT_RULES, Rules, interval_seconds
 from paysentry.functions.timefmt import bucket_end
+from paysentry.operators.joins import bounded_broadcast
 from paysentry.operators.keyed import ARRIVAL_ORDER
 
 
@@ -17,12 +18,13 @@ def watermark_costs(timed: DataFrame, delays: Sequence[int], rules: Rules = DEFA
 
     A message is late if its window ends at or before the greatest event time that arrived
     before it, less the delay. That maximum runs within a minute of arrival, in one task
-    for each minute, and over the maxima of all minutes before, one row each.
+    for each minute, and over the maxima of all minutes before, one row each. Only these
+    rows may be broadcast, never the messages.
     """
     arrivals = timed.select(*ARRIVAL_ORDER, "user_id", "event_time", F.date_trunc("minute", "broker_time").alias("minute"))
     earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
     minutes = arrivals.groupBy("minute").agg(F.max("event_time").alias("latest"))
-    before = minutes.select("minute", F.max("latest").over(earlier(Window.orderBy("minute"))).alias("before"))
+    before = bounded_broadcast(minutes.select("minute", F.max("latest").over(earlier(Window.orderBy("minute"))).alias("before")))
     within = F.max("event_time").over(earlier(Window.partitionBy("minute").orderBy(*ARRIVAL_ORDER)))
     end = bucket_end(F.col("event_time"), interval_seconds(rules.stream_window))
     seen = arrivals.withColumns({"seen": within, "window_end": end}).join(before, "minute").withColumn("seen", F.greatest("seen", "before"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from paysentry.functions.json_codec import OBJECT_END
 from paysentry.operators.joins import bounded_broadcast
+from paysentry.operators.lateness import watermark_costs
 from paysentry.plans import detection, evaluation, inputs, ledger, records, upkeep
 
 
@@ -85,3 +87,14 @@ def test_keys_over_the_bound_are_not_broadcast(spark):
     keys = spark.range(20)
     plans = [_plan(spark.range(50).join(bounded_broadcast(keys, most), "id", "left_semi")) for most in (19, 20)]
     assert ["Broadcast" in plan for plan in plans] == [False, True]
+
+
+def test_watermark_costs_broadcast_minutes_whatever_sizes_are_estimated(spark):
+    timed = spark.sql("select timestamp_seconds(id) broker_time, 0 partition, id offset, id user_id, timestamp_seconds(id) event_time from range(5)")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = _plan(watermark_costs(timed, [0]))
+    finally:
+        spark.conf.unset(threshold)
+    assert re.search(r"BroadcastHashJoin \[minute#\d+\], \[minute#\d+\], Inner, BuildRight", plan)
