@@ -225,3 +225,18 @@ def test_night_can_be_repeated_and_caught_up(spark, scratch_dir):
     assert report(second) == {"fraud_highfreq": (0, 0, 0), "fraud_amount": (1, 1, 0), "valid_transactions": (2, 2, 1)}
     detect_nightly(spark, ledger, _arrivals(spark, [(3, 6.0)], start=10), second, tables)
     assert report(second)["valid_transactions"] == (2, 0, 0)
+
+
+def test_copies_are_folded_and_dealt_out_before_messages_are_decoded(spark, scratch_dir):
+    table = KeyedTable(f"{scratch_dir}/table", LEDGER_KEYS, LEDGER_VALUES, last_wins=True)
+    rows = _arrivals(spark, [(1, 5.0), (2, 6.0), (None, 7.0)])
+    taken = []
+
+    def decode(messages):
+        taken.append(messages)
+        return records.decode_transactions(messages)
+
+    batch_writer(table, decode, store.storable_updates)(rows.unionByName(rows).coalesce(1), 0)
+    assert taken[0].count() == 3
+    assert "Exchange hashpartitioning(partition" in taken[0]._jdf.queryExecution().executedPlan().toString()
+    assert (table.changes(spark).count(), spark.read.parquet(table.quarantine_path).count()) == (2, 1)
