@@ -1,4 +1,4 @@
-"""Bringing first-arrival stores into line with the ledger, and comparing versions of a table."""
+"""Bringing first-arrival stores into line with the ledger."""
 
 from __future__ import annotations
 
@@ -45,10 +45,3 @@ def overruling_rows(corrections: DataFrame, store: str) -> DataFrame:
     """One store's corrections as rows that its table can take (see ``KeyedTable.overrule``)."""
     rows = corrections.where(F.col("store") == store)
     return rows.select("transaction_id", "row.*", F.lit(AMOUNT_REASON).alias("reason"), (F.col("action") == "remove").alias("removed"))
-
-
-def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """How many rows ``after`` has beyond ``before`` (``added``) and the reverse (``removed``); repeats count."""
-    signed = before.withColumn("_change", F.lit(-1)).unionByName(after.withColumn("_change", F.lit(1)))
-    net = signed.groupBy(*after.columns).agg(F.sum("_change").alias("_change"))
-    return net.agg(*(F.coalesce(F.sum(F.greatest(change, F.lit(0))), F.lit(0)).alias(name) for name, change in (("added", F.col("_change")), ("removed", -F.col("_change")))))

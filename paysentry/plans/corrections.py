@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.config import DEFAULT_RULES, Rules
-from paysentry.operators import corrections, records, store
+from paysentry.operators import corrections, periods, records, store
 from paysentry.operators.joins import bounded_broadcast
+from paysentry.operators.periods import held_at
 from paysentry.plans import inputs
-from paysentry.plans.detection import BATCH_TABLES, batch_table_versions, run_batch_detector
+from paysentry.plans.detection import BATCH_TABLES, batch_table_versions, read_batch_table, run_batch_detector
 from paysentry.plans.ledger import LEDGER_KEYS, LEDGER_REBUILD_SQL, LEDGER_VALUES, STORE_VALID_TRANSACTIONS_SQL, keep_table
 from paysentry.plans.sql_checks import CONFORMED_CTE, LEDGER_CTE, bucket_sql, cents_sql, parse_time_sql
 from paysentry.schemas import LEDGER_COLUMNS
@@ -47,32 +48,42 @@ def store_correction(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
 
 
 def detect_nightly(spark: SparkSession, ledger: KeyedTable, messages: DataFrame, night: dt.date, tables: str, rules: Rules = DEFAULT_RULES) -> None:
-    """Merge a day's messages into the ledger, run the batch detector on it, and report what changed.
+    """Merge a day's messages into the ledger, run the batch detector on it, and report what changed."""
+    detect_nights(spark, ledger, {night: messages}, tables, rules)
 
-    The three tables in ``tables`` come into force together; the report of each night
-    is in its folder ``nights``. Only rows whose ids changed since the last reported
-    night are compared, so the large table of valid transactions isn't shuffled. A
-    night that broke off can be run again, and running one twice changes no table.
+
+def detect_nights(spark: SparkSession, ledger: KeyedTable, days: dict[dt.date, DataFrame], tables: str, rules: Rules = DEFAULT_RULES) -> None:
+    """Do the nightly work for each of the ``days``, given in date order with their messages.
+
+    Every night has its version of the three tables in ``tables``, which come into force
+    together, and its report in the folder ``nights``. All nights take one pass over the
+    ledger, so catching up on many costs little more than one. For the first night, only rows whose ids
+    changed since the last reported night are compared with the tables in force. Nights
+    that broke off can be run again, and running them twice changes no table.
     """
-    number = night.toordinal()
-    batch_writer(ledger, records.decode_transactions, store.storable_updates)(messages, number)
+    numbers = [night.toordinal() for night in days]
+    for number, messages in zip(numbers, days.values(), strict=True):
+        batch_writer(ledger, records.decode_transactions, store.storable_updates)(messages, number)
     reports = if_present(lambda: spark.read.parquet(f"{tables}/nights"))
-    last = reports.where(F.col("night") < number).agg(F.max("night")).first()[0] if reports is not None else None
-    ids = bounded_broadcast(ledger.changes(spark).where(F.col("batch_id") > (last or 0)).select("transaction_id").distinct())
-    _, run = batch_table_versions(spark, tables)[-1]
-    before = {name: spark.read.parquet(f"{tables}/{name}/run={run}") for name in BATCH_TABLES}
-    paths = run_batch_detector(ledger.current(spark), tables, rules)
+    last = reports.where(F.col("night") < numbers[0]).agg(F.max("night")).first()[0] if reports is not None else None
+    recent = ledger.changes(spark).where(F.col("batch_id") > (last or 0))
+    if len(numbers) > 1:
+        recent = recent.where(F.col("batch_id") <= numbers[0])
+    ids = bounded_broadcast(recent.select("transaction_id").distinct())
+    before = {name: read_batch_table(spark, tables, name) for name in BATCH_TABLES}
+    paths = run_batch_detector(ledger.states(spark, numbers), tables, rules, numbers)
     rows = []
     for name in BATCH_TABLES:
-        after = spark.read.parquet(paths[name])
-        sides = [side.join(ids, "transaction_id", "left_semi") if "transaction_id" in side.columns else side for side in (before[name], after)]
-        changes = corrections.row_changes(*sides)
-        rows.append(changes.select(F.lit(night).alias("run_date"), F.lit(name).alias("table_name"), F.lit(after.count()).cast("bigint").alias("rows"), "added", "removed"))
-    reduce(DataFrame.unionByName, rows).coalesce(1).write.mode("overwrite").parquet(f"{tables}/nights/night={number}")
+        table = spark.read.parquet(paths[name])
+        sides = [side.join(ids, "transaction_id", "left_semi") if "transaction_id" in side.columns else side for side in (before[name], table.where(held_at(numbers[0])))]
+        changes = periods.changes_by_batch(table, *sides, numbers)
+        rows.append(changes.select(F.date_add(F.lit(dt.date(1970, 1, 1)), F.col("batch") - dt.date(1970, 1, 1).toordinal()).alias("run_date"), F.lit(name).alias("table_name"), "rows", "added", "removed", F.col("batch").alias("night")))
+    report = reduce(DataFrame.unionByName, rows).coalesce(1)
+    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("night").parquet(f"{tables}/nights")
 
 
 def nightly_batch_detection(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, folder: str | None = None) -> DataFrame:
-    """Run the batch detector after every day of the topic, starting from the stored ledger, and report each night."""
+    """Run the batch detector for every day of the topic, starting from the stored ledger, and report each night."""
     prepare_session(spark)
     folder = folder or run_folder(spark, "nightly")
     ledger = KeyedTable(f"{folder}/ledger", LEDGER_KEYS, LEDGER_VALUES, last_wins=True, base=inputs.table_path(data_dir, inputs.LEDGER))
@@ -80,10 +91,12 @@ def nightly_batch_detection(spark: SparkSession, data_dir: str, rules: Rules = D
     if not batch_table_versions(spark, tables):
         run_batch_detector(inputs.ledger(spark, data_dir), tables, rules)
     messages = inputs.transaction_messages(spark, data_dir, fold_copies=False)
+    days = {}
     for (night,) in messages.select(F.to_date("broker_time").alias("night")).distinct().orderBy("night").collect():
         start = F.lit(night).cast("timestamp")
-        day = messages.where((F.col("broker_time") >= start) & (F.col("broker_time") < start + F.expr("interval 1 day")))
-        detect_nightly(spark, ledger, day, night, tables, rules)
+        days[night] = messages.where((F.col("broker_time") >= start) & (F.col("broker_time") < start + F.expr("interval 1 day")))
+    if days:
+        detect_nights(spark, ledger, days, tables, rules)
     return spark.read.parquet(f"{tables}/nights").drop("night")
 
 

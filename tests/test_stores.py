@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 from decimal import Decimal
 
 import pytest
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from paysentry.operators import records, store
-from paysentry.plans.corrections import correct_stores, detect_nightly
-from paysentry.plans.detection import BATCH_TABLES, batch_table_path, run_batch_detector
+from paysentry.plans.corrections import correct_stores, detect_nightly, detect_nights
+from paysentry.plans.detection import BATCH_TABLES, batch_table_path, read_batch_table, run_batch_detector
 from paysentry.plans.ledger import LEDGER_KEYS, LEDGER_VALUES, keep_table
 from paysentry.sinks.keyed_store import KeyedTable, batch_writer
 from paysentry.sources.topics import publish
@@ -227,6 +228,34 @@ def test_night_can_be_repeated_and_caught_up(spark, scratch_dir):
     assert report(second)["valid_transactions"] == (2, 0, 0)
 
 
+def test_many_nights_take_one_pass_over_the_ledger(spark, scratch_dir):
+    # Made-up nights: payments that come, change, change back, lose their amount, and a fourth one in a window of three.
+    stamp = {"timestamp": "2026-01-05 10:00:00"}
+    nights = [[(1, 10.0), (2, 95000.0), (3, 30.0), (4, 40.0)], [(1, 95001.0), (3, 31.0), (5, 50.0)], [(1, 10.0), (2, None), (3, 31.0)], [(9, 10.0)]]
+    base = spark.createDataFrame([(1, 7, Decimal(10), None, None), (8, 7, Decimal(80), None, None)], "transaction_id bigint, user_id bigint, amount decimal(10,2), timestamp timestamp, location string")
+    days = {}
+    for place, rows in enumerate(nights):
+        data = [(0, 10 * place + i, T0 + dt.timedelta(days=place, minutes=i), json.dumps({"transaction_id": tid, "user_id": 7, "amount": amount} | stamp).encode()) for i, (tid, amount) in enumerate(rows)]
+        days[T0.date() + dt.timedelta(days=place)] = spark.createDataFrame(data, "partition int, offset bigint, broker_time timestamp, value binary")
+
+    ledger, tables = KeyedTable(f"{scratch_dir}/ledger", LEDGER_KEYS, LEDGER_VALUES, True), f"{scratch_dir}/tables"
+    ledger.write_base(base)
+    run_batch_detector(base, tables)
+    detect_nights(spark, ledger, days, tables)
+    report = sorted((row["run_date"], row["table_name"].removeprefix("batch_"), row["rows"], row["added"], row["removed"]) for row in spark.read.parquet(f"{tables}/nights").collect())
+    assert [row[1:] for row in report] == [
+        ("fraud_amount", 1, 1, 0), ("fraud_highfreq", 1, 1, 0), ("valid_transactions", 4, 3, 1),
+        ("fraud_amount", 2, 1, 0), ("fraud_highfreq", 1, 0, 0), ("valid_transactions", 4, 2, 2),
+        ("fraud_amount", 0, 0, 2), ("fraud_highfreq", 1, 0, 0), ("valid_transactions", 5, 1, 0),
+        ("fraud_amount", 0, 0, 0), ("fraud_highfreq", 1, 0, 0), ("valid_transactions", 6, 1, 0),
+    ]
+    whole = run_batch_detector(ledger.current(spark), f"{scratch_dir}/whole")
+    for table, path in whole.items():
+        assert sorted(map(str, read_batch_table(spark, tables, table).collect())) == sorted(map(str, spark.read.parquet(path).collect()))
+    # Each table was written for the stored ledger and once for all nights.
+    assert all(len(os.listdir(f"{tables}/{table}")) == 2 for table in BATCH_TABLES)
+
+
 def test_copies_are_folded_and_dealt_out_before_messages_are_decoded(spark, scratch_dir):
     table = KeyedTable(f"{scratch_dir}/table", LEDGER_KEYS, LEDGER_VALUES, last_wins=True)
     rows = _arrivals(spark, [(1, 5.0), (2, 6.0), (None, 7.0)])
